@@ -1,0 +1,65 @@
+"""Fitting a matrix of any width into the dense rows that MLlib's trees work on."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSlicer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clickloom.functions.vectors import vector_cells, vector_indices
+from clickloom.settings import Boosting
+
+TREE_COLUMN = "tree_inputs"
+
+
+@dataclass(frozen=True)
+class TreeInputs:
+    """Which features have a column of their own, and how many columns the others share.
+
+    MLlib bins every row into a dense array, so its memory grows with rows times columns, and the
+    number of features itself grows with the log. As long as all features that a tree could split
+    on fit into ``Boosting.own_columns``, nothing is shared and nothing is lost. Beyond that, the
+    features most related to the click keep a column and the rest are hashed into shared ones.
+    """
+
+    own: list[int]
+    shared_columns: int
+
+    def transform(self, examples: DataFrame) -> DataFrame:
+        """Add the vector column ``tree_inputs``."""
+        slicer = VectorSlicer(inputCol="features", outputCol="_own", indices=self.own)
+        sliced = slicer.transform(examples)
+        if not self.shared_columns:
+            return sliced.withColumnRenamed("_own", TREE_COLUMN)
+        others = F.expr(f"filter(_others, idx -> idx NOT IN ({', '.join(map(str, self.own))}))")
+        sliced = sliced.withColumn("_others", vector_indices("features"))
+        hasher = HashingTF(inputCol="_others", outputCol="_shared", numFeatures=self.shared_columns)
+        hashed = hasher.transform(sliced.withColumn("_others", others))
+        assembler = VectorAssembler(inputCols=["_own", "_shared"], outputCol=TREE_COLUMN)
+        return assembler.transform(hashed).drop("_own", "_others", "_shared")
+
+
+def choose_tree_inputs(
+    training: DataFrame, n_rows: int, click_rate: float, boosting: Boosting
+) -> TreeInputs:
+    """Rank features by their squared correlation with the label, on training rows alone.
+
+    A feature that is nonzero in fewer rows than a leaf must hold can never be split on.
+    """
+    value = F.col("feature_value")
+    covariance = F.sum(value * (F.col("label") - click_rate))
+    variance = F.sum(value * value) - F.pow(F.sum(value), 2) / n_rows
+    strength = F.round(F.try_divide(F.pow(covariance, 2), variance), 6)
+    strongest = (
+        training.select("label", F.inline(vector_cells("features")))
+        .groupBy("feature_idx")
+        .agg(F.count("*").alias("n_rows"), strength.alias("strength"))
+        .where(F.col("n_rows") >= boosting.min_leaf_rows)
+        .orderBy(F.desc_nulls_last("strength"), "feature_idx")
+        .take(boosting.own_columns + 1)
+    )
+    own = sorted(row["feature_idx"] for row in strongest[: boosting.own_columns])
+    # MLlib needs a column even if there is nothing to split on.
+    return TreeInputs(own or [0], boosting.shared_columns if len(strongest) > len(own) else 0)
