@@ -1,74 +1,83 @@
-"""Gradient-boosted click models on MLlib's distributed trees.
+"""Gradient-boosted click models, with the trees grown by MLlib.
 
-MLlib grows trees level by level with first-order steps and has no L1 or L2 penalty. The number of
-leaves is therefore set through the depth, and leaves are regularised by their minimum size.
+MLlib's own booster does not suit this data. It bins every feature of every row into a dense array
+although the features grow with the log, it spends one Spark job on each level of each tree, and it
+can neither wait out a plateau nor continue a fit. So boosting runs here in stages of a few rounds:
+
+1. One aggregation over the sparse cells scores all features against the current errors.
+2. A random forest grows the stage's trees on the most promising ones, in shared passes.
+3. One aggregation gives every leaf its regularised Newton step.
+4. The rows' margins are advanced, and the losses after each of the rounds are measured.
+
+No feature is ever ruled out: one that misses a stage competes again in the next. The trees of a
+stage see the same errors and differ in their samples of rows and features; with one round per
+stage this is ordinary Newton boosting.
 """
 
 from __future__ import annotations
 
-import json
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.models.tree_inputs import TREE_COLUMN, TreeInputs, choose_tree_inputs
-from clickloom.plans.scratch import shared_folder
+from clickloom.functions.metrics import row_loss, sigmoid
+from clickloom.models.forest import FOREST_SCHEMA, Forest, summed_log_odds
+from clickloom.models.stage import fit_stage
+from clickloom.plans.iteration import LoopState
+from clickloom.plans.reshape import local_frame
 from clickloom.schema import ROW_KEY
 from clickloom.settings import Boosting
-from clickloom.sources import files
 
-# Each level of each tree is a Spark job, so a task should have enough rows to be worth starting,
-# and no more binned values than an executor can keep cached.
+# A task should have enough rows to be worth starting, and no more binned values than it can cache.
 _MIN_TASK_ROWS = 10_000
 _MAX_TASK_VALUES = 64 * 2**20
 
 
 @dataclass(frozen=True)
 class ClickModel:
-    """Boosted trees, with the columns that they were fitted on."""
-
-    inputs: TreeInputs
-    trees: GBTClassificationModel
-
-    def predict(self, examples: DataFrame, name: str = "predicted_score") -> DataFrame:
-        """Add each example's click probability."""
-        columns = {
-            self.trees.featuresCol: TREE_COLUMN,
-            self.trees.probabilityCol: name,
-            self.trees.rawPredictionCol: "",
-            self.trees.predictionCol: "",
-        }
-        scored = self.trees.transform(self.inputs.transform(examples), columns)
-        return scored.withColumn(name, vector_to_array(name)[1]).drop(TREE_COLUMN)
+    """The log odds of the training click rate, and the forests that correct them."""
+
+    intercept: float
+    forests: list[Forest]
+
+    @property
+    def rounds(self) -> int:
+        return sum(len(forest.roots) for forest in self.forests)
+
+    def predict(self, examples: DataFrame) -> DataFrame:
+        """Add each example's click probability as ``predicted_score``."""
+        return examples.withColumn("predicted_score", probabilities([self])[0])
 
     def as_of(self, round_no: int) -> ClickModel:
         """The model made of the first ``round_no`` trees."""
-        # Only the JVM class can be built from given trees; the alternative is to fit them again.
-        jvm, fitted = SparkSession.active()._jvm, self.trees._java_obj
-        leading = jvm.org.apache.spark.ml.classification.GBTClassificationModel(
-            fitted.uid(),
-            fitted.trees()[:round_no],
-            fitted.treeWeights()[:round_no],
-            fitted.numFeatures(),
-        )
-        return ClickModel(self.inputs, GBTClassificationModel(leading))
+        kept = []
+        for forest in self.forests:
+            if round_no > 0:
+                kept.append(forest._replace(roots=forest.roots[:round_no]))
+            round_no -= len(forest.roots)
+        return ClickModel(self.intercept, kept)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model to a new folder."""
-        self.trees.save(f"{path}/trees")
-        files.publish_text(spark, f"{path}/inputs.json", json.dumps(asdict(self.inputs)))
+        """Write the model as a new Parquet table with one row per stage."""
+        stages = ((no, self.intercept, *forest) for no, forest in enumerate(self.forests))
+        schema = f"stage_no int, intercept double, {FOREST_SCHEMA}"
+        local_frame(spark, stages, schema).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ClickModel:
         """Read a saved model."""
-        inputs = TreeInputs(**json.loads(files.read_text(spark, f"{path}/inputs.json")))
-        return cls(inputs, GBTClassificationModel.load(f"{path}/trees"))
+        stages = sorted(spark.read.parquet(path).collect())
+        return cls(stages[0]["intercept"], [Forest(*stage[2:]) for stage in stages])
+
+
+def probabilities(models: Sequence[ClickModel]) -> Column:
+    """An array with each model's click probability for ``features``."""
+    corrections = summed_log_odds([model.forests for model in models])
+    intercepts = F.lit([model.intercept for model in models])
+    return F.zip_with(intercepts, corrections, lambda start, change: sigmoid(start + change))
 
 
 @dataclass(frozen=True)
@@ -86,7 +95,7 @@ class ValidatedModel:
 
 
 def best_iteration(losses: Sequence[float], patience: int) -> tuple[int, int | None]:
-    """The best round, and the round at which ``patience`` ran out, if it did. Rounds count from 1."""
+    """The best round, and the one at which ``patience`` ran out, if it did. Rounds count from 1."""
     best = 1
     for round_no, loss in enumerate(losses, start=1):
         if loss < losses[best - 1]:
@@ -96,82 +105,63 @@ def best_iteration(losses: Sequence[float], patience: int) -> tuple[int, int | N
     return best, None
 
 
-@dataclass(frozen=True)
-class _Trainer:
-    inputs: TreeInputs
-    cached: DataFrame
-    n_rows: int
-    boosting: Boosting
-
-    def fit(self, rounds: int) -> ClickModel:
-        classifier = GBTClassifier(
-            featuresCol=TREE_COLUMN,
-            maxIter=rounds,
-            stepSize=self.boosting.learning_rate,
-            maxDepth=math.ceil(math.log2(self.boosting.leaves)),
-            minInstancesPerNode=self.boosting.min_leaf_rows,
-            maxBins=self.boosting.bins,
-            subsamplingRate=self.boosting.row_share,
-            featureSubsetStrategy=str(float(self.boosting.feature_share)),
-            seed=self.boosting.seed,
-        )
-        return ClickModel(self.inputs, classifier.fit(self.cached))
-
-
-@contextmanager
-def _trainer(training: DataFrame, boosting: Boosting) -> Iterator[_Trainer]:
-    spark = training.sparkSession
-    shared_folder(spark)
-    n_rows, click_rate = training.agg(F.count("*"), F.avg("label")).first()
-    if n_rows == 0:
-        raise ValueError("there are no labelled rows to train on")
-    inputs = choose_tree_inputs(training, n_rows, click_rate, boosting)
-    values = n_rows * (len(inputs.own) + inputs.shared_columns)
-    worthwhile = min(spark.sparkContext.defaultParallelism, n_rows // _MIN_TASK_ROWS)
-    tasks = max(2, worthwhile, math.ceil(values / _MAX_TASK_VALUES))
-    # Rows are sampled by position, so a fixed layout makes fits repeatable, also after a retry.
-    laid_out = training.repartition(tasks, *ROW_KEY).sortWithinPartitions(*ROW_KEY)
-    cached = inputs.transform(laid_out).select("label", TREE_COLUMN).persist()
-    try:
-        yield _Trainer(inputs, cached, n_rows, boosting)
-    finally:
-        cached.unpersist()
-
-
-def _loss_curve(model: ClickModel, tree_rows: DataFrame) -> list[float]:
-    # MLlib's logistic loss is twice the log loss.
-    return [loss / 2 for loss in model.trees.evaluateEachIteration(tree_rows)]
-
-
 def fit_trees(training: DataFrame, boosting: Boosting = Boosting()) -> ClickModel:
-    """Fit exactly ``boosting.rounds`` trees on labelled examples."""
-    with _trainer(training, boosting) as trainer:
-        return trainer.fit(boosting.rounds)
+    """Boost on labelled examples for ``boosting.rounds``, or until nothing is left to gain."""
+    return _boost(training, F.lit(False), boosting)[0]
 
 
 def fit_with_early_stopping(
-    training: DataFrame, validation: DataFrame, boosting: Boosting = Boosting()
+    examples: DataFrame, validates: Column, boosting: Boosting = Boosting()
 ) -> ValidatedModel:
-    """Boost until ``patience`` rounds bring no gain on the validation rows, and keep the best.
+    """Boost until ``patience`` rounds bring no gain, and keep the best round.
 
-    MLlib has no patience and cannot continue a fit. So the rule is applied to the loss curve of a
-    fit whose length is guessed from the number of rows, and that fit is repeated at twice the
-    length if the rule has not fired. The leading trees are the same each time.
+    The examples for which ``validates`` holds measure the gain and are not trained on.
     """
-    if validation.isEmpty():
+    if examples.where(validates).isEmpty():
         raise ValueError("there are no labelled rows to validate on")
-    with _trainer(training, boosting) as trainer:
-        validation = trainer.inputs.transform(validation)
-        rounds = boosting.patience + 3 * math.isqrt(trainer.n_rows)
-        while True:
-            rounds = min(rounds, boosting.rounds)
-            model = trainer.fit(rounds)
-            valid_losses = _loss_curve(model, validation)
-            best_round, stop = best_iteration(valid_losses, boosting.patience)
-            if stop or rounds == boosting.rounds:
+    model, *curves = _boost(examples, validates, boosting)
+    # Once nothing is left to gain, the remaining rounds add no tree and the losses stay level.
+    train_losses, valid_losses = (c + c[-1:] * (boosting.rounds - len(c)) for c in curves)
+    best, stop = best_iteration(valid_losses, boosting.patience)
+    return ValidatedModel(model.as_of(best), best, train_losses[:stop], valid_losses[:stop])
+
+
+def _boost(
+    examples: DataFrame, validates: Column, boosting: Boosting
+) -> tuple[ClickModel, list[float], list[float]]:
+    n_rows, n_clicks = examples.where(~validates).agg(F.count("*"), F.sum("label")).first()
+    if n_rows == 0:
+        raise ValueError("there are no labelled rows to train on")
+    model = ClickModel(math.log((n_clicks + 0.5) / (n_rows - n_clicks + 0.5)), [])
+
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    needed = math.ceil(n_rows * boosting.stage_features / _MAX_TASK_VALUES)
+    tasks = max(2, min(cores, n_rows // _MIN_TASK_ROWS), needed)
+    # MLlib samples rows by position, so a fixed layout makes fits repeatable, also after a retry.
+    start = (
+        examples.repartition(tasks, *ROW_KEY)
+        .sortWithinPartitions(*ROW_KEY)
+        .select("label", "features", validates.alias("validates"))
+        .withColumn("margins", F.lit([model.intercept]))
+    )
+
+    train_losses, valid_losses = [], []
+    with LoopState(start) as state:
+        while model.rounds < boosting.rounds:
+            forest, advanced = fit_stage(state.frame, model.rounds, boosting)
+            model.forests.append(forest)
+            loss_before = train_losses[-1] if train_losses else math.inf
+            for row in sorted(state.advance(advanced, _losses_by_round)):
+                (valid_losses if row["validates"] else train_losses).append(row["loss"])
+            exhausted = 2 * n_rows * (loss_before - train_losses[-1]) < boosting.min_gain
+            if exhausted or best_iteration(valid_losses, boosting.patience)[1]:
                 break
-            rounds *= 2
-        train_losses = _loss_curve(model, trainer.cached)
-    return ValidatedModel(
-        model.as_of(best_round), best_round, train_losses[:stop], valid_losses[:stop]
+    return model, train_losses, valid_losses
+
+
+def _losses_by_round(rows: DataFrame) -> DataFrame:
+    return (
+        rows.select("validates", "label", F.posexplode("margins").alias("tree_no", "margin"))
+        .groupBy("validates", "tree_no")
+        .agg(F.avg(row_loss(F.col("label"), sigmoid(F.col("margin")))).alias("loss"))
     )

@@ -1,0 +1,95 @@
+"""Fitted trees as plain arrays, so that thousands of them are scored in one pass.
+
+Each MLlib forest of a model reads its own slice of the features. Applying them as transformers
+would take a query plan with hundreds of steps.
+"""
+
+from __future__ import annotations
+
+import re
+import sys
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# This is the only module that runs on executors. Shipping it saves installing the package there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict:")
+
+FOREST_SCHEMA = (
+    "roots array<int>, features array<int>, thresholds array<double>, "
+    "right array<int>, leaf_values array<double>"
+)
+
+
+class Forest(NamedTuple):
+    """The nodes of some trees in preorder, so a node's left child is the next node.
+
+    A leaf has feature -1. ``leaf_values`` are in log odds, in the order of the leaves.
+    """
+
+    roots: list[int]
+    features: list[int]
+    thresholds: list[float]
+    right: list[int]
+    leaf_values: list[float]
+
+    @classmethod
+    def from_mllib(cls, model: RandomForestRegressionModel, columns: Sequence[int]) -> Forest:
+        """The splits of a forest that was fitted on the features ``columns``, without values."""
+        forest, open_splits = cls([], [], [], [], []), []
+        for node, (column, threshold) in enumerate(_NODE.findall(model.toDebugString)):
+            if not open_splits:
+                forest.roots.append(node)
+            elif forest.features[-1] < 0:
+                forest.right[open_splits.pop()] = node
+            forest.features.append(columns[int(column)] if column else -1)
+            forest.thresholds.append(float(threshold) if column else -np.inf)
+            forest.right.append(node)
+            if column:
+                open_splits.append(node)
+        return forest
+
+    def first_leaves(self) -> list[int]:
+        """For each tree, the number of leaves in the trees before it."""
+        return [self.features[:root].count(-1) for root in self.roots]
+
+    def log_odds(self, n_rows: int, rows: np.ndarray, ids: np.ndarray, values: np.ndarray):
+        """The summed leaf values of a batch of rows, given as cells sorted by feature."""
+        used, column = np.unique(self.features, return_inverse=True)
+        dense = np.zeros((len(used), n_rows))
+        bounds = zip(np.searchsorted(ids, used, "left"), np.searchsorted(ids, used, "right"))
+        for place, (start, stop) in enumerate(bounds):
+            dense[place, rows[start:stop]] = values[start:stop]
+
+        is_leaf = np.less(self.features, 0)
+        thresholds, right = np.array(self.thresholds), np.array(self.right)
+        nodes = np.repeat(np.array(self.roots)[:, None], n_rows, axis=1)
+        while not is_leaf[nodes].all():
+            goes_left = dense[column[nodes], np.arange(n_rows)] <= thresholds[nodes]
+            nodes = np.where(goes_left, nodes + 1, right[nodes])
+        return sum(np.array(self.leaf_values)[is_leaf.cumsum()[nodes] - 1])
+
+
+def summed_log_odds(models: Sequence[Sequence[Forest]], vector: str = "features") -> Column:
+    """An array with the total of each model's forests for a sparse vector column."""
+
+    @F.arrow_udf("array<double>")
+    def score(indices: pa.Array, values: pa.Array) -> pa.Array:
+        ids = indices.flatten().to_numpy()
+        order = np.argsort(ids)
+        rows = np.repeat(np.arange(len(indices)), indices.value_lengths())
+        cells = (len(indices), rows[order], ids[order], values.flatten().to_numpy()[order])
+        totals = np.column_stack([sum(f.log_odds(*cells) for f in forests) for forests in models])
+        offsets = np.arange(0, totals.size + 1, len(models), dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, totals.ravel())
+
+    parts = F.unwrap_udt(vector)
+    return score(parts["indices"], parts["values"])

@@ -1,0 +1,114 @@
+"""One stage of boosting: choose features, grow trees on them, and value the leaves."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from clickloom.functions.metrics import TIE_DECIMALS, sigmoid
+from clickloom.functions.vectors import vector_cells
+from clickloom.models.forest import Forest
+from clickloom.plans.reshape import literal_array
+from clickloom.settings import Boosting
+
+# Keeps the Newton step of a row finite when its probability is nearly 0 or 1.
+_MIN_CURVATURE = 1e-6
+
+# Newton steps overshoot where clicks are rare, so a stage moves no log odds further than this.
+_MAX_STAGE_MOVE = 2.0
+
+
+def fit_stage(rows: DataFrame, rounds_done: int, boosting: Boosting) -> tuple[Forest, DataFrame]:
+    """The next trees, and ``rows`` with ``margins`` set to the log odds after each of them.
+
+    ``rows`` has ``label``, ``features``, the previous stage's ``margins``, and ``validates`` for
+    the rows that are only scored.
+    """
+    margin, trains = F.element_at("margins", -1), ~F.col("validates")
+    p = sigmoid(margin)
+    errors = rows.withColumns(
+        {"error": F.col("label") - p, "curvature": F.greatest(p * (1 - p), F.lit(_MIN_CURVATURE))}
+    )
+    # MLlib needs a column even if no feature is worth a split.
+    columns = _promising_features(errors.where(trains), boosting) or [0]
+    sliced = VectorSlicer(inputCol="features", outputCol="slice", indices=columns).transform(errors)
+
+    # Weighted least squares on each row's Newton step picks the splits of second-order boosting.
+    n_trees = min(boosting.stage_rounds, boosting.rounds - rounds_done)
+    grown = RandomForestRegressor(
+        featuresCol="slice",
+        labelCol="step",
+        weightCol="curvature",
+        leafCol="leaves",
+        numTrees=n_trees,
+        maxDepth=math.ceil(math.log2(boosting.leaves)),
+        minInstancesPerNode=boosting.min_leaf_rows,
+        maxBins=boosting.bins,
+        bootstrap=False,
+        subsamplingRate=boosting.row_share,
+        featureSubsetStrategy=str(float(boosting.feature_share)),
+        seed=boosting.seed + (rounds_done << 32),
+    ).fit(sliced.where(trains).withColumn("step", F.col("error") / F.col("curvature")))
+
+    forest = Forest.from_mllib(grown, columns)
+    first_leaves = literal_array(forest.first_leaves(), "int")
+    leaves = F.zip_with(vector_to_array("leaves"), first_leaves, lambda a, b: (a + b).cast("int"))
+    placed = grown.transform(sliced).withColumn("leaves", leaves)
+    steps = _leaf_steps(placed.where(trains), boosting)
+    forest.leaf_values.extend(steps.get(leaf, 0.0) for leaf in range(forest.features.count(-1)))
+
+    values = literal_array(forest.leaf_values, "double")
+    path = F.aggregate(
+        "leaves",
+        F.array(margin),
+        lambda so_far, leaf: F.array_append(so_far, F.element_at(so_far, -1) + values[leaf]),
+    )
+    return forest, placed.withColumn("margins", F.slice(path, 2, n_trees)).select(*rows.columns)
+
+
+def _shrunk(error_sum: Column, boosting: Boosting) -> Column:
+    return F.signum(error_sum) * F.greatest(F.abs(error_sum) - boosting.l1, F.lit(0))
+
+
+def _promising_features(training: DataFrame, boosting: Boosting) -> list[int]:
+    """The features along which the loss falls most, by their presence and by their value.
+
+    A feature that is nonzero in fewer rows than a leaf must hold can never be split on.
+    """
+    value, error, curvature = F.col("feature_value"), F.col("error"), F.col("curvature")
+    total_error, total_curvature = F.sum(error), F.sum(curvature)
+    mean = F.sum(value * curvature) / total_curvature
+    variance = F.sum(value * value * curvature) / total_curvature - mean * mean
+    # How much more error lies on the feature's high values than on its low ones.
+    tilt = (F.sum(value * error) - mean * total_error) / F.sqrt(F.abs(variance) + 1e-12)
+
+    def gain(error_sum: Column, curvature_sum: Column) -> Column:
+        return F.pow(_shrunk(error_sum, boosting), 2) / (curvature_sum + boosting.l2)
+
+    promise = gain(total_error, total_curvature) + 2 * gain(tilt / 2, total_curvature / 2)
+    best = (
+        training.select(error, curvature, F.inline(vector_cells("features")))
+        .groupBy("feature_idx")
+        .agg(F.count("*").alias("n_rows"), F.round(promise, TIE_DECIMALS).alias("gain"))
+        .where((F.col("n_rows") >= boosting.min_leaf_rows) & (F.col("gain") >= boosting.min_gain))
+        .orderBy(F.desc("gain"), "feature_idx")
+        .take(boosting.stage_features)
+    )
+    return sorted(row["feature_idx"] for row in best)
+
+
+def _leaf_steps(training: DataFrame, boosting: Boosting) -> dict[int, float]:
+    """Each leaf's Newton step under the L1 and L2 penalties, scaled by the learning rate."""
+    step = _shrunk(F.sum("error"), boosting) / (F.sum("curvature") + boosting.l2)
+    limit = F.lit(_MAX_STAGE_MOVE / boosting.stage_rounds)
+    return dict(
+        training.select("error", "curvature", F.explode("leaves").alias("leaf"))
+        .groupBy("leaf")
+        .agg(F.round(F.greatest(-limit, F.least(boosting.learning_rate * step, limit)), TIE_DECIMALS))
+        .collect()
+    )

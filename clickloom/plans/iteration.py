@@ -1,0 +1,38 @@
+"""A table that is rewritten on every turn of a loop."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Row
+
+from clickloom.plans.scratch import materialize
+
+
+class LoopState:
+    """Keeps the newest version cached, and checkpoints every few turns.
+
+    The checkpoints keep the plan short and bound what a lost executor has to compute again.
+    """
+
+    def __init__(self, start: DataFrame, checkpoint_interval: int = 8) -> None:
+        self.frame = materialize(start).persist()
+        self._checkpoint_interval = checkpoint_interval
+        self._turns = 0
+
+    def advance(self, frame: DataFrame, summary: Callable[[DataFrame], DataFrame]) -> list[Row]:
+        """Move on to ``frame``. Returns a short ``summary`` of it, whose pass fills the cache."""
+        self._turns += 1
+        if self._turns % self._checkpoint_interval == 0:
+            frame = materialize(frame)
+        previous, self.frame = self.frame, frame.persist()
+        try:
+            return summary(self.frame).collect()
+        finally:
+            previous.unpersist()
+
+    def __enter__(self) -> LoopState:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.frame.unpersist()

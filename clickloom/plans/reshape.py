@@ -50,6 +50,11 @@ def melt_keys(
     )
 
 
+def literal_array(items: Sequence, item_type: str) -> Column:
+    """Numbers as a constant array. Unlike ``lit``, this is one call however long it is."""
+    return F.split(F.lit(",".join(map(str, items))), ",").cast(f"array<{item_type}>")
+
+
 def literal_map(mapping: Mapping) -> Column:
     """A short Python dict as a map column."""
     return F.create_map(*(F.lit(item) for item in chain.from_iterable(mapping.items())))

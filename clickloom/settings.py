@@ -123,8 +123,10 @@ class FeatureSpec:
 class Boosting:
     """Settings of one boosted-tree model.
 
-    ``own_columns`` and ``shared_columns`` bound the width of the dense rows that MLlib's trees
-    work on; see :class:`clickloom.models.tree_inputs.TreeInputs`.
+    The last three steer the stages of :mod:`clickloom.models.boosting`. A stage holds as many
+    rounds as add up to a learning rate of ``stage_rate``. Its trees may split on the best
+    ``stage_features`` features among those that promise at least ``min_gain``, a chi-squared
+    statistic whose default is the 5% significance level.
     """
 
     rounds: int = 100
@@ -135,9 +137,16 @@ class Boosting:
     bins: int = 150
     row_share: float = 0.75
     feature_share: float = 0.8
+    l1: float = 3.0
+    l2: float = 5.0
     seed: int = SEED
-    own_columns: int = 448
-    shared_columns: int = 64
+    stage_rate: float = 1.0
+    stage_features: int = 128
+    min_gain: float = 3.84
+
+    @property
+    def stage_rounds(self) -> int:
+        return max(1, round(self.stage_rate / self.learning_rate))
 
 
 @dataclass(frozen=True)
