@@ -39,3 +39,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     for name in doubles:
         assert actual[name].is_null().equals(expected[name].is_null()), name
         np.testing.assert_allclose(actual[name], expected[name], rtol=1e-9, atol=1e-9, err_msg=name)
+
+
+def log_loss(clicks, scores) -> float:
+    """The mean log loss of arrays; ``scores`` may be a single number."""
+    p = np.clip(scores, 1e-15, 1 - 1e-15)
+    return float(-np.mean(np.where(np.asarray(clicks) == 1, np.log(p), np.log(1 - p))))
