@@ -28,11 +28,6 @@ def sparse_vector(cells: Column, width: int) -> Column:
     return F.from_json(F.to_json(F.struct(parts.alias("vector"))), _VECTOR_HOLDER)["vector"]
 
 
-def vector_indices(vector: str) -> Column:
-    """The indexes that a sparse vector stores."""
-    return F.unwrap_udt(vector)["indices"]
-
-
 def vector_cells(vector: str) -> Column:
     """The ``(feature_idx, feature_value)`` structs of a sparse vector."""
     parts = F.unwrap_udt(vector)

@@ -8,6 +8,7 @@ from clickloom.functions.values import split_name
 from clickloom.operators.features import fit_features
 from clickloom.operators.prepare import ROW_ORDER, Holdout
 from clickloom.operators.selection import chi2_scores, select_percentile, selected_cells
+from clickloom.plans.lookup import join_stats
 from clickloom.plans.ranking import number_rows
 from clickloom.settings import FeatureSpec
 from clickloom.sources.tables import write_table
@@ -30,6 +31,6 @@ def write_selected_matrix(
     """Write the cells of the best features by split, and each feature's old and new index."""
     features = fit_features(rows, spec)
     selection = select_percentile(chi2_scores(features.label_totals(rows), rows), percentile)
-    write_table(features.layout.catalog.join(selection.frame, "feature_idx"), f"{path}/mapping")
+    write_table(join_stats(features.layout.catalog, selection, ["feature_idx"]), f"{path}/mapping")
     cells = selected_cells(features, rows, selection).withColumnRenamed("feature_idx", "selected_idx")
     return write_table(cells.withColumn("split", split_name()), f"{path}/cells", partition_by="split")

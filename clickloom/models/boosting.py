@@ -28,7 +28,8 @@ from clickloom.models.forest import FOREST_SCHEMA, Forest, summed_log_odds
 from clickloom.models.stage import fit_stage
 from clickloom.plans.iteration import LoopState
 from clickloom.plans.reshape import local_frame
-from clickloom.schema import ROW_KEY
+from clickloom.plans.scratch import materialize
+from clickloom.schema import SORT_KEY
 from clickloom.settings import Boosting
 
 # A task should have enough rows to be worth starting, and no more binned values than it can cache.
@@ -105,19 +106,37 @@ def best_iteration(losses: Sequence[float], patience: int) -> tuple[int, int | N
     return best, None
 
 
-def fit_trees(training: DataFrame, boosting: Boosting = Boosting()) -> ClickModel:
+@dataclass(frozen=True)
+class TrainingSet:
+    """Labelled examples in a fixed layout, which any number of models can share.
+
+    MLlib samples rows by position, so this is what makes a fit repeatable, also after a retry.
+    """
+
+    frame: DataFrame
+
+    @classmethod
+    def of(cls, examples: DataFrame, boosting: Boosting) -> TrainingSet:
+        """Lay examples out in as many tasks as their number calls for."""
+        n_rows, cores = examples.count(), examples.sparkSession.sparkContext.defaultParallelism
+        needed = math.ceil(n_rows * boosting.stage_features / _MAX_TASK_VALUES)
+        tasks = max(2, min(cores, n_rows // _MIN_TASK_ROWS), needed)
+        return cls(materialize(examples.repartition(tasks, *SORT_KEY).sortWithinPartitions(*SORT_KEY)))
+
+
+def fit_trees(examples: DataFrame, boosting: Boosting = Boosting()) -> ClickModel:
     """Boost on labelled examples for ``boosting.rounds``, or until nothing is left to gain."""
-    return _boost(training, F.lit(False), boosting)[0]
+    return _boost(TrainingSet.of(examples, boosting), F.lit(False), boosting)[0]
 
 
 def fit_with_early_stopping(
-    examples: DataFrame, validates: Column, boosting: Boosting = Boosting()
+    examples: TrainingSet, validates: Column, boosting: Boosting = Boosting()
 ) -> ValidatedModel:
     """Boost until ``patience`` rounds bring no gain, and keep the best round.
 
     The examples for which ``validates`` holds measure the gain and are not trained on.
     """
-    if examples.where(validates).isEmpty():
+    if examples.frame.where(validates).isEmpty():
         raise ValueError("there are no labelled rows to validate on")
     model, *curves = _boost(examples, validates, boosting)
     # Once nothing is left to gain, the remaining rounds add no tree and the losses stay level.
@@ -127,22 +146,14 @@ def fit_with_early_stopping(
 
 
 def _boost(
-    examples: DataFrame, validates: Column, boosting: Boosting
+    examples: TrainingSet, validates: Column, boosting: Boosting
 ) -> tuple[ClickModel, list[float], list[float]]:
-    n_rows, n_clicks = examples.where(~validates).agg(F.count("*"), F.sum("label")).first()
+    n_rows, n_clicks = examples.frame.where(~validates).agg(F.count("*"), F.sum("label")).first()
     if n_rows == 0:
         raise ValueError("there are no labelled rows to train on")
     model = ClickModel(math.log((n_clicks + 0.5) / (n_rows - n_clicks + 0.5)), [])
-
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    needed = math.ceil(n_rows * boosting.stage_features / _MAX_TASK_VALUES)
-    tasks = max(2, min(cores, n_rows // _MIN_TASK_ROWS), needed)
-    # MLlib samples rows by position, so a fixed layout makes fits repeatable, also after a retry.
-    start = (
-        examples.repartition(tasks, *ROW_KEY)
-        .sortWithinPartitions(*ROW_KEY)
-        .select("label", "features", validates.alias("validates"))
-        .withColumn("margins", F.lit([model.intercept]))
+    start = examples.frame.select(
+        "label", "features", validates.alias("validates"), F.lit([model.intercept]).alias("margins")
     )
 
     train_losses, valid_losses = [], []

@@ -4,31 +4,58 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import or_
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.vectors import sparse_vector, vector_cells
 from clickloom.operators.features import FeatureMatrix
-from clickloom.schema import ROW_KEY
+from clickloom.operators.folds import assign_folds
+from clickloom.operators.prepare import split_labelled
+from clickloom.schema import ROW_KEY, SORT_KEY
+from clickloom.settings import FOLDS, SEED
 
 
-def to_examples(matrix: FeatureMatrix, rows: DataFrame) -> DataFrame:
-    """Gather the cells of each of ``rows`` in a vector. A row without cells gets an empty one."""
+def to_examples(matrix: FeatureMatrix, rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Gather the cells of each of ``rows`` in a vector. A row without cells gets an empty one.
+
+    The rows' own columns travel through the same shuffle as the cells, so no join is needed.
+    """
+    own = ("instance_id", "label", *carry)
     cell = F.struct("feature_idx", "feature_value").alias("cell")
     return (
         matrix.cells.select(*ROW_KEY, cell)
-        .unionByName(rows.select(*ROW_KEY, "instance_id", "label"), allowMissingColumns=True)
-        .groupBy(*ROW_KEY)
+        .unionByName(rows.select(*ROW_KEY, *own), allowMissingColumns=True)
+        .groupBy(*SORT_KEY)
         .agg(
-            F.max("instance_id").alias("instance_id"),
-            F.max("label").alias("label"),
+            *(F.max(name).alias(name) for name in own),
             sparse_vector(F.sort_array(F.collect_list("cell")), matrix.width).alias("features"),
         )
     )
 
 
+def to_folded_examples(
+    matrix: FeatureMatrix, rows: DataFrame, folds: int = FOLDS, seed: int = SEED
+) -> DataFrame:
+    """The same with a stratified ``fold`` for labelled rows. Only their keys are sorted for it."""
+    labelled, unlabelled = split_labelled(rows.select(*ROW_KEY, "instance_id", "label"))
+    keys = assign_folds(labelled, folds, seed).unionByName(unlabelled, allowMissingColumns=True)
+    return to_examples(matrix, keys, carry=["fold"])
+
+
+def describe_vectors(examples: DataFrame) -> DataFrame:
+    """Each example's width, number of nonzero features and sum of values."""
+    parts = F.unwrap_udt("features")
+    return examples.select(
+        *ROW_KEY,
+        "label",
+        parts["size"].alias("width"),
+        F.size(parts["indices"]).alias("n_nonzero"),
+        F.aggregate(parts["values"], F.lit(0.0), add).alias("value_sum"),
+    )
+
+
 def keep_spans(examples: DataFrame, spans: Sequence[range], width: int) -> DataFrame:
     """Zero every feature outside ``spans``, so one matrix can serve several choices of blocks."""
 

@@ -21,7 +21,7 @@ from clickloom.operators.dictionary import build_dictionary, leading_makes, with
 from clickloom.operators.preferences import chain_profiles, hops_of
 from clickloom.operators.rates import context_means, pooled_ctr
 from clickloom.operators.tags import build_vocabulary
-from clickloom.plans.lookup import Measured, lookup, pin
+from clickloom.plans.lookup import Measured, join_stats, lookup, pin
 from clickloom.plans.ranking import Numbered
 from clickloom.plans.reshape import VALUE_KEY, literal_map, local_frame, melt_keys
 from clickloom.plans.together import run_together
@@ -115,8 +115,8 @@ class FeatureMap:
 
     def transform(self, rows: DataFrame) -> FeatureMatrix:
         """The matrix of cleaned impressions."""
-        cells = self._resolve(self._keys(rows, [*ROW_KEY, "label"])).select(*CELL_COLUMNS)
-        return FeatureMatrix(cells, self.layout.catalog, self.layout.width)
+        keys = self._keys(rows, [*ROW_KEY, "label"])
+        return self._matrix(lookup(keys, self.entries, ENTRY_KEY), CELL_COLUMNS)
 
     def label_totals(self, rows: DataFrame) -> FeatureMatrix:
         """Cells that add up, per label, feature and sign, to those of :meth:`transform`.
@@ -128,12 +128,11 @@ class FeatureMap:
             .groupBy(*ENTRY_KEY, "label", (F.col("scale") < 0).alias("negative"))
             .agg(F.sum("scale").alias("scale"))
         )
-        cells = self._resolve(totals).select(*TOTAL_COLUMNS)
-        return FeatureMatrix(cells, self.layout.catalog, self.layout.width)
+        return self._matrix(join_stats(totals, self.entries, ENTRY_KEY), TOTAL_COLUMNS)
 
-    def _resolve(self, keys: DataFrame) -> DataFrame:
-        found = lookup(keys, self.entries, ENTRY_KEY)
-        return found.withColumn("feature_value", F.col("scale") * F.col("weight"))
+    def _matrix(self, found: DataFrame, columns: Sequence[str]) -> FeatureMatrix:
+        cells = found.withColumn("feature_value", F.col("scale") * F.col("weight"))
+        return FeatureMatrix(cells.select(*columns), self.layout.catalog, self.layout.width)
 
     def _keys(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The entries that each row asks for. A numeric's entry is scaled by the row's value."""

@@ -27,7 +27,7 @@ from clickloom.operators.stats import base_rate, daily_rates
 from clickloom.plans.lookup import lookup
 from clickloom.plans.reshape import list_all, local_frame
 from clickloom.plans.scratch import materialize
-from clickloom.schema import MISSING
+from clickloom.schema import MISSING, SORT_KEY
 from clickloom.settings import HOLDOUT_DAY, RatePair
 
 
@@ -146,17 +146,23 @@ def _held_out_estimates(masked: DataFrame, pairs: Sequence[RatePair], unseen: fl
     columns = list(dict.fromkeys(column for pair in pairs for column in (pair.src, pair.dest)))
     combinations = (
         masked.where(F.col("hidden_click").isNotNull())
-        .groupBy(*columns)
-        .agg(F.count("*").alias("n_rows"), F.sum("hidden_click").alias("n_clicks"))
+        .groupBy("log_name", *columns)
+        .agg(
+            F.min("row_no").alias("row_no"),
+            F.count("*").alias("n_rows"),
+            F.sum("hidden_click").alias("n_clicks"),
+        )
     )
-    melted = melt_pairs(combinations, pairs, keep=combinations.columns)
+    identity = (*SORT_KEY, "n_rows", "n_clicks")
+    melted = melt_pairs(combinations, pairs, keep=identity)
     estimate = F.when(F.col("seen"), F.col("rate")).otherwise(unseen)
-    by_pair = (F.max(F.when(F.col("pair_no") == no, estimate)) for no in range(len(pairs)))
+    by_pair = (F.expr(f"max(estimate) FILTER (WHERE pair_no = {no})") for no in range(len(pairs)))
     return (
         lookup_rate(melted, pooled_ctr(masked, pairs))
-        .groupBy(*combinations.columns)
+        .withColumn("estimate", estimate)
+        .groupBy(*identity)
         .agg(F.array(*by_pair).alias("estimates"))
-        .drop(*columns)
+        .drop(*SORT_KEY)
     )
 
 

@@ -16,7 +16,7 @@ class LoopState:
     """
 
     def __init__(self, start: DataFrame, checkpoint_interval: int = 8) -> None:
-        self.frame = materialize(start).persist()
+        self.frame = start.persist()
         self._checkpoint_interval = checkpoint_interval
         self._turns = 0
 

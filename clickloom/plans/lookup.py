@@ -95,6 +95,12 @@ def lookup(
     return _split_join(facts, table.frame, list(keys), how)
 
 
+def join_stats(stats: DataFrame, table: Measured, keys: Sequence[str]) -> DataFrame:
+    """Like :func:`lookup`, for an aggregate that has only a few rows per key and so no skew."""
+    side = F.broadcast(table.frame) if table.fits_broadcast() else table.frame.hint("merge")
+    return stats.join(side, list(keys))
+
+
 def attach_totals(table: DataFrame, keys: Sequence[str], **totals: Column) -> Measured:
     """Add numeric aggregates of each group to its rows, without gathering a group in one task."""
     pinned = pin(table)

@@ -18,9 +18,8 @@ VALUE_KEY = ("column_name", "category_value")
 
 def melt_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and column, as ``(column_name, category_value)``."""
-    melted = melt_keys(df, dict(enumerate(zip(columns))), ("_no", "category_value"), keep)
-    column_name = F.lit(list(columns))[F.col("_no")].alias("column_name")
-    return melted.select(*keep, column_name, "category_value")
+    texts = [category_value(df, column).alias(column) for column in columns]
+    return df.unpivot(list(keep), texts, *VALUE_KEY)
 
 
 def melt_keys(

@@ -20,11 +20,20 @@ from clickloom.sources.tables import read_table, write_table
 REPORT_ZONES = ("UTC", "Asia/Shanghai", "America/New_York")
 
 
-def ingest_log_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load the delivered files into an archive and return its typed, accepted impressions."""
+def _loaded_archive(spark: SparkSession, sf_dir: str) -> LogArchive:
     archive = LogArchive(spark, new_folder(spark, "log-archive"))
     archive.load(read_table(spark, sf_dir, "log_lines", spread=True))
-    return archive.accepted()
+    return archive
+
+
+def ingest_log_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the delivered files into an archive and return its typed, accepted impressions."""
+    return _loaded_archive(spark, sf_dir).accepted()
+
+
+def quarantined_log_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The lines that such a load sets aside, with file, text and reason, to go back to the sender."""
+    return _loaded_archive(spark, sf_dir).quarantined()
 
 
 def audit_log_files(spark: SparkSession, sf_dir: str) -> DataFrame:

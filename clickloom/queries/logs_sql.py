@@ -55,6 +55,12 @@ INGEST_LOG_FILES = statement(
     FROM parsed WHERE outcome = 'accepted'""",
 )
 
+QUARANTINED_LOG_LINES = statement(
+    PARSED_LINES,
+    """SELECT log_lines.*, outcome AS reason
+    FROM parsed JOIN log_lines USING (line_id) WHERE outcome <> 'accepted'""",
+)
+
 AUDIT_LOG_FILES = statement(
     PARSED_LINES,
     f"""SELECT file_name,

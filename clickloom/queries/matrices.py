@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.jobs.exports import write_selected_matrix
 from clickloom.jobs.feature_store import FeatureStore
+from clickloom.models.examples import describe_vectors, to_examples
 from clickloom.operators.features import fit_features, fit_layout
 from clickloom.operators.selection import chi2_scores, select_percentile
 from clickloom.plans.reshape import local_frame
@@ -19,6 +20,7 @@ from clickloom.settings import (
     SCORING_JOB,
     FeatureSpec,
 )
+from clickloom.sources.tables import write_table
 
 
 def feature_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -40,6 +42,13 @@ def backtest_feature_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cells.select("row_no", "feature_idx", "feature_value", "label")
 
 
+def feature_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the scoring job's matrix as one MLlib vector per impression, and summarise each."""
+    rows = both_logs(spark, sf_dir)
+    examples = to_examples(fit_features(rows, SCORING_FEATURES).transform(rows), rows)
+    return describe_vectors(write_table(examples, new_folder(spark, "feature-vectors")))
+
+
 def chi2_feature_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How unevenly each feature of the scoring job falls on clicked and unclicked impressions."""
     rows = both_logs(spark, sf_dir)
@@ -71,20 +80,21 @@ def reuse_feature_store(spark: SparkSession, sf_dir: str) -> DataFrame:
     The requests repeat, change a setting, change the input, and follow an abandoned build.
     """
     store = FeatureStore(spark, new_folder(spark, "feature-store"))
-    train, both, served = training_log(spark, sf_dir), both_logs(spark, sf_dir), []
+    logs = {"training log": training_log(spark, sf_dir), "both logs": both_logs(spark, sf_dir)}
+    served = []
 
-    def request(rows: DataFrame, min_tag_rows: int) -> None:
+    def request(origin: str, min_tag_rows: int) -> None:
         spec = FeatureSpec(categories=CATEGORIES, min_tag_rows=min_tag_rows)
-        stored = store.load_or_build_features(rows, spec)
+        stored = store.load_or_build_features(logs[origin], spec, origin)
         outcome = "reused" if stored.reused else "built"
         served.append((len(served) + 1, outcome, stored.n_rows, stored.width, stored.cells.count()))
 
-    request(train, 200)
-    request(train, 200)
-    request(train, 20)
-    request(both, 20)
+    request("training log", 200)
+    request("training log", 200)
+    request("training log", 20)
+    request("both logs", 20)
     store.folder.begin()
-    request(both, 20)
-    request(both, 20)
+    request("both logs", 20)
+    request("both logs", 20)
     schema = "request_no int, outcome string, n_rows bigint, n_features bigint, n_ones bigint"
     return local_frame(spark, served, schema)

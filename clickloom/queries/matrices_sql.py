@@ -96,6 +96,13 @@ BACKTEST_FEATURE_MATRIX = statement(
     "SELECT * EXCLUDE (log_name) FROM cells",
 )
 
+FEATURE_VECTORS = statement(
+    *_SCORING,
+    """SELECT log_name, row_no, label, CAST((SELECT count(*) FROM catalog) AS INT) AS width,
+        CAST(count(*) AS INT) AS n_nonzero, fsum(feature_value) AS value_sum
+    FROM cells GROUP BY log_name, row_no, label""",
+)
+
 CHI2_FEATURE_SCORES = statement(*_SCORING, _CHI2, "SELECT * FROM scores")
 
 SELECT_TOP_FEATURES = statement(*_SCORING, _CHI2, _SELECTED, "SELECT * FROM selected")

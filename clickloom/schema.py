@@ -23,6 +23,9 @@ MISSING = -1
 # Identifies a row. An instance_id does not, because impressions can be delivered twice.
 ROW_KEY = ("log_name", "row_no")
 
+# The same key with the column that tells rows apart first, which Spark sorts by much faster.
+SORT_KEY = ("row_no", "log_name")
+
 # An impression without one of these cannot be used.
 REQUIRED_COLUMNS = ("instance_id", "time", "creative_width", "creative_height")
 

@@ -27,11 +27,10 @@ def follow_landing_folder(
     """
     archive, totals = landed_archive(spark, sink), sink.table(spark, ["hour_start"])
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        # The archive skips lines that it has, and the totals note how many loads they hold. So a
-        # batch that comes again completes whichever of the two steps was cut short.
-        archive.load(number_lines(batch))
-        loads, counted = archive.loads(), totals.progress().get("loads", 0)
+    def count_new_loads() -> None:
+        loads, counted = archive.loads(), totals.progress().get("loads")
+        if counted == len(loads):
+            return
         hours = archive.accepted(loads[counted:]).select(
             period_start(HOUR).alias("hour_start"),
             F.lit(1).alias("impressions"),
@@ -42,6 +41,13 @@ def follow_landing_folder(
         sums = (F.sum(name).alias(name) for name in ("impressions", "n_clicks"))
         totals.add(hours.groupBy("hour_start").agg(*sums), loads=len(loads))
 
+    # The archive skips lines that it has, and the totals note how many loads they hold. So a batch
+    # that comes again completes whichever of the two steps was cut short.
+    def load(batch: DataFrame, batch_id: int) -> None:
+        archive.load(number_lines(batch))
+        count_new_loads()
+
+    count_new_loads()
     text = spark.readStream.option("maxBytesPerTrigger", batch_bytes).text(
         folder, recursiveFileLookup=True
     )

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from clickloom.functions.vectors import sparse_vector
-from clickloom.models.boosting import ClickModel, best_iteration, fit_trees, fit_with_early_stopping
+from clickloom.models.boosting import (
+    ClickModel,
+    TrainingSet,
+    best_iteration,
+    fit_trees,
+    fit_with_early_stopping,
+)
 from clickloom.models.examples import keep_spans
 from clickloom.models.linear import logistic_scores
 from clickloom.plans.reshape import local_frame
@@ -47,7 +53,8 @@ def planted(spark):
 @pytest.fixture(scope="module")
 def validated(planted):
     boosting = Boosting(rounds=2000, patience=30)
-    return fit_with_early_stopping(planted[0], F.col("row_no") < 1000, boosting)
+    examples = TrainingSet.of(planted[0], boosting)
+    return fit_with_early_stopping(examples, F.col("row_no") < 1000, boosting)
 
 
 @pytest.mark.parametrize(
