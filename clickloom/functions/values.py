@@ -14,10 +14,8 @@ TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
 def category_value(df: DataFrame, column: str) -> Column:
     """A column of any scalar type as exact text: booleans are 1 or 0, and null is -1."""
-    value = F.col(column)
-    if isinstance(df.schema[column].dataType, BooleanType):
-        value = value.cast("int")
-    return F.coalesce(value.cast("string"), F.lit(str(MISSING)))
+    via = "::int" if isinstance(df.schema[column].dataType, BooleanType) else ""
+    return F.expr(f"coalesce(`{column}`{via}::string, '{MISSING}')")
 
 
 def tokens(column: str) -> Column:

@@ -14,15 +14,16 @@ from clickloom.settings import FeatureSpec
 from clickloom.sources.tables import write_table
 
 
-def write_impressions(rows: DataFrame, path: str) -> DataFrame:
-    """Write cleaned impressions, partitioned into the ``train`` and the ``score`` split."""
+def write_by_split(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows with a label column, partitioned into the splits ``train`` and ``score``."""
     return write_table(rows.withColumn("split", split_name()), path, partition_by="split")
 
 
 def write_holdout(holdout: Holdout, path: str) -> Holdout:
     """Write the masked log with its ``new_position`` and, apart from it, the held-out clicks."""
     ordered = number_rows(holdout.rows, ROW_ORDER, "new_position").frame
-    return Holdout(write_table(ordered, f"{path}/masked"), write_table(holdout.truth, f"{path}/truth"))
+    masked = write_table(ordered, f"{path}/masked")
+    return Holdout(masked, write_table(holdout.truth, f"{path}/truth"))
 
 
 def write_selected_matrix(
@@ -30,7 +31,6 @@ def write_selected_matrix(
 ) -> DataFrame:
     """Write the cells of the best features by split, and each feature's old and new index."""
     features = fit_features(rows, spec)
-    selection = select_percentile(chi2_scores(features.label_totals(rows), rows), percentile)
+    selection = select_percentile(chi2_scores(features.label_totals(), rows), percentile)
     write_table(join_stats(features.layout.catalog, selection, ["feature_idx"]), f"{path}/mapping")
-    cells = selected_cells(features, rows, selection).withColumnRenamed("feature_idx", "selected_idx")
-    return write_table(cells.withColumn("split", split_name()), f"{path}/cells", partition_by="split")
+    return write_by_split(selected_cells(features, selection), f"{path}/cells")

@@ -62,7 +62,9 @@ class DictionaryStore(_MergedTable):
         if load in self.deliveries():
             return False
         fresh = distinct_values(rows, self.columns)
-        values = materialize(self._beside_stored(fresh, "code", "first_load", "last_load", "n_rows"))
+        values = materialize(
+            self._beside_stored(fresh, "code", "first_load", "last_load", "n_rows")
+        )
         is_new = F.isnull("stored_code")
         new = number_rows(values.where(is_new), FIRST_SEEN, "arrival", within="column_name")
 

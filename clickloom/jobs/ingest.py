@@ -57,7 +57,7 @@ class LogArchive:
 
     def accepted(self, loads: Sequence[str] | None = None) -> DataFrame:
         """The typed impressions of the given loads, or of all."""
-        return self._read("accepted", loads).select("line_id", "file_name", *IMPRESSION_SCHEMA.names)
+        return self._read("accepted", loads).drop("line_text", "reason")
 
     def quarantined(self) -> DataFrame:
         """The rejected lines, each with its file, text and reason."""

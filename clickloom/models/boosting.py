@@ -121,7 +121,8 @@ class TrainingSet:
         n_rows, cores = examples.count(), examples.sparkSession.sparkContext.defaultParallelism
         needed = math.ceil(n_rows * boosting.stage_features / _MAX_TASK_VALUES)
         tasks = max(2, min(cores, n_rows // _MIN_TASK_ROWS), needed)
-        return cls(materialize(examples.repartition(tasks, *SORT_KEY).sortWithinPartitions(*SORT_KEY)))
+        laid_out = examples.repartition(tasks, *SORT_KEY).sortWithinPartitions(*SORT_KEY)
+        return cls(materialize(laid_out))
 
 
 def fit_trees(examples: DataFrame, boosting: Boosting = Boosting()) -> ClickModel:

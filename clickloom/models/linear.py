@@ -23,4 +23,5 @@ def logistic_scores(training: DataFrame, examples: DataFrame, l2: float = 5.0) -
         regParam=l2 / n_rows, standardization=False, maxIter=1000, tol=1e-7
     )
     scored = regression.fit(training).transform(examples)
-    return scored.select(*examples.columns, vector_to_array("probability")[1].alias("predicted_score"))
+    click_probability = vector_to_array("probability")[1].alias("predicted_score")
+    return scored.select(*examples.columns, click_probability)

@@ -106,9 +106,10 @@ def _leaf_steps(training: DataFrame, boosting: Boosting) -> dict[int, float]:
     """Each leaf's Newton step under the L1 and L2 penalties, scaled by the learning rate."""
     step = _shrunk(F.sum("error"), boosting) / (F.sum("curvature") + boosting.l2)
     limit = F.lit(_MAX_STAGE_MOVE / boosting.stage_rounds)
+    limited = F.greatest(-limit, F.least(boosting.learning_rate * step, limit))
     return dict(
         training.select("error", "curvature", F.explode("leaves").alias("leaf"))
         .groupBy("leaf")
-        .agg(F.round(F.greatest(-limit, F.least(boosting.learning_rate * step, limit)), TIE_DECIMALS))
+        .agg(F.round(limited, TIE_DECIMALS))
         .collect()
     )

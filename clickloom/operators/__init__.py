@@ -1 +1 @@
-"""DataFrame-to-DataFrame steps, from cleaning a log to judging a model."""
+"""DataFrame-to-DataFrame steps, from cleaning a log to assessing a model."""

@@ -29,20 +29,20 @@ def run_names(scores: DataFrame) -> list[str]:
     return [run["run_name"] for run in runs]
 
 
-def _side_by_side(judged: DataFrame, runs: list[str]) -> DataFrame:
+def _side_by_side(matched: DataFrame, runs: list[str]) -> DataFrame:
     """One row per id, with its click and the score of run ``n`` in column ``p<n>``."""
     scores = (
         F.max(F.when(F.col("run_name") == run, F.col("predicted_score"))).alias(f"p{no}")
         for no, run in enumerate(runs)
     )
-    return judged.groupBy("instance_id").agg(F.max("click").alias("click"), *scores)
+    return matched.groupBy("instance_id").agg(F.max("click").alias("click"), *scores)
 
 
 def _loss(probability: Column) -> Column:
     return row_loss(F.col("click"), probability)
 
 
-def paired_differences(judged: DataFrame, runs: list[str]) -> DataFrame:
+def paired_differences(matched: DataFrame, runs: list[str]) -> DataFrame:
     """For every two runs: the mean difference in loss on their shared ids, and its standard error.
 
     All comparisons are columns of one aggregation over one row per id.
@@ -51,7 +51,7 @@ def paired_differences(judged: DataFrame, runs: list[str]) -> DataFrame:
         "first_run string, second_run string, n_ids bigint, first_loss double, "
         "second_loss double, mean_diff double, std_error double"
     )
-    none = local_frame(judged.sparkSession, [], schema)
+    none = local_frame(matched.sparkSession, [], schema)
     if len(runs) < 2:
         return none
 
@@ -71,7 +71,7 @@ def paired_differences(judged: DataFrame, runs: list[str]) -> DataFrame:
 
     numbers = range(len(runs))
     return (
-        _side_by_side(judged, runs)
+        _side_by_side(matched, runs)
         .select(*(_loss(F.col(f"p{no}")).alias(f"loss{no}") for no in numbers))
         .agg(F.array(*(comparison(*two) for two in combinations(numbers, 2))).alias("all"))
         .select(F.inline("all"))
@@ -79,20 +79,20 @@ def paired_differences(judged: DataFrame, runs: list[str]) -> DataFrame:
     )
 
 
-def best_blend(judged: DataFrame, runs: list[str]) -> DataFrame:
+def best_blend(matched: DataFrame, runs: list[str]) -> DataFrame:
     """The weighted average of the runs that has the lowest log loss on the ids they all scored."""
     schema = "run_name string, weight double, n_ids bigint, run_loss double, blend_loss double"
-    shared = materialize(_side_by_side(judged, runs).dropna().drop("instance_id"))
+    shared = materialize(_side_by_side(matched, runs).dropna().drop("instance_id"))
     alone = (F.avg(_loss(F.col(f"p{no}"))) for no in range(len(runs)))
     n_ids, *run_losses = shared.agg(F.count("*"), *alone).first()
     if n_ids == 0:
-        return local_frame(judged.sparkSession, [], schema)
+        return local_frame(matched.sparkSession, [], schema)
     weights, blend_loss = _minimise(shared, len(runs))
     report = [
         (run, float(weight), n_ids, run_loss, blend_loss)
         for run, weight, run_loss in zip(runs, weights, run_losses)
     ]
-    return local_frame(judged.sparkSession, report, schema)
+    return local_frame(matched.sparkSession, report, schema)
 
 
 def _blend(weights: np.ndarray) -> Column:

@@ -16,7 +16,7 @@ from clickloom.functions.values import category_value, is_clicked, is_labelled
 from clickloom.operators.prepare import ROW_ORDER
 from clickloom.plans.lookup import lookup
 from clickloom.plans.ranking import Numbered, number_rows
-from clickloom.plans.reshape import VALUE_KEY, literal_map, local_frame, melt_values
+from clickloom.plans.reshape import VALUE_KEY, literal_array, literal_map, melt_values
 from clickloom.schema import ROW_KEY
 from clickloom.settings import MAKE_BUCKET, MAKE_CAP
 
@@ -58,18 +58,12 @@ def encode_first_seen(
     """Replace ``columns`` by their codes. ``keep`` is carried along and must identify a row."""
     if dictionary.fits_broadcast():
         # One key for all columns makes the joins alike, so that they share a single broadcast.
-        codes = F.broadcast(
-            dictionary.frame.select(F.concat_ws("=", *VALUE_KEY).alias("_entry"), "code")
-        )
-        encoded = rows.select(*keep, *(category_value(rows, name).alias(name) for name in columns))
+        codes = dictionary.frame.select(F.concat_ws("=", *VALUE_KEY), F.col("code").cast("int"))
+        entries = (F.concat(F.lit(f"{c}="), category_value(rows, c)).alias(c) for c in columns)
+        joined = rows.select(*keep, *entries)
         for name in columns:
-            is_entry = F.concat(F.lit(f"{name}="), name) == F.col("_entry")
-            encoded = (
-                encoded.join(codes, is_entry, "left")
-                .withColumn(name, F.col("code").cast("int"))
-                .drop("_entry", "code")
-            )
-        return encoded
+            joined = joined.join(F.broadcast(codes.toDF(name, f"{name}_code")), name, "left")
+        return joined.select(*keep, *(F.col(f"{name}_code").alias(name) for name in columns))
 
     coded = lookup(
         melt_values(rows, columns, keep), dictionary.select(*VALUE_KEY, "code"), VALUE_KEY, "left"
@@ -98,7 +92,8 @@ def one_hot(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     offset = literal_map(dict(zip(columns, block_offsets(dictionary, columns))))
     index = (offset[F.col("column_name")] + F.col("code")).alias("feature_idx")
     values = melt_values(rows, columns, keep=ROW_KEY)
-    indexed = lookup(values, dictionary.select(*VALUE_KEY, index), VALUE_KEY)
+    indexes = dictionary.select(*VALUE_KEY, index)
+    indexed = lookup(values, indexes, VALUE_KEY, usage=dictionary.frame)
     return indexed.select(*ROW_KEY, "column_name", "feature_idx")
 
 
@@ -110,8 +105,9 @@ def leading_makes(rows: DataFrame) -> list[str]:
 
 def with_make_bucket(rows: DataFrame, leading: Sequence[str]) -> DataFrame:
     """Add the make's place among the leading makes, or ``MAKE_CAP`` for any other make."""
-    places = local_frame(rows.sparkSession, enumerate(leading), f"{MAKE_BUCKET} int, make string")
-    return rows.join(F.broadcast(places), "make", "left").fillna(MAKE_CAP, [MAKE_BUCKET])
+    # Place 0 means absent, which the remainder turns into the last bucket.
+    place = F.array_position(literal_array(leading, "string"), F.col("make"))
+    return rows.withColumn(MAKE_BUCKET, F.pmod(place - 1, F.lit(MAKE_CAP + 1)).cast("int"))
 
 
 def describe_make_buckets(rows: DataFrame) -> DataFrame:

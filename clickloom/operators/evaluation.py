@@ -1,4 +1,4 @@
-"""Averaging the scores of fold models and judging them against true clicks.
+"""Averaging the scores of fold models and assessing them against true clicks.
 
 Input scores are rows of ``(run_name, instance_id, fold, score)``, where a run is one ensemble.
 Scores and clicks are each reduced to one row per id before they meet, so repeats in either
@@ -67,7 +67,7 @@ def align_with_truth(averaged: DataFrame, log: DataFrame) -> DataFrame:
     return averaged.join(truth, "instance_id", "left").fillna("unknown", ["status"])
 
 
-def judged_scores(scores: DataFrame, log: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def matched_scores(scores: DataFrame, log: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The averaged scores of the ids whose click is known, beside that click."""
     truth = true_clicks(log, carry).where(F.col("click").isNotNull())
     return average_fold_scores(scores).join(truth, "instance_id")
@@ -98,34 +98,34 @@ def score_means(averaged: DataFrame) -> DataFrame:
     )
 
 
-def run_losses(judged: DataFrame) -> DataFrame:
+def run_losses(matched: DataFrame) -> DataFrame:
     """Each ensemble's log loss, beside that of always predicting the click rate."""
     rate = F.col("base_rate")
     return (
-        judged.groupBy("run_name")
+        matched.groupBy("run_name")
         .agg(F.count("*").alias("n_ids"), *score_summary())
         .withColumn("constant_loss", summed_loss(F.lit(1), rate, rate))
     )
 
 
-def segment_losses(judged: DataFrame, columns: Sequence[str]) -> DataFrame:
+def segment_losses(matched: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each ensemble's log loss within every value of every given column."""
     return (
-        melt_values(judged, columns, keep=["run_name", "click", "predicted_score"])
+        melt_values(matched, columns, keep=["run_name", "click", "predicted_score"])
         .groupBy("run_name", *VALUE_KEY)
         .agg(F.count("*").alias("n_ids"), *score_summary())
         .withColumnRenamed("category_value", "segment_value")
     )
 
 
-def fold_metrics(judged: DataFrame) -> DataFrame:
+def fold_metrics(matched: DataFrame) -> DataFrame:
     """The log loss and the exact area under the ROC curve of every fold model.
 
     The area comes from the number of unclicked ids below each distinct score; ties count half.
     """
     model = ["run_name", "fold"]
     levels = (
-        each_fold_score(judged)
+        each_fold_score(matched)
         .groupBy(*model, "score")
         .agg(F.sum("click").alias("clicked"), F.sum(1 - F.col("click")).alias("unclicked"))
     )
@@ -147,12 +147,12 @@ def fold_metrics(judged: DataFrame) -> DataFrame:
     )
 
 
-def calibration_table(judged: DataFrame, buckets: int = 10) -> DataFrame:
+def calibration_table(matched: DataFrame, buckets: int = 10) -> DataFrame:
     """Per run and equally wide range of fold scores: the mean score and the observed click rate."""
     bucket = F.least(F.floor(F.col("score") * buckets), F.lit(buckets - 1)).cast("int")
     run_scores = F.sum("n_scores").over(Window.partitionBy("run_name"))
     return (
-        each_fold_score(judged)
+        each_fold_score(matched)
         .groupBy("run_name", bucket.alias("bucket"))
         .agg(
             F.count("*").alias("n_scores"),

@@ -1,8 +1,9 @@
 """Assembling rates, preferences, numerics, categories and tags into one sparse matrix.
 
 Every kind of feature is a lookup: from one or two of a row's values to the cells that they set.
-The fitted state is therefore one table of *entries*, and building a matrix is one join. A matrix
-stays in long form, a row per nonzero cell, so its width never shapes a schema.
+One aggregation of the log by those keys yields the slots, the rates and the sums for feature
+selection. The fitted state is one table of *entries*, and building a matrix is one join with it.
+A matrix stays in long form, a row per nonzero cell, so its width never shapes a schema.
 """
 
 from __future__ import annotations
@@ -10,67 +11,32 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import accumulate
-from typing import NamedTuple
+from itertools import accumulate, starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.values import each_distinct_token
-from clickloom.operators.dictionary import build_dictionary, leading_makes, with_make_bucket
-from clickloom.operators.preferences import chain_profiles, hops_of
+from clickloom.functions.metrics import pooled_rate
+from clickloom.functions.values import is_clicked, is_labelled
+from clickloom.operators.blocks import ENTRY_KEY, Block, blocks_of, row_keys, with_lenders
+from clickloom.operators.dictionary import FIRST_SEEN, first_seen, leading_makes, with_make_bucket
+from clickloom.operators.preferences import chain_profiles
+from clickloom.operators.prepare import ROW_ORDER
 from clickloom.operators.rates import context_means, pooled_ctr
-from clickloom.operators.tags import build_vocabulary
 from clickloom.plans.lookup import Measured, join_stats, lookup, pin
-from clickloom.plans.ranking import Numbered
-from clickloom.plans.reshape import VALUE_KEY, literal_map, local_frame, melt_keys
+from clickloom.plans.ranking import Numbered, number_rows
+from clickloom.plans.reshape import literal_array, literal_map, local_frame
+from clickloom.plans.scratch import materialize
 from clickloom.plans.together import run_together
-from clickloom.schema import ROW_KEY
-from clickloom.settings import MAKE_BUCKET, NUMERICS, TAGS, FeatureSpec, PreferenceChain, RatePair
+from clickloom.schema import MISSING, ROW_KEY
+from clickloom.settings import MAKE_BUCKET, NUMERICS, FeatureSpec
 
-ENTRY_KEY = ("block_no", "key", "sub_key")
 TOTAL_COLUMNS = ("label", "feature_idx", "feature_value")
 CELL_COLUMNS = (*ROW_KEY, *TOTAL_COLUMNS)
-CATALOG_COLUMNS = ("feature_idx", "kind", "block_name", "slot_value")
 CATALOG_SCHEMA = "feature_idx bigint, kind string, block_name string, slot_value string"
 
-
-class Block(NamedTuple):
-    """A run of neighbouring features.
-
-    ``keys`` are the columns that decide a row's cells. The block has one feature per value of
-    the column ``slots``, or a single feature if that is ``None``.
-    """
-
-    kind: str
-    name: str
-    keys: tuple[str, ...] = ()
-    slots: str | None = None
-
-
-def _context_name(pair: RatePair, context: str) -> str:
-    return f"{pair.name}@{context}"
-
-
-def _hop_name(hop: PreferenceChain) -> str:
-    return f"{hop.prop}@{'>'.join(hop.keys)}"
-
-
-def blocks_of(spec: FeatureSpec) -> list[Block]:
-    """The blocks of a matrix, in order."""
-    blocks = []
-    for pair in spec.rate_pairs:
-        blocks.append(Block("rate", pair.name, (pair.src, pair.dest), pair.src))
-        blocks += [Block("context", _context_name(pair, c), (c,), pair.src) for c in pair.contexts]
-    for hop in hops_of(spec.preferences):
-        blocks.append(Block("preference", _hop_name(hop), hop.keys[-1:], hop.prop))
-    blocks += [Block("numeric", column) for column in spec.numerics]
-    blocks += [Block("category", column, (column,), column) for column in spec.categories]
-    if spec.min_tag_rows is not None:
-        blocks.append(Block("tag", TAGS, slots=TAGS))
-    if not blocks or len(set(blocks)) < len(blocks):
-        raise ValueError("a feature specification needs at least one block, and none twice")
-    return blocks
+# These columns hold numbers and not codes, so their slots ascend by value.
+_ASCENDING = {*NUMERICS, MAKE_BUCKET}
 
 
 @dataclass(frozen=True)
@@ -92,7 +58,7 @@ class FeatureLayout:
 
     spec: FeatureSpec
     offsets: list[int]
-    makes: list[str]
+    makes: list[str] | None
     catalog: DataFrame
 
     @property
@@ -113,174 +79,89 @@ class FeatureMap:
     layout: FeatureLayout
     entries: Measured
 
-    def transform(self, rows: DataFrame) -> FeatureMatrix:
-        """The matrix of cleaned impressions."""
-        keys = self._keys(rows, [*ROW_KEY, "label"])
-        return self._matrix(lookup(keys, self.entries, ENTRY_KEY), CELL_COLUMNS)
+    def transform(self, rows: DataFrame, usage: DataFrame | None = None) -> FeatureMatrix:
+        """The matrix of cleaned impressions; see :func:`lookup` for ``usage``."""
+        blocks = blocks_of(self.layout.spec)
+        keys = row_keys(_bucket_makes(rows, self.layout.makes), blocks, [*ROW_KEY, "label"])
+        found = lookup(keys, self.entries, ENTRY_KEY, usage=usage)
+        cells = found.withColumn("feature_value", F.col("scale") * F.col("weight"))
+        return FeatureMatrix(cells.select(*CELL_COLUMNS), self.layout.catalog, self.layout.width)
 
-    def label_totals(self, rows: DataFrame) -> FeatureMatrix:
-        """Cells that add up, per label, feature and sign, to those of :meth:`transform`.
 
-        Rows are summed before the join, so the matrix itself is never built.
-        """
-        totals = (
-            self._keys(rows, ["label"])
-            .groupBy(*ENTRY_KEY, "label", (F.col("scale") < 0).alias("negative"))
-            .agg(F.sum("scale").alias("scale"))
-        )
-        return self._matrix(join_stats(totals, self.entries, ENTRY_KEY), TOTAL_COLUMNS)
+@dataclass(frozen=True)
+class FeatureFit(FeatureMap):
+    """Fitted features, together with the rows that they were fitted on and those rows' keys."""
 
-    def _matrix(self, found: DataFrame, columns: Sequence[str]) -> FeatureMatrix:
-        cells = found.withColumn("feature_value", F.col("scale") * F.col("weight"))
-        return FeatureMatrix(cells.select(*columns), self.layout.catalog, self.layout.width)
-
-    def _keys(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The entries that each row asks for. A numeric's entry is scaled by the row's value."""
-        blocks = dict(enumerate(blocks_of(self.layout.spec)))
-        keyed = {no: block.keys for no, block in blocks.items() if block.keys}
-        numeric = {
-            no: F.col(block.name).cast("double")
-            for no, block in blocks.items()
-            if block.kind == "numeric"
-        }
-        parts = []
-        if keyed:
-            bucketed = _bucket_makes(rows, self.layout.spec, self.layout.makes)
-            parts.append(melt_keys(bucketed, keyed, ENTRY_KEY, keep))
-        if numeric:
-            values = F.explode(literal_map(numeric)).alias("block_no", "scale")
-            parts.append(rows.select(*keep, values).where(F.col("scale") != 0))
-        if self.layout.spec.min_tag_rows is not None:
-            tag_block = F.lit(len(blocks) - 1).alias("block_no")
-            parts.append(rows.select(*keep, tag_block, each_distinct_token(TAGS).alias("key")))
-        return _stack(parts, key="", sub_key="", scale=1.0)
-
-
-def _stack(parts: Sequence[DataFrame], **defaults) -> DataFrame:
-    """Union by name, giving each part the default columns that it lacks."""
-
-    def completed(part: DataFrame) -> DataFrame:
-        return part.withColumns({k: F.lit(v) for k, v in defaults.items() if k not in part.columns})
-
-    return reduce(DataFrame.unionByName, map(completed, parts))
-
-
-def _uses_make_bucket(spec: FeatureSpec) -> bool:
-    return any(MAKE_BUCKET in (*block.keys, block.slots) for block in blocks_of(spec))
-
-
-def _bucket_makes(rows: DataFrame, spec: FeatureSpec, makes: Sequence[str]) -> DataFrame:
-    return with_make_bucket(rows, makes) if _uses_make_bucket(spec) else rows
-
-
-def _lay_out(
-    rows: DataFrame, spec: FeatureSpec, makes: list[str]
-) -> tuple[FeatureLayout, Numbered | None]:
-    """The layout, and the dictionary that gave its blocks their slots."""
-    spark, blocks = rows.sparkSession, blocks_of(spec)
-    columns = list(dict.fromkeys(b.slots for b in blocks if b.slots and b.kind != "tag"))
-    tagged = spec.min_tag_rows is not None
-    dictionary, vocabulary = run_together(
-        spark,
-        [
-            lambda: build_dictionary(rows, columns, (*NUMERICS, MAKE_BUCKET)) if columns else None,
-            lambda: build_vocabulary(rows, spec.min_tag_rows) if tagged else None,
-        ],
-    )
+    rows: DataFrame
+    key_stats: DataFrame
 
-    def width(block: Block) -> int:
-        if block.kind == "tag":
-            return vocabulary.rows
-        return dictionary.sizes[block.slots] if block.slots else 1
-
-    offsets = [0, *accumulate(map(width, blocks))]
-
-    def starts(*kinds: str) -> DataFrame:
-        placed = ((b.kind, b.name, b.slots, at) for b, at in zip(blocks, offsets) if b.kind in kinds)
-        schema = "kind string, block_name string, column_name string, start bigint"
-        return local_frame(spark, placed, schema)
-
-    def named(slots: DataFrame, slot: Column, value: Column) -> DataFrame:
-        return slots.select(F.col("start") + slot, "kind", "block_name", value).toDF(*CATALOG_COLUMNS)
-
-    catalog = named(starts("numeric"), F.lit(0), F.lit(None).cast("string"))
-    if dictionary:
-        coded = F.broadcast(starts("rate", "context", "preference", "category"))
-        values = dictionary.frame.join(coded, "column_name")
-        catalog = catalog.union(named(values, F.col("code"), F.col("category_value")))
-    if vocabulary:
-        block = {"start": F.lit(offsets[-2]), "kind": F.lit("tag"), "block_name": F.lit(TAGS)}
-        tokens = vocabulary.frame.withColumns(block)
-        catalog = catalog.union(named(tokens, F.col("token_idx"), F.col("token")))
-    return FeatureLayout(spec, offsets, makes, catalog), dictionary
-
-
-def _slot_weights(rows: DataFrame, spec: FeatureSpec) -> list[DataFrame]:
-    """The entries of the rate, context and preference blocks, with slots still named by value."""
-    number = {block.name: no for no, block in enumerate(blocks_of(spec))}
-
-    def entries(table: Measured, block_no: Column, keys: tuple, slot: str, weight: str):
-        chosen = table.frame.select(block_no, *keys, slot, weight)
-        return chosen.toDF(*ENTRY_KEY[: len(keys) + 1], "category_value", "weight")
-
-    parts, pairs = [], spec.rate_pairs
-    if pairs:
-        rates = pooled_ctr(rows, pairs)
-        block_no = F.lit([number[pair.name] for pair in pairs])[F.col("pair_no")]
-        parts.append(entries(rates, block_no, ("src_value", "dest_value"), "src_value", "rate"))
-    contexts = {
-        f"{no} {context}": number[_context_name(pair, context)]
-        for no, pair in enumerate(pairs)
-        for context in pair.contexts
-    }
-    if contexts:
-        means = context_means(rows, pairs, rates)
-        block_no = literal_map(contexts)[F.concat_ws(" ", "pair_no", "context_column")]
-        parts.append(entries(means, block_no, ("context_value",), "src_value", "mean_rate"))
-    for hop, profile in chain_profiles(rows, spec.preferences).items():
-        block_no = F.lit(number[_hop_name(hop)])
-        parts.append(entries(profile, block_no, ("key_value",), "prop_value", "share"))
-    return parts
+    def matrix(self) -> FeatureMatrix:
+        """The matrix of those rows."""
+        return self.transform(self.rows, usage=self.key_stats)
+
+    def label_totals(self) -> FeatureMatrix:
+        """Stand-in cells with the matrix's sums per click value, made without reading a row.
+
+        Each key's lowest value is there too, without a label, so that a negative one shows.
+        """
+        clicked = F.col("clicked_sum")
+        scales = {0: F.col("labelled_sum") - clicked, 1: clicked, MISSING: F.col("lowest")}
+        cells = (
+            join_stats(self.key_stats, self.entries, ENTRY_KEY)
+            .select("feature_idx", "weight", F.explode(literal_map(scales)).alias("label", "scale"))
+            .withColumn("feature_value", F.col("scale") * F.col("weight"))
+        )
+        return FeatureMatrix(cells, self.layout.catalog, self.layout.width).label_totals()
 
 
 def fit_layout(rows: DataFrame, spec: FeatureSpec) -> FeatureLayout:
     """Find the features of cleaned impressions without computing any rate or profile."""
-    makes = leading_makes(rows) if _uses_make_bucket(spec) else []
-    return _lay_out(_bucket_makes(rows, spec, makes), spec, makes)[0]
+    makes = _makes_needed(rows, spec)
+    first_keys = [block._replace(keys=block.keys[:1]) for block in with_lenders(blocks_of(spec))]
+    key_stats = _count_keys(_bucket_makes(rows, makes), first_keys)
+    return _lay_out(_number_slots(key_stats, spec), spec, makes)
 
 
-def fit_features(rows: DataFrame, spec: FeatureSpec) -> FeatureMap:
+def fit_features(rows: DataFrame, spec: FeatureSpec) -> FeatureFit:
     """Fit features on cleaned impressions.
 
     Rates come from the labelled rows. Slots, context groups, profiles and the vocabulary come
     from all rows, so the rows to be scored take part in shaping the features.
     """
-    makes = leading_makes(rows) if _uses_make_bucket(spec) else []
-    rows = _bucket_makes(rows, spec, makes)
-    (layout, dictionary), weights = run_together(
-        rows.sparkSession, [lambda: _lay_out(rows, spec, makes), lambda: _slot_weights(rows, spec)]
-    )
+    blocks, makes = blocks_of(spec), _makes_needed(rows, spec)
+    bucketed = _bucket_makes(rows, makes)
 
-    blocks = blocks_of(spec)
-    number = literal_map({f"{block.kind} {block.name}": no for no, block in enumerate(blocks)})
-    parts = [
-        layout.catalog.where(F.col("kind").isin("numeric", "category", "tag")).select(
-            number[F.concat_ws(" ", "kind", "block_name")].alias("block_no"),
-            F.coalesce("slot_value", F.lit("")).alias("key"),
-            "feature_idx",
-        )
-    ]
-    if weights:
-        slot_column = F.lit([block.slots or "" for block in blocks])[F.col("block_no")]
-        nonzero = _stack(weights, sub_key="").where(F.col("weight") != 0)
-        coded = lookup(
-            nonzero.withColumn("column_name", slot_column),
-            dictionary.select(*VALUE_KEY, "code"),
-            VALUE_KEY,
-        )
-        index = F.lit(layout.offsets)[F.col("block_no")] + F.col("code")
-        parts.append(coded.select(*ENTRY_KEY, index.alias("feature_idx"), "weight"))
-    return FeatureMap(layout, pin(_stack(parts, sub_key="", weight=1.0)))
+    def count_and_number() -> tuple[DataFrame, Numbered]:
+        counted = materialize(_count_keys(bucketed, with_lenders(blocks)))
+        return counted, _number_slots(counted, spec)
+
+    (key_stats, slots), profiles = run_together(
+        rows.sparkSession, [count_and_number, lambda: _profile_weights(bucketed, spec)]
+    )
+    layout = _lay_out(slots, spec, makes)
+
+    block_no = F.col("block_no")
+    has_own_slots = block_no.isin([no for no, b in enumerate(blocks) if not b.slots_from])
+    candidates = key_stats.where(has_own_slots).select(
+        *ENTRY_KEY,
+        F.col("key").alias("slot_value"),
+        F.col("labelled_sum").alias("pair_rows"),
+        F.col("clicked_sum").alias("pair_clicks"),
+        F.lit(1.0).alias("weight"),
+    )
+    for profile in profiles:
+        candidates = candidates.unionByName(profile, allowMissingColumns=True)
+
+    # The totals of a rate block's slot are those that its pairs are pooled with.
+    is_rate = block_no.isin([no for no, block in enumerate(blocks) if block.kind == "rate"])
+    weight = F.when(is_rate, pooled_rate()).otherwise(F.col("weight")).alias("weight")
+    totals = slots.select("block_no", "slot_value", "slot", "src_rows", "src_clicks")
+    entries = (
+        lookup(candidates, totals, ["block_no", "slot_value"])
+        .select(*ENTRY_KEY, _feature_idx(layout.offsets), weight)
+        .where(F.col("weight") != 0)
+    )
+    return FeatureFit(layout, pin(entries), rows, key_stats)
 
 
 def assemble_features(matrices: Sequence[FeatureMatrix]) -> FeatureMatrix:
@@ -296,3 +177,92 @@ def assemble_features(matrices: Sequence[FeatureMatrix]) -> FeatureMatrix:
 
     cells, catalogs = [m.cells for m in matrices], [m.catalog for m in matrices]
     return FeatureMatrix(shifted(cells), shifted(catalogs), starts[-1])
+
+
+def _makes_needed(rows: DataFrame, spec: FeatureSpec) -> list[str] | None:
+    used = any(MAKE_BUCKET in block.keys for block in with_lenders(blocks_of(spec)))
+    return leading_makes(rows) if used else None
+
+
+def _bucket_makes(rows: DataFrame, makes: list[str] | None) -> DataFrame:
+    return rows if makes is None else with_make_bucket(rows, makes)
+
+
+def _count_keys(rows: DataFrame, blocks: Sequence[Block]) -> DataFrame:
+    """Per key: its rows, its first row, and its scales summed over labelled and clicked rows."""
+    scale = F.col("scale")
+    return (
+        row_keys(rows, blocks, ["label", *ROW_ORDER])
+        .groupBy(*ENTRY_KEY)
+        .agg(
+            F.count("*").alias("n_rows"),
+            *first_seen(),
+            F.sum(F.when(is_labelled(), scale).otherwise(0.0)).alias("labelled_sum"),
+            F.sum(F.when(is_clicked(), scale).otherwise(0.0)).alias("clicked_sum"),
+            F.min(scale).alias("lowest"),
+        )
+    )
+
+
+def _number_slots(key_stats: DataFrame, spec: FeatureSpec) -> Numbered:
+    """Number each block's slots: tokens alphabetically, numbers by value, others as they appear."""
+    blocks = blocks_of(spec)
+    counted = with_lenders(blocks)
+
+    def planned(no: int, block: Block) -> tuple:
+        lender = block.slots_from or block
+        ascending = any(column in _ASCENDING for column in lender.keys[:1])
+        return no, block.kind, block.name, counted.index(lender), ascending
+
+    schema = "block_no int, kind string, block_name string, lender int, ascending boolean"
+    plan = local_frame(key_stats.sparkSession, starmap(planned, enumerate(blocks)), schema)
+    is_tag, is_numeric = F.col("kind") == "tag", F.col("kind") == "numeric"
+    # A numeric has its slot even if it is 0 in every row.
+    numeric_slots = plan.where(is_numeric).withColumn("slot_value", F.lit(""))
+    slots = (
+        key_stats.withColumnsRenamed(dict(zip(FIRST_SEEN, ROW_ORDER)))
+        .groupBy(F.col("block_no").alias("lender"), F.col("key").alias("slot_value"))
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            *first_seen(),
+            F.sum("labelled_sum").alias("src_rows"),
+            F.sum("clicked_sum").alias("src_clicks"),
+        )
+        .join(F.broadcast(plan.where(~is_numeric)), "lender")
+        .where(~is_tag | (F.col("n_rows") >= spec.min_tag_rows))
+        .unionByName(numeric_slots, allowMissingColumns=True)
+    )
+    number = F.when(F.col("ascending"), F.col("slot_value").try_cast("double"))
+    order = [F.when(is_tag, F.col("slot_value")), number, *FIRST_SEEN]
+    return number_rows(slots, order, "slot", within="block_no")
+
+
+def _feature_idx(offsets: Sequence[int]) -> Column:
+    start = literal_array(offsets, "bigint")[F.col("block_no")]
+    return (start + F.col("slot")).alias("feature_idx")
+
+
+def _lay_out(slots: Numbered, spec: FeatureSpec, makes: list[str] | None) -> FeatureLayout:
+    offsets = [0, *accumulate(slots.sizes[no] for no in range(len(blocks_of(spec))))]
+    value = F.when(F.col("kind") != "numeric", F.col("slot_value")).alias("slot_value")
+    catalog = slots.frame.select(_feature_idx(offsets), "kind", "block_name", value)
+    return FeatureLayout(spec, offsets, makes, catalog)
+
+
+def _profile_weights(rows: DataFrame, spec: FeatureSpec) -> list[DataFrame]:
+    """For the context and preference blocks: the weight that each key gives each slot."""
+    blocks, parts = blocks_of(spec), []
+
+    def add(block: Block, table: DataFrame, key: str, slot: str, weight: str) -> None:
+        chosen = table.select(F.lit(blocks.index(block)), key, F.lit(""), slot, weight)
+        parts.append(chosen.toDF(*ENTRY_KEY, "slot_value", "weight"))
+
+    if pairs := [pair for pair in spec.rate_pairs if pair.contexts]:
+        means = context_means(rows, pairs, pooled_ctr(rows, pairs)).frame
+        for no, pair in enumerate(pairs):
+            for column in pair.contexts:
+                own = means.where((F.col("pair_no") == no) & (F.col("context_column") == column))
+                add(Block.context(pair, column), own, "context_value", "src_value", "mean_rate")
+    for hop, profile in chain_profiles(rows, spec.preferences).items():
+        add(Block.preference(hop), profile.frame, "key_value", "prop_value", "share")
+    return parts

@@ -1,4 +1,4 @@
-"""Judging rate pairs without fitting a model.
+"""Assessing rate pairs without fitting a model.
 
 All rows with the same pair of values get the same estimate, so losses are computed from the pair
 counts. Only the greedy selection, which combines pairs, goes back to the rows.

@@ -7,7 +7,7 @@ validation losses; :mod:`clickloom.operators.rate_history` has variants that do
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from clickloom.functions.metrics import pooled_rate
 from clickloom.functions.values import is_clicked, is_labelled
 from clickloom.operators.dictionary import block_offsets, build_dictionary
 from clickloom.plans.lookup import Measured, attach_totals, lookup
-from clickloom.plans.reshape import VALUE_KEY, melt_keys
+from clickloom.plans.reshape import VALUE_KEY, literal_array, melt_keys
 from clickloom.plans.together import run_together
 from clickloom.schema import ROW_KEY
 from clickloom.settings import NUMERICS, RatePair
@@ -30,11 +30,16 @@ def melt_pairs(rows: DataFrame, pairs: Sequence[RatePair], keep: Sequence[str] =
     return melt_keys(rows, {no: (p.src, p.dest) for no, p in enumerate(pairs)}, PAIR_KEY, keep)
 
 
+def by_pair(items: Iterable[str | int], item_type: str = "string") -> Column:
+    """The item at a row's ``pair_no``."""
+    return literal_array(items, item_type)[F.col("pair_no")]
+
+
 def pair_names(pairs: Sequence[RatePair]) -> list[Column]:
     """``src_column`` and ``dest_column`` of a row's ``pair_no``."""
     return [
-        F.lit([pair.src for pair in pairs])[F.col("pair_no")].alias("src_column"),
-        F.lit([pair.dest for pair in pairs])[F.col("pair_no")].alias("dest_column"),
+        by_pair(pair.src for pair in pairs).alias("src_column"),
+        by_pair(pair.dest for pair in pairs).alias("dest_column"),
     ]
 
 
@@ -83,20 +88,16 @@ def ctr_weighted_one_hot(rows: DataFrame, pairs: Sequence[RatePair]) -> DataFram
         rows.sparkSession,
         [
             lambda: build_dictionary(rows, list(dict.fromkeys(sources)), ascending=NUMERICS),
-            lambda: pooled_ctr(rows, pairs),
+            lambda: attach_parent_stats(pair_click_stats(rows, pairs, n_rows=F.lit(True))),
         ],
     )
-    rated = lookup_rate(melt_pairs(rows, pairs, keep=ROW_KEY), rates).select(
-        *ROW_KEY,
-        "pair_no",
-        "rate",
-        F.lit(sources)[F.col("pair_no")].alias("column_name"),
-        F.col("src_value").alias("category_value"),
-    )
-    index = F.lit(block_offsets(slots, sources))[F.col("pair_no")] + F.col("code")
-    return lookup(rated, slots.select(*VALUE_KEY, "code"), VALUE_KEY).select(
-        *ROW_KEY, "pair_no", index.alias("feature_idx"), "rate"
-    )
+    # Slots are attached to the rate table first, so the impressions take part in a single join.
+    slot_key = {"column_name": by_pair(sources), "category_value": F.col("src_value")}
+    index = by_pair(block_offsets(slots, sources), "bigint") + F.col("code")
+    coded = lookup(rates.frame.withColumns(slot_key), slots.select(*VALUE_KEY, "code"), VALUE_KEY)
+    cells = coded.select(*PAIR_KEY, index.alias("feature_idx"), "rate")
+    found = lookup(melt_pairs(rows, pairs, keep=ROW_KEY), cells, PAIR_KEY, usage=rates.frame)
+    return found.select(*ROW_KEY, "pair_no", "feature_idx", "rate")
 
 
 def context_means(rows: DataFrame, pairs: Sequence[RatePair], rates: Measured) -> Measured:

@@ -49,14 +49,14 @@ class _Search:
         self.promised_gain = -gradient @ self.step
 
 
-def fit_corrections(judged: DataFrame, runs: list[str]) -> DataFrame:
+def fit_corrections(matched: DataFrame, runs: list[str]) -> DataFrame:
     """Per run with both outcomes: the intercept and slope that minimise its corrected log loss.
 
     They are null if the run's scores separate the outcomes, because no minimum exists then. All
     runs are fitted together, with one aggregation per Newton step.
     """
     points = materialize(
-        judged.where(F.col("run_name").isin(*runs)).select(
+        matched.where(F.col("run_name").isin(*runs)).select(
             "run_name", "click", "predicted_score", logit(F.col("predicted_score")).alias("x")
         )
     )
@@ -91,7 +91,7 @@ def fit_corrections(judged: DataFrame, runs: list[str]) -> DataFrame:
         "run_name string, n_ids bigint, intercept double, slope double, "
         "loss_before double, loss_after double"
     )
-    return local_frame(judged.sparkSession, report, schema)
+    return local_frame(matched.sparkSession, report, schema)
 
 
 def _evaluate(points: DataFrame, searches: list[_Search]) -> list[Row]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.clock import utc_date
 from clickloom.functions.values import is_labelled
-from clickloom.operators.rates import pooled_ctr
+from clickloom.operators.rates import by_pair, pooled_ctr
 from clickloom.operators.tags import row_tokens
 from clickloom.plans.lookup import lookup
 from clickloom.plans.ranking import total_before
@@ -96,7 +96,7 @@ def bin_edges(
     of_numerics = labelled.select(
         F.explode(numbers).alias("block_name", "edge"), F.lit(1).alias("n_rows")
     )
-    pair_name = F.lit([pair.name for pair in pairs])[F.col("pair_no")]
+    pair_name = by_pair(pair.name for pair in pairs)
     of_rates = pooled_ctr(labelled, pairs).frame.select(pair_name, "rate", "pair_rows")
     levels = (
         of_numerics.union(of_rates)

@@ -11,7 +11,7 @@ from clickloom.functions.clock import period_start, utc_date, wall_clock
 from clickloom.functions.metrics import summed_loss
 from clickloom.functions.values import is_clicked, is_labelled
 from clickloom.plans.lookup import lookup
-from clickloom.plans.reshape import VALUE_KEY, list_all, melt_values
+from clickloom.plans.reshape import VALUE_KEY, list_all, literal_map, melt_values
 
 
 def _click_counts() -> list[Column]:
@@ -29,13 +29,10 @@ def base_rate(rows: DataFrame) -> float | None:
 
 def count_nulls(df: DataFrame) -> DataFrame:
     """The number of nulls in each column that has any."""
-    nulls = [
-        F.struct(F.lit(name).alias("column_name"), F.count_if(F.isnull(f"`{name}`")).alias("null_rows"))
-        for name in df.columns
-    ]
+    nulls = literal_map({name: F.count_if(F.isnull(f"`{name}`")) for name in df.columns})
     return (
-        df.agg(F.array(*nulls).alias("columns"), F.count("*").alias("total_rows"))
-        .select(F.inline("columns"), "total_rows")
+        df.agg(nulls.alias("nulls"), F.count("*").alias("total_rows"))
+        .select(F.explode("nulls").alias("column_name", "null_rows"), "total_rows")
         .where(F.col("null_rows") > 0)
     )
 
@@ -93,7 +90,7 @@ def value_click_stats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def daily_rates(rows: DataFrame) -> DataFrame:
-    """Each UTC date's click rate, that of all other dates, and the loss of predicting the latter."""
+    """Each UTC date's click rate, that of all other dates, and the loss of predicting that."""
     # This window sees one row per calendar date, however large the log is.
     all_dates = Window.partitionBy()
 

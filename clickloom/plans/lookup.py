@@ -12,7 +12,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from clickloom.plans.scratch import materialize
 
@@ -23,7 +31,7 @@ _FIELD_BYTES = 16
 _ROW_BYTES = 32
 
 # At most this many keys count as busy. Each limit is tried in turn until their part fits.
-_BUSY_KEY_LIMITS = (1_000_000, 10_000, 100)
+_BUSY_KEY_LIMITS = (1_000_000, 100_000, 10_000, 1_000)
 
 
 @dataclass(frozen=True)
@@ -70,7 +78,8 @@ def _payload(value: Column, data_type: DataType) -> Column:
 
 def payload_bytes(df: DataFrame) -> Column:
     """An aggregate: the bytes that the rows of ``df`` take beyond their fixed-size fields."""
-    return F.sum(sum(_payload(F.col(f.name), f.dataType) for f in df.schema))
+    varying = (field for field in df.schema if not isinstance(field.dataType, NumericType))
+    return F.sum(sum((_payload(F.col(f.name), f.dataType) for f in varying), F.lit(0)))
 
 
 def measure(df: DataFrame) -> Measured:
@@ -85,14 +94,24 @@ def pin(df: DataFrame) -> Measured:
 
 
 def lookup(
-    facts: DataFrame, table: DataFrame | Measured, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    table: DataFrame | Measured,
+    keys: Sequence[str],
+    how: str = "inner",
+    usage: DataFrame | None = None,
 ) -> DataFrame:
-    """``facts.join(table, keys, how)`` for inner, left, semi and anti joins."""
+    """``facts.join(table, keys, how)`` for inner, left, semi and anti joins.
+
+    A caller that already has the facts' ``n_rows`` per key passes them as ``usage``. That saves
+    counting them if the table is large, and has no effect on the result.
+    """
     if not isinstance(table, Measured):
         table = pin(table)
     if table.fits_broadcast():
         return facts.join(F.broadcast(table.frame), list(keys), how)
-    return _split_join(facts, table.frame, list(keys), how)
+    if usage is None:
+        usage = materialize(facts.groupBy(*keys).agg(F.count("*").alias("n_rows")))
+    return _split_join(facts, table.frame, usage, list(keys), how)
 
 
 def join_stats(stats: DataFrame, table: Measured, keys: Sequence[str]) -> DataFrame:
@@ -110,28 +129,32 @@ def attach_totals(table: DataFrame, keys: Sequence[str], **totals: Column) -> Me
     return pinned.derive(materialize(lookup(pinned.frame, groups, keys)))
 
 
-def _split_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _split_join(
+    facts: DataFrame, table: DataFrame, usage: DataFrame, keys: list[str], how: str
+) -> DataFrame:
     """Join the rows of busy keys where they lie, and shuffle only the evenly spread rest."""
-    key_hash = F.xxhash64(*keys)
-    usage = materialize(facts.groupBy(key_hash.alias("_key_hash")).count())
-    total = usage.agg(F.sum("count")).first()[0] or 0
+    # Equal keys hash alike only if their types are equal too.
+    key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
+    total = usage.agg(F.sum("n_rows")).first()[0] or 0
+    # Fewer than n keys can each hold more than 1/n of the rows, which bounds these broadcasts.
+    busiest = usage.where(F.col("n_rows") > total / _BUSY_KEY_LIMITS[0])
+    busiest = materialize(busiest.select(key_hash.alias("_key_hash"), "n_rows"))
 
     def part(df: DataFrame, key_limit: int, side: str) -> DataFrame:
-        # Fewer than key_limit keys can each hold more than 1/key_limit of the rows.
-        busy_keys = usage.where(F.col("count") > total / key_limit).select("_key_hash")
+        busy_keys = busiest.where(F.col("n_rows") > total / key_limit).select("_key_hash")
         return df.join(F.broadcast(busy_keys), key_hash == F.col("_key_hash"), side)
 
-    # Equal keys hash alike only if their types are equal too.
-    table = table.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in keys})
     for key_limit in _BUSY_KEY_LIMITS:
         busy_table = measure(part(table, key_limit, "left_semi"))
         if busy_table.fits_broadcast():
             break
     busy_facts = part(facts, key_limit, "left_semi")
-    if busy_table.fits_broadcast():
-        busy = busy_facts.join(F.broadcast(busy_table.frame), keys, how)
-    else:
+    if not busy_table.fits_broadcast():
         busy = _salted_join(busy_facts, busy_table.frame, keys, how)
+    elif how in ("inner", "left_semi"):
+        busy = facts.join(F.broadcast(busy_table.frame), keys, how)
+    else:
+        busy = busy_facts.join(F.broadcast(busy_table.frame), keys, how)
     quiet_table = part(table, key_limit, "left_anti").hint("merge")
     return busy.unionByName(part(facts, key_limit, "left_anti").join(quiet_table, keys, how))
 

@@ -49,9 +49,11 @@ def melt_keys(
     )
 
 
-def literal_array(items: Sequence, item_type: str) -> Column:
-    """Numbers as a constant array. Unlike ``lit``, this is one call however long it is."""
-    return F.split(F.lit(",".join(map(str, items))), ",").cast(f"array<{item_type}>")
+def literal_array(items: Iterable[str | float], item_type: str) -> Column:
+    """Numbers or texts as a constant array. Unlike ``lit``, this is one call however long it is."""
+    # Hexadecimal literals need no escaping, whatever a text holds.
+    spelled = (f"X'{str(item).encode().hex()}'" for item in items)
+    return F.expr(f"array({', '.join(spelled)})::array<string>::array<{item_type}>")
 
 
 def literal_map(mapping: Mapping) -> Column:

@@ -50,7 +50,8 @@ TRAINING_LOG = f"""logs AS (
 HELD_OUT_DAY = f"""logs AS (
     SELECT *, CASE WHEN day = 2 THEN -1 ELSE click END AS label,
            row_number() OVER (ORDER BY day = 2, row_no) AS pos
-    FROM (SELECT 'train_log' AS log_name, {_CLEANED}, click FROM train_log WHERE click IN (0, 1)))"""
+    FROM (SELECT 'train_log' AS log_name, {_CLEANED}, click
+          FROM train_log WHERE click IN (0, 1)))"""
 
 TOKENS = r"""token_lists AS (
     SELECT *, regexp_extract_all(lower(user_tags), '[\p{L}\p{N}_]{2,}') AS found FROM logs),

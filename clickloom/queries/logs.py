@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.jobs.exports import write_holdout, write_impressions
+from clickloom.jobs.exports import write_by_split, write_holdout
 from clickloom.jobs.ingest import LogArchive
 from clickloom.operators import stats
 from clickloom.operators.folds import assign_folds
@@ -32,7 +32,7 @@ def ingest_log_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def quarantined_log_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The lines that such a load sets aside, with file, text and reason, to go back to the sender."""
+    """The lines that a load sets aside, with file, text and reason, for the sender to fix."""
     return _loaded_archive(spark, sf_dir).quarantined()
 
 
@@ -44,7 +44,7 @@ def audit_log_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 def prepare_impressions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store both logs as one table without nulls, with label, day, hour and top-level industry."""
     rows = both_logs(spark, sf_dir).drop("appended")
-    stored = write_impressions(rows, new_folder(spark, "impressions"))
+    stored = write_by_split(rows, new_folder(spark, "impressions"))
     derived = ("advert_industry_inner_1", "day", "hour", "label", "split")
     return stored.select("log_name", *SCORE_LOG_SCHEMA.names, *derived)
 
@@ -57,11 +57,12 @@ def validate_impression_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def null_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The number of nulls in each column of each log that has any."""
-    train, score = (
-        stats.count_nulls(read_table(spark, sf_dir, name)).select(F.lit(name).alias("log_name"), "*")
-        for name in (TRAIN_LOG, SCORE_LOG)
-    )
-    return train.union(score)
+
+    def profile(name: str) -> DataFrame:
+        nulls = stats.count_nulls(read_table(spark, sf_dir, name))
+        return nulls.select(F.lit(name).alias("log_name"), "*")
+
+    return profile(TRAIN_LOG).union(profile(SCORE_LOG))
 
 
 def category_cardinalities(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -97,7 +98,7 @@ def attach_group_means(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def holdout_day_split(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store the log with one day masked and last, and its clicks apart; return both side by side."""
+    """Store the log with one day masked and last, and its clicks apart; return both joined."""
     masked, truth = write_holdout(held_out_day(spark, sf_dir), new_folder(spark, "holdout"))
     clicks = truth.select("row_no", F.col("click").alias("true_click"))
     return masked.join(clicks, "row_no", "left").select(

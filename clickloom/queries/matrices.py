@@ -30,29 +30,27 @@ def feature_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def scoring_feature_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The nonzero cells of the scoring job's whole matrix, for training and scored rows."""
-    rows = both_logs(spark, sf_dir)
-    cells = fit_features(rows, SCORING_FEATURES).transform(rows).cells
+    cells = fit_features(both_logs(spark, sf_dir), SCORING_FEATURES).matrix().cells
     return cells.select(*ROW_KEY, "feature_idx", "feature_value", "label")
 
 
 def backtest_feature_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The nonzero cells of the backtest's matrix, made without any held-out click."""
-    rows = held_out_day(spark, sf_dir).rows
-    cells = fit_features(rows, BACKTEST_FEATURES).transform(rows).cells
+    cells = fit_features(held_out_day(spark, sf_dir).rows, BACKTEST_FEATURES).matrix().cells
     return cells.select("row_no", "feature_idx", "feature_value", "label")
 
 
 def feature_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the scoring job's matrix as one MLlib vector per impression, and summarise each."""
     rows = both_logs(spark, sf_dir)
-    examples = to_examples(fit_features(rows, SCORING_FEATURES).transform(rows), rows)
+    examples = to_examples(fit_features(rows, SCORING_FEATURES).matrix(), rows)
     return describe_vectors(write_table(examples, new_folder(spark, "feature-vectors")))
 
 
 def chi2_feature_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How unevenly each feature of the scoring job falls on clicked and unclicked impressions."""
     rows = both_logs(spark, sf_dir)
-    return chi2_scores(fit_features(rows, SCORING_FEATURES).label_totals(rows), rows)
+    return chi2_scores(fit_features(rows, SCORING_FEATURES).label_totals(), rows)
 
 
 def select_top_features(spark: SparkSession, sf_dir: str) -> DataFrame:

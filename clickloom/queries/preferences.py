@@ -37,7 +37,7 @@ def preference_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def chained_preference(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Describe advertisers, slots and creatives by the tastes of the models and cities they reach."""
+    """Describe advertisers, slots and creatives by the tastes of the viewers they reach."""
     paths = [("model", "advert_id"), ("model", "inner_slot_id"), ("city", "creative_id")]
     rows = both_logs(spark, sf_dir, spread=False)
     return _stacked_hops(rows, paths, lambda keys: F.lit(">".join(keys)).alias("hop_path"))

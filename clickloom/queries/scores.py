@@ -1,4 +1,4 @@
-"""Averaging, delivering and judging the fold scores of earlier ensembles."""
+"""Averaging, delivering and assessing the fold scores of earlier ensembles."""
 
 from __future__ import annotations
 
@@ -20,9 +20,9 @@ def _scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "shadow_scores")
 
 
-def _judged(spark: SparkSession, sf_dir: str, carry: Sequence[str] = ()) -> DataFrame:
+def _matched(spark: SparkSession, sf_dir: str, carry: Sequence[str] = ()) -> DataFrame:
     log = read_table(spark, sf_dir, TRAIN_LOG)
-    return evaluation.judged_scores(_scores(spark, sf_dir), log, carry)
+    return evaluation.matched_scores(_scores(spark, sf_dir), log, carry)
 
 
 def _runs(spark: SparkSession, sf_dir: str) -> list[str]:
@@ -41,42 +41,44 @@ def fold_score_means(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def align_scores_with_truth(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each ensemble score beside its true click, or the reason why it cannot be judged."""
+    """Each ensemble score beside its true click, or the reason why it cannot be assessed."""
     averaged = evaluation.average_fold_scores(_scores(spark, sf_dir))
     aligned = evaluation.align_with_truth(averaged, read_table(spark, sf_dir, TRAIN_LOG))
-    return aligned.select("run_name", "instance_id", "n_folds", "predicted_score", "click", "status")
+    return aligned.select(
+        "run_name", "instance_id", "n_folds", "predicted_score", "click", "status"
+    )
 
 
 def ensemble_log_loss(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each ensemble's log loss, beside the click rate, its mean score and the loss to beat."""
-    return evaluation.run_losses(_judged(spark, sf_dir))
+    return evaluation.run_losses(_matched(spark, sf_dir))
 
 
 def fold_model_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The log loss and exact AUC of every fold model, with each run's mean loss."""
-    return evaluation.fold_metrics(_judged(spark, sf_dir))
+    return evaluation.fold_metrics(_matched(spark, sf_dir))
 
 
 def segment_log_loss(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each ensemble's loss by advertiser, app category and ad slot, to find where it is weak."""
-    return evaluation.segment_losses(_judged(spark, sf_dir, SEGMENT_COLUMNS), SEGMENT_COLUMNS)
+    return evaluation.segment_losses(_matched(spark, sf_dir, SEGMENT_COLUMNS), SEGMENT_COLUMNS)
 
 
 def score_calibration(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predicted probability against the observed click rate, by tenth of the score range."""
-    return evaluation.calibration_table(_judged(spark, sf_dir))
+    return evaluation.calibration_table(_matched(spark, sf_dir))
 
 
 def compare_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether one ensemble's lower loss is more than noise, on impressions that both scored."""
-    return blending.paired_differences(_judged(spark, sf_dir), _runs(spark, sf_dir))
+    return blending.paired_differences(_matched(spark, sf_dir), _runs(spark, sf_dir))
 
 
 def blend_run_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The weighted average of all ensembles that has the lowest log loss."""
-    return blending.best_blend(_judged(spark, sf_dir), _runs(spark, sf_dir))
+    return blending.best_blend(_matched(spark, sf_dir), _runs(spark, sf_dir))
 
 
 def recalibrate_run_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """An intercept and slope per ensemble that make its probabilities match observed clicks."""
-    return fit_corrections(_judged(spark, sf_dir), _runs(spark, sf_dir))
+    return fit_corrections(_matched(spark, sf_dir), _runs(spark, sf_dir))

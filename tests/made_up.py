@@ -69,7 +69,9 @@ def _odd_scores(rng: random.Random) -> list[dict]:
     return rows
 
 
-_SHORT_HEADER = "time\textra\tinstance_id\tcreative_width\tcreative_height\tos\tcreative_is_jump\tmake"
+_SHORT_HEADER = (
+    "time\textra\tinstance_id\tcreative_width\tcreative_height\tos\tcreative_is_jump\tmake"
+)
 
 ODD_FILES = {
     "blank.tsv": ["", ""],

@@ -26,8 +26,9 @@ def test_folds_depend_on_the_seed_but_not_on_the_layout(spark, odd_dir, as_if_la
 
 
 def test_out_of_fold_rates_equal_a_count_by_hand(spark, odd_dir):
-    rated = out_of_fold_rates(spark, odd_dir).join(labelled_rows(spark, odd_dir), "row_no").collect()
-    assert len(rated) == labelled_rows(spark, odd_dir).count()
+    rows = labelled_rows(spark, odd_dir)
+    rated = out_of_fold_rates(spark, odd_dir).join(rows, "row_no").collect()
+    assert len(rated) == rows.count()
     for row in rated:
         source = [r for r in rated if r.advert_id == row.advert_id and r.fold != row.fold]
         pair = [r for r in source if r.inner_slot_id == row.inner_slot_id]

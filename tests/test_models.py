@@ -81,8 +81,9 @@ def test_kept_trees_score_as_they_did_during_training(planted, validated):
     examples, labels, _ = planted
     for round_no in (1, 23, validated.best_round):
         scores = in_row_order(validated.model.as_of(round_no).predict(examples))
-        assert log_loss(labels[:1000], scores[:1000]) == approx(validated.valid_losses[round_no - 1])
-        assert log_loss(labels[1000:], scores[1000:]) == approx(validated.train_losses[round_no - 1])
+        valid, train = validated.valid_losses[round_no - 1], validated.train_losses[round_no - 1]
+        assert log_loss(labels[:1000], scores[:1000]) == approx(valid)
+        assert log_loss(labels[1000:], scores[1000:]) == approx(train)
 
 
 def test_a_saved_model_is_the_same_model(spark, tmp_path, validated):

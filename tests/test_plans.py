@@ -27,7 +27,7 @@ def facts(spark):
 
 @pytest.fixture
 def table(spark):
-    return spark.range(8000).select((F.col("id") / 2).cast("int").alias("key"), F.hex("id").alias("v"))
+    return spark.range(8000).selectExpr("int(id div 2) AS key", "hex(id) AS text")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -60,7 +60,7 @@ def test_totals_equal_a_window(as_if_large, facts):
 
 
 def test_row_numbers_equal_a_window(spark, as_if_large):
-    rows = spark.range(3000).select("id", F.when(F.col("id") > 9, "big").otherwise("few").alias("g"))
+    rows = spark.range(3000).selectExpr("id", "if(id > 9, 'big', 'few') AS g")
     order = [F.hash("id").desc(), F.col("id")]
     numbered = number_rows(rows, order, "no", within="g")
     place = F.row_number().over(Window.partitionBy("g").orderBy(*order)) - 1

@@ -7,30 +7,30 @@ import pytest
 from pytest import approx
 
 from clickloom.operators.blending import best_blend
-from clickloom.operators.evaluation import judged_scores
+from clickloom.operators.evaluation import matched_scores
 from clickloom.operators.recalibration import fit_corrections
 from clickloom.plans.reshape import local_frame
 from clickloom.queries.scores import blend_run_weights, recalibrate_run_scores
 from clickloom.sources.tables import read_table
 from tests.compare import log_loss
 
-JUDGED = "run_name string, instance_id bigint, click int, predicted_score double"
+MATCHED = "run_name string, instance_id bigint, click int, predicted_score double"
 SIMPLEX = np.array([(a, b, 100 - a - b) for a in range(101) for b in range(101 - a)]) / 100
 
 
 @pytest.fixture(scope="module")
-def judged(spark, medium_dir):
+def matched(spark, medium_dir):
     scores, log = (read_table(spark, medium_dir, name) for name in ("shadow_scores", "train_log"))
-    return judged_scores(scores, log).toPandas()
+    return matched_scores(scores, log).toPandas()
 
 
-def as_judged(spark, clicks, **runs):
+def as_matched(spark, clicks, **runs):
     rows = [
         (name, no, int(click), float(score))
         for name, scores in runs.items()
         for no, (click, score) in enumerate(zip(clicks, scores))
     ]
-    return local_frame(spark, rows, JUDGED)
+    return local_frame(spark, rows, MATCHED)
 
 
 def check_blend(report, clicks: np.ndarray, scores: np.ndarray) -> None:
@@ -55,8 +55,8 @@ def check_correction(fit, clicks: np.ndarray, scores: np.ndarray) -> None:
     assert fit.loss_after <= min(grid) * (1 + 1e-5)
 
 
-def test_blend_of_stored_runs(spark, medium_dir, judged):
-    shared = judged.pivot(index=["instance_id", "click"], columns="run_name")["predicted_score"]
+def test_blend_of_stored_runs(spark, medium_dir, matched):
+    shared = matched.pivot(index=["instance_id", "click"], columns="run_name")["predicted_score"]
     shared = shared.dropna()
     clicks = shared.index.get_level_values("click").to_numpy()
     check_blend(blend_run_weights(spark, medium_dir), clicks, shared.to_numpy())
@@ -66,19 +66,19 @@ def test_blend_with_equal_runs_and_one_that_is_certain_and_useless(spark):
     rng = np.random.default_rng(0)
     p = rng.random(300)
     clicks, certain = rng.random(300) < p, rng.integers(0, 2, 300)
-    report = best_blend(as_judged(spark, clicks, a=p, b=p, c=certain), ["a", "b", "c"])
+    report = best_blend(as_matched(spark, clicks, a=p, b=p, c=certain), ["a", "b", "c"])
     check_blend(report, clicks.astype(int), np.column_stack([p, p, certain]))
 
 
 def test_no_blend_without_an_id_that_every_run_scored(spark):
-    assert best_blend(as_judged(spark, [1], a=[0.5]), ["a", "b"]).isEmpty()
+    assert best_blend(as_matched(spark, [1], a=[0.5]), ["a", "b"]).isEmpty()
 
 
-def test_corrections_of_stored_runs(spark, medium_dir, judged):
+def test_corrections_of_stored_runs(spark, medium_dir, matched):
     fits = recalibrate_run_scores(spark, medium_dir).collect()
-    assert {fit.run_name for fit in fits} == set(judged["run_name"])
+    assert {fit.run_name for fit in fits} == set(matched["run_name"])
     for fit in fits:
-        run = judged[judged["run_name"] == fit.run_name]
+        run = matched[matched["run_name"] == fit.run_name]
         check_correction(fit, run["click"].to_numpy(), run["predicted_score"].to_numpy())
 
 
@@ -89,12 +89,12 @@ def test_correction_of_a_timid_run_with_scores_of_exactly_zero(spark, wrongly_ce
     clicks = (rng.random(500) < 1 / (1 + np.exp(-2.5 * log_odds))).astype(int)
     scores = 1 / (1 + np.exp(-log_odds))
     scores[np.flatnonzero(clicks)[:wrongly_certain]] = 0
-    (fit,) = fit_corrections(as_judged(spark, clicks, a=scores), ["a"]).collect()
+    (fit,) = fit_corrections(as_matched(spark, clicks, a=scores), ["a"]).collect()
     check_correction(fit, clicks, scores)
 
 
 def test_separating_runs_get_no_correction_and_one_sided_runs_no_row(spark):
     runs = {"apart": [0.1, 0.5, 0.5, 0.9], "reversed": [0.9, 0.8, 0.2, 0.1], "one_sided": [0.3]}
-    fits = fit_corrections(as_judged(spark, [0, 0, 1, 1], **runs), list(runs))
+    fits = fit_corrections(as_matched(spark, [0, 0, 1, 1], **runs), list(runs))
     corrections = fits.select("run_name", "intercept", "slope", "loss_after").collect()
     assert sorted(corrections) == [("apart", None, None, None), ("reversed", None, None, None)]

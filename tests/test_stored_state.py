@@ -8,7 +8,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from clickloom.jobs.exports import write_holdout, write_impressions
+from clickloom.jobs.exports import write_by_split, write_holdout
 from clickloom.jobs.feature_store import FeatureStore
 from clickloom.jobs.incremental import DictionaryStore, PairRateStore, TagCountStore
 from clickloom.operators.prepare import clean_impressions, holdout_day, name_log
@@ -96,7 +96,7 @@ def test_features_are_reused_only_while_they_match_and_are_whole(spark, tmp_path
 
 
 def test_each_split_can_be_read_alone(spark, tmp_path):
-    write_impressions(cleaned(spark, impression(1, click=0), impression(2)), f"{tmp_path}/t")
+    write_by_split(cleaned(spark, impression(1, click=0), impression(2)), f"{tmp_path}/t")
     assert spark.read.parquet(f"{tmp_path}/t/split=score").select("row_no").collect() == [(2,)]
 
 

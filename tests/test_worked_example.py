@@ -93,7 +93,7 @@ def test_the_second_hop_averages_the_first(rows):
 
 
 def test_both_hops_become_blocks_of_the_matrix(rows):
-    matrix = fit_features(rows, FeatureSpec(preferences=(CHAIN,))).transform(rows)
+    matrix = fit_features(rows, FeatureSpec(preferences=(CHAIN,))).matrix()
     cells = keyed(matrix.cells.where("row_no = 1"), "feature_idx", "feature_value")
     assert cells == approx({0: 0.75, 1: 0.25, 3: 0.4, 4: 0.5, 5: 0.1})
 
@@ -120,7 +120,7 @@ def test_selection_keeps_order_and_breaks_ties_by_index(scores, percentile, kept
 def test_matrices_put_side_by_side_equal_one_built_at_once(rows):
     spec = FeatureSpec((PAIR,), numerics=("row_no",), categories=("other",), min_tag_rows=2)
     whole, *parts = (
-        fit_features(rows, part).transform(rows) for part in (spec, spec.measures(), spec.indicators())
+        fit_features(rows, part).matrix() for part in (spec, spec.measures(), spec.indicators())
     )
     assembled = assemble_features(parts)
     assert assembled.width == whole.width == 11
@@ -132,4 +132,4 @@ def test_a_negative_value_is_named_even_if_the_sum_is_positive(rows):
     shifted = rows.withColumn("offset", F.col("row_no") - 2)
     features = fit_features(shifted, FeatureSpec(numerics=("row_no", "offset")))
     with pytest.raises(NegativeFeatureError, match="offset"):
-        chi2_scores(features.label_totals(shifted), shifted)
+        chi2_scores(features.label_totals(), shifted)
