@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from pkgutil import iter_modules
 
@@ -50,14 +51,23 @@ def check(spark, name: str, data_dir: str) -> None:
     assert not [step for step in FORBIDDEN_STEPS if step in plan]
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_ordinary_tables(spark, small_dir, name):
-    check(spark, name, small_dir)
+@pytest.fixture(scope="module")
+def outcomes(request, spark, small_dir, odd_dir) -> dict[tuple[str, str], Future]:
+    """Runs the selected comparisons side by side, since a small job leaves most cores idle."""
+    folders = {"ordinary": small_dir, "odd": odd_dir}
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if "outcomes" in item.fixturenames
+    ]
+    with ThreadPoolExecutor(4) as pool:
+        return {case: pool.submit(check, spark, case[0], folders[case[1]]) for case in selected}
 
 
+@pytest.mark.parametrize("tables", ["ordinary", "odd"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_odd_tables(spark, odd_dir, name):
-    check(spark, name, odd_dir)
+def test_query_matches_sql(outcomes, name, tables):
+    outcomes[name, tables].result()
 
 
 @pytest.mark.parametrize("name", SCALE_SENSITIVE)
