@@ -33,7 +33,7 @@ from clickloom.schema import SORT_KEY
 from clickloom.settings import Boosting
 
 # A task should have enough rows to be worth starting, and no more binned values than it can cache.
-_MIN_TASK_ROWS = 10_000
+_MIN_TASK_ROWS = 20_000
 _MAX_TASK_VALUES = 64 * 2**20
 
 
@@ -174,6 +174,7 @@ def _boost(
 def _losses_by_round(rows: DataFrame) -> DataFrame:
     return (
         rows.select("validates", "label", F.posexplode("margins").alias("tree_no", "margin"))
+        .withColumn("probability", sigmoid(F.col("margin")))
         .groupBy("validates", "tree_no")
-        .agg(F.avg(row_loss(F.col("label"), sigmoid(F.col("margin")))).alias("loss"))
+        .agg(F.avg(row_loss(F.col("label"), F.col("probability"))).alias("loss"))
     )

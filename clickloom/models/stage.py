@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.metrics import TIE_DECIMALS, sigmoid
-from clickloom.functions.vectors import vector_cells
 from clickloom.models.forest import Forest
 from clickloom.plans.reshape import literal_array
 from clickloom.settings import Boosting
@@ -92,7 +91,9 @@ def _promising_features(training: DataFrame, boosting: Boosting) -> list[int]:
 
     promise = gain(total_error, total_curvature) + 2 * gain(tilt / 2, total_curvature / 2)
     best = (
-        training.select(error, curvature, F.inline(vector_cells("features")))
+        training.withColumn("parts", F.unwrap_udt("features"))
+        .select("*", F.posexplode("parts.indices").alias("place", "feature_idx"))
+        .withColumn("feature_value", F.col("parts.values")[F.col("place")])
         .groupBy("feature_idx")
         .agg(F.count("*").alias("n_rows"), F.round(promise, TIE_DECIMALS).alias("gain"))
         .where((F.col("n_rows") >= boosting.min_leaf_rows) & (F.col("gain") >= boosting.min_gain))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -92,6 +94,12 @@ def test_scratch_files_lie_in_the_shared_folder(spark):
     assert all(shared in path for path in spill(spark.range(5)).inputFiles())
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_a_loop_survives_the_loss_of_its_cache(spark):
     with LoopState(spark.range(10), checkpoint_interval=2) as state:
         for turn in range(1, 6):
