@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.clock import period_start, utc_date, wall_clock
@@ -12,6 +12,7 @@ from clickloom.functions.metrics import summed_loss
 from clickloom.functions.values import is_clicked, is_labelled
 from clickloom.plans.lookup import lookup
 from clickloom.plans.reshape import VALUE_KEY, list_all, literal_map, melt_values
+from clickloom.plans.scratch import materialize
 
 
 def _click_counts() -> list[Column]:
@@ -91,20 +92,18 @@ def value_click_stats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def daily_rates(rows: DataFrame) -> DataFrame:
     """Each UTC date's click rate, that of all other dates, and the loss of predicting that."""
-    # This window sees one row per calendar date, however large the log is.
-    all_dates = Window.partitionBy()
-
-    def elsewhere(column: str) -> Column:
-        return F.sum(column).over(all_dates) - F.col(column)
-
-    loss = summed_loss(F.col("impressions"), F.col("n_clicks"), F.col("other_rate"))
-    return (
-        rows.where(is_labelled())
-        .groupBy(utc_date().alias("log_date"))
-        .agg(*_click_counts())
-        .withColumn("base_rate", _click_rate())
-        .withColumn("other_rate", F.try_divide(elsewhere("n_clicks"), elsewhere("impressions")))
-        .withColumn("constant_loss", loss / F.col("impressions"))
+    dates = materialize(
+        rows.where(is_labelled()).groupBy(utc_date().alias("log_date")).agg(*_click_counts())
+    )
+    impressions, clicks = F.col("impressions"), F.col("n_clicks")
+    all_impressions, all_clicks = map(F.lit, dates.agg(F.sum(impressions), F.sum(clicks)).first())
+    other_rate = F.try_divide(all_clicks - clicks, all_impressions - impressions)
+    return dates.withColumns(
+        {
+            "base_rate": _click_rate(),
+            "other_rate": other_rate,
+            "constant_loss": summed_loss(impressions, clicks, other_rate) / impressions,
+        }
     )
 
 

@@ -9,12 +9,13 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.plans.lookup import Measured, lookup, payload_bytes
-from clickloom.plans.reshape import literal_map
+from clickloom.plans.reshape import literal_array, literal_map, local_frame
 from clickloom.plans.scratch import materialize
 
 
@@ -51,8 +52,8 @@ def number_rows(
         sizes[group] += run["rows"]
         payload += run["payload"]
 
-    by_range = ", ".join(f"{shifts.get(no, 0)}L" for no in range(max(shifts, default=0) + 1))
-    number = F.col("_seq") + F.expr(f"array({by_range})[_range]")
+    by_range = (shifts.get(no, 0) for no in range(max(shifts, default=0) + 1))
+    number = F.col("_seq") + literal_array(by_range, "bigint")[F.col("_range")]
     if within and starts:
         number -= literal_map(starts)[F.col(within)]
     return Numbered(ranged.select(*df.columns, number.alias(name)), sizes.total(), payload, sizes)
@@ -61,7 +62,7 @@ def number_rows(
 def total_before(
     df: DataFrame, order: Sequence[str], value: str, name: str, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the sum of ``value`` over the earlier rows of the same group, by a tie-free order."""
+    """Add the sum of the count ``value`` over the group's earlier rows, by a tie-free order."""
     ranged = materialize(
         df.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id())
     )
@@ -71,11 +72,13 @@ def total_before(
         rows = Window.partitionBy(*partition).orderBy(*along)
         return F.sum(value).over(rows.rowsBetween(Window.unboundedPreceding, 0)) - F.col(value)
 
-    carried = (
-        ranged.groupBy(*run)
-        .agg(F.sum(value).alias(value))
-        .select(*run, earlier(within, ["_range"]).alias("_carried"))
-    )
+    sums = ranged.groupBy(*run).agg(F.sum(value).alias(value))
+    if within:
+        carried = sums.select(*run, earlier(within, ["_range"]).alias("_carried"))
+    else:
+        by_range = dict(sorted(sums.collect()))
+        starts = zip(by_range, accumulate(by_range.values(), initial=0))
+        carried = local_frame(df.sparkSession, starts, "_range int, _carried bigint")
     return lookup(ranged, carried, run).select(
         *df.columns, (F.col("_carried") + earlier(run, order)).alias(name)
     )

@@ -17,6 +17,7 @@ from clickloom.models.boosting import (
 )
 from clickloom.models.examples import keep_spans
 from clickloom.models.linear import logistic_scores
+from clickloom.models.stage import fit_stage
 from clickloom.plans.reshape import local_frame
 from clickloom.plans.scratch import spill
 from clickloom.settings import Boosting
@@ -96,6 +97,18 @@ def test_a_fit_does_not_depend_on_the_layout_of_its_rows(planted):
     assert fit_trees(examples, boosting) == fit_trees(examples.repartition(5), boosting)
 
 
+def test_losing_cached_rows_between_stages_changes_no_tree(spark, planted, monkeypatch):
+    undisturbed = fit_trees(planted[0], Boosting(rounds=45))
+
+    def lose_blocks_first(*arguments):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return fit_stage(*arguments)
+
+    monkeypatch.setattr("clickloom.models.boosting.fit_stage", lose_blocks_first)
+    assert fit_trees(planted[0], Boosting(rounds=45)) == undisturbed
+
+
 def test_features_that_miss_one_stage_get_into_a_later_one(planted):
     model = fit_trees(planted[0], Boosting(rounds=60, stage_features=1))
     used = {feature // 50_000_000 for forest in model.forests for feature in forest.features}

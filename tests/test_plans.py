@@ -76,10 +76,11 @@ def test_numbering_no_rows(spark):
     assert numbered.rows == 0 and numbered.frame.collect() == []
 
 
-def test_running_totals_equal_a_window(spark, as_if_large):
+@pytest.mark.parametrize("within", [[], ["g"]])
+def test_running_totals_equal_a_window(spark, as_if_large, within):
     rows = spark.range(3000).select("id", (F.col("id") % 3 == 0).alias("g"))
-    before = F.sum("id").over(Window.partitionBy("g").orderBy("id")) - F.col("id")
-    assert_same_rows(total_before(rows, ["id"], "id", "t", ["g"]), rows.withColumn("t", before))
+    before = F.sum("id").over(Window.partitionBy(*within).orderBy("id")) - F.col("id")
+    assert_same_rows(total_before(rows, ["id"], "id", "t", within), rows.withColumn("t", before))
 
 
 def test_melting_pads_short_keys_and_spells_values_as_text(spark):

@@ -12,7 +12,12 @@ from clickloom.operators.features import assemble_features, fit_features
 from clickloom.operators.preferences import chain_profiles
 from clickloom.operators.prepare import name_log
 from clickloom.operators.rates import context_means, ctr_weighted_one_hot, pooled_ctr
-from clickloom.operators.selection import NegativeFeatureError, chi2_scores, select_percentile
+from clickloom.operators.selection import (
+    NegativeFeatureError,
+    chi2_scores,
+    select_percentile,
+    selected_matrix,
+)
 from clickloom.operators.tags import build_vocabulary, multi_hot
 from clickloom.plans.reshape import local_frame
 from clickloom.settings import FeatureSpec, PreferenceChain, RatePair
@@ -119,13 +124,16 @@ def test_selection_keeps_order_and_breaks_ties_by_index(scores, percentile, kept
 
 def test_matrices_put_side_by_side_equal_one_built_at_once(rows):
     spec = FeatureSpec((PAIR,), numerics=("row_no",), categories=("other",), min_tag_rows=2)
-    whole, *parts = (
-        fit_features(rows, part).matrix() for part in (spec, spec.measures(), spec.indicators())
-    )
-    assembled = assemble_features(parts)
-    assert assembled.width == whole.width == 11
-    assert_same_rows(assembled.cells, whole.cells)
-    assert_same_rows(assembled.catalog, whole.catalog)
+    whole, measures = fit_features(rows, spec), fit_features(rows, spec.measures())
+    indicators = fit_features(rows, spec.indicators()).matrix()
+    selection = select_percentile(chi2_scores(whole.label_totals(), rows), 60)
+    for in_parts, at_once, width in [
+        (assemble_features([measures.matrix(), indicators]), whole.matrix(), 11),
+        (selected_matrix(measures, selection, indicators), selected_matrix(whole, selection), 6),
+    ]:
+        assert in_parts.width == at_once.width == at_once.catalog.count() == width
+        assert_same_rows(in_parts.cells, at_once.cells)
+        assert_same_rows(in_parts.catalog, at_once.catalog)
 
 
 def test_a_negative_value_is_named_even_if_the_sum_is_positive(rows):
