@@ -11,10 +11,15 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.bpe import encode_documents, load_vocabulary
 from clickloom.llm.exact_dedup import find_exact_duplicates
+from clickloom.llm.language_id import identify_languages
+from clickloom.llm.language_model import fit_language_model
 from clickloom.llm.license_scan import scan_licenses
 from clickloom.llm.license_templates import BASE_PHRASES, TEMPLATES
+from clickloom.llm.line_dedup import drop_recurring_lines
 from clickloom.llm.mixing import cycling_weights, plan_mix
+from clickloom.llm.near_dedup import find_near_duplicates
 from clickloom.llm.secret_scan import BASE_RULES, scan_secrets
+from clickloom.llm.toxicity import DEFAULT_THRESHOLD, detect_toxicity, label_documents
 from clickloom.sources.tables import table_path
 
 # The weights of the standard mix, repeated along the sources.
@@ -26,6 +31,29 @@ def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(sf_dir, "documents"))
 
 
+def is_held_out() -> Column:
+    """Whether a document is in the third whose labels are never learnt from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
+def training_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The labelled documents of a data folder that are not held out."""
+    labels = spark.read.parquet(table_path(sf_dir, "labels")).where(~is_held_out())
+    return label_documents(read_documents(spark, sf_dir), labels)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, as judged at the default threshold and at its language's own."""
+    return detect_toxicity(read_documents(spark, sf_dir), training_documents(spark, sf_dir)).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted"),
+        "threshold",
+        "rejected",
+    )
+
+
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each document holds credentials, with counts and a digest of the three base kinds."""
     kinds = [rule.kind for rule in BASE_RULES]
@@ -45,6 +73,11 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, of which the one with the smallest id stays."""
+    return find_near_duplicates(read_documents(spark, sf_dir)).drop("text_key")
+
+
 def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The licenses that each document names, the places of the base phrases, and the best score."""
     base_numbers = [TEMPLATES.index(phrase) for phrase in BASE_PHRASES]
@@ -81,6 +114,17 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's text without its boilerplate lines, and how many those were."""
+    return drop_recurring_lines(read_documents(spark, sf_dir).select("doc_id", "text"))
+
+
+def page_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every web page, with letter statistics learnt from the documents."""
+    model = fit_language_model(read_documents(spark, sf_dir))
+    return identify_languages(spark.read.parquet(table_path(sf_dir, "pages")), model)
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document go into a mix as large as the corpus, at standard weights."""
     return plan_mix(read_documents(spark, sf_dir), cycling_weights(*SOURCE_WEIGHTS)).usage()
