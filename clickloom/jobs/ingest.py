@@ -8,21 +8,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickloom.plans.lookup import Measured, pin
+from clickloom.plans.lookup import Measured, lookup, pin
+from clickloom.plans.ranking import total_before
 from clickloom.plans.reshape import local_frame
 from clickloom.schema import IMPRESSION_SCHEMA, LOG_LINES_SCHEMA, check_columns
 from clickloom.sources import files
-from clickloom.sources.delimited import parse_lines, read_headers, read_lines
+from clickloom.sources.delimited import folder_of, parse_lines, read_headers, read_lines
+from clickloom.sources.tables import write_table
 from clickloom.sources.versions import Version, VersionedFolder
 
 _STORED_SCHEMA = StructType([*LOG_LINES_SCHEMA, *IMPRESSION_SCHEMA]).add("reason", "string")
 
+_MARK_SCHEMA = "path string, read_to bigint, digest bigint"
+
+
+class FileChangedError(ValueError):
+    """A file no longer starts with the lines that were loaded from it."""
+
 
 class LogArchive:
     """A folder of accepted impressions and quarantined lines.
 
-    A file is known by its name, and the archive remembers the last line that it has of each. So
-    loading a file again adds only what was appended to it since. Each load is all or nothing.
+    A file is known by its full path, and the archive remembers how far it has read each, with a
+    digest of that part. So loading a file again adds only what was appended to it since, and a file
+    that was replaced is refused. Each load is all or nothing.
+
+    The lines of files are numbered on through the whole archive. Lines that come as a table keep
+    their own ids, which must be unique over all such loads.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -34,25 +46,32 @@ class LogArchive:
         latest = self.folder.latest()
         return latest.manifest["loads"] if latest else []
 
-    def load(self, source: DataFrame | str) -> bool:
-        """Load a folder of files, or a table of their lines. Says whether anything was new."""
-        lines = read_lines(self.spark, source) if isinstance(source, str) else source
-        lines = check_columns(lines, LOG_LINES_SCHEMA, "lines").select(*LOG_LINES_SCHEMA.names)
-        pending, marks = self._pending(read_headers(lines), self.folder.latest())
+    def load(self, source: DataFrame | str, folder: str = "") -> bool:
+        """Load a folder of files, or a table of their lines. Says whether anything was new.
+
+        Lines that were just read from a ``folder`` are treated like that folder itself.
+        """
+        if isinstance(source, str):
+            source, folder = read_lines(self.spark, source), source
+        lines = check_columns(source, LOG_LINES_SCHEMA, "lines").select(*LOG_LINES_SCHEMA.names)
+        latest = self.folder.latest()
+        pending, marks = self._pending(lines, folder and folder_of(self.spark, folder), latest)
         if pending.rows == 0:
             return False
 
-        accepted = F.isnull("reason")
-        parsed = parse_lines(lines, pending).withColumns(
-            {
-                "line_text": F.when(~accepted, F.col("line_text")),
-                "outcome": F.when(accepted, "accepted").otherwise("rejected"),
-            }
-        )
+        highest_id = latest.manifest["highest_id"] if latest else 0
+        accepted, parsed = F.isnull("reason"), parse_lines(lines, pending)
+        if folder:
+            parsed = _number_on(parsed, pending, highest_id)
+        outcome = {
+            "line_text": F.when(~accepted, F.col("line_text")),
+            "outcome": F.when(accepted, "accepted").otherwise("rejected"),
+        }
         version = self.folder.begin()
-        parsed.write.parquet(f"{version.path}/lines", partitionBy="outcome")
+        stored = write_table(parsed.withColumns(outcome), f"{version.path}/lines", "outcome")
         marks.write.parquet(f"{version.path}/marks")
-        self.folder.commit(version, loads=[*self.loads(), version.name])
+        highest_id = stored.agg(F.greatest(F.max("line_id"), F.lit(highest_id))).first()[0]
+        self.folder.commit(version, loads=[*self.loads(), version.name], highest_id=highest_id)
         return True
 
     def accepted(self, loads: Sequence[str] | None = None) -> DataFrame:
@@ -63,19 +82,26 @@ class LogArchive:
         """The rejected lines, each with its file, text and reason."""
         return self._read("rejected", None).select(*LOG_LINES_SCHEMA.names, "reason")
 
-    def _pending(self, headers: Measured, latest: Version | None) -> tuple[Measured, DataFrame]:
+    def _pending(
+        self, lines: DataFrame, folder: str, latest: Version | None
+    ) -> tuple[Measured, DataFrame]:
         """The files with unread lines, set to start after the read ones; and every file's mark."""
-        marks = headers.frame.select("file_name", "last_line_id")
+        headers = read_headers(lines)
+        path = F.concat(F.lit(f"{folder}/"), "file_name").alias("path")
+        marks = _marks(lines, path)
         if latest is None:
-            return headers, marks
-        stored = self.spark.read.parquet(f"{latest.path}/marks")
-        pending = (
-            headers.frame.join(stored.toDF("file_name", "read_to"), "file_name", "left")
-            .withColumn("data_after", F.greatest("data_after", "read_to"))
-            .where(F.col("last_line_id") > F.col("data_after"))
-        )
-        highest = F.max("last_line_id").alias("last_line_id")
-        return pin(pending), marks.union(stored).groupBy("file_name").agg(highest)
+            return pin(_with_unread_lines(headers.frame)), marks
+
+        stored = self.spark.read.schema(_MARK_SCHEMA).parquet(f"{latest.path}/marks")
+        offered = pin(headers.frame.select("*", path).join(stored, "path", "left"))
+        known = offered.where(F.col("read_to").isNotNull())
+        again = lookup(lines, known.select("file_name", "read_to"), ["file_name"])
+        reread = _marks(again.where(F.col("line_id") <= F.col("read_to")), path)
+        if changed := known.frame.join(reread, reread.columns, "left_anti").first():
+            raise FileChangedError(f"{changed['path']} differs from what was loaded from it")
+        others = stored.join(offered.frame, "path", "left_anti")
+        unread = offered.frame.withColumn("data_after", F.greatest("data_after", "read_to"))
+        return pin(_with_unread_lines(unread)), marks.union(others)
 
     def _read(self, outcome: str, loads: Sequence[str] | None) -> DataFrame:
         names = self.loads() if loads is None else loads
@@ -84,3 +110,21 @@ class LogArchive:
         if not written:
             return local_frame(self.spark, [], _STORED_SCHEMA.toDDL())
         return self.spark.read.schema(_STORED_SCHEMA).parquet(*written)
+
+
+def _marks(lines: DataFrame, path: Column) -> DataFrame:
+    digest = F.bit_xor(F.xxhash64("line_id", "line_text")).alias("digest")
+    return lines.groupBy(path).agg(F.max("line_id").alias("read_to"), digest)
+
+
+def _with_unread_lines(headers: DataFrame) -> DataFrame:
+    return headers.where(F.col("last_line_id") > F.col("data_after"))
+
+
+def _number_on(parsed: DataFrame, pending: Measured, highest_id: int) -> DataFrame:
+    """Renumber the unread lines of one file after the other, from ``highest_id + 1``."""
+    sized = pending.frame.withColumn("n_unread", F.col("last_line_id") - F.col("data_after"))
+    shift = (highest_id + F.col("before") - F.col("data_after")).alias("shift")
+    shifts = total_before(sized, ["file_name"], "n_unread", "before").select("file_name", shift)
+    shifted = lookup(parsed, shifts, ["file_name"])
+    return shifted.withColumn("line_id", F.col("line_id") + F.col("shift")).drop("shift")

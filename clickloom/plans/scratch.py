@@ -40,9 +40,9 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def spill(df: DataFrame) -> DataFrame:
+def spill(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``df`` once, into a temporary Parquet table. Suits tables as long as the log."""
     spark = df.sparkSession
     path = f"{make_temporary_folder(spark, shared_folder(spark))}/rows"
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(df.schema).parquet(path)

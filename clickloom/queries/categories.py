@@ -40,14 +40,14 @@ def extend_dictionary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A stored dictionary after loading the training log, then the other log and a retry of it."""
     store = DictionaryStore(spark, new_folder(spark, "dictionary"))
     for load, name in ((1, TRAIN_LOG), (2, SCORE_LOG), (2, SCORE_LOG)):
-        log = read_table(spark, sf_dir, name, spread=True)
+        log = read_table(spark, sf_dir, name)
         store.merge(clean_impressions(name_log(log, name)), load)
     return store.read()
 
 
 def make_buckets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each bucket holds when the first 200 device makes are kept and the rest are folded."""
-    return describe_make_buckets(both_logs(spark, sf_dir, spread=False))
+    return describe_make_buckets(both_logs(spark, sf_dir))
 
 
 def one_hot_features(spark: SparkSession, sf_dir: str) -> DataFrame:

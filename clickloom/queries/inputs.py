@@ -18,26 +18,26 @@ from clickloom.settings import HOLDOUT_DAY
 from clickloom.sources.tables import read_table
 
 
-def both_logs(spark: SparkSession, sf_dir: str, spread: bool = True) -> DataFrame:
+def both_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every row of the training log, then every row of the log to be scored."""
-    train, score = (read_table(spark, sf_dir, name, spread) for name in (TRAIN_LOG, SCORE_LOG))
+    train, score = (read_table(spark, sf_dir, name) for name in (TRAIN_LOG, SCORE_LOG))
     return clean_impressions(union_logs(train, score))
 
 
-def training_log(spark: SparkSession, sf_dir: str, spread: bool = True) -> DataFrame:
+def training_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every row of the training log, whether its click is known or not."""
-    return clean_impressions(name_log(read_table(spark, sf_dir, TRAIN_LOG, spread)))
+    return clean_impressions(name_log(read_table(spark, sf_dir, TRAIN_LOG)))
 
 
-def labelled_rows(spark: SparkSession, sf_dir: str, spread: bool = True) -> DataFrame:
+def labelled_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rows of the training log whose click is 0 or 1."""
-    log = with_known_click(read_table(spark, sf_dir, TRAIN_LOG, spread))
+    log = with_known_click(read_table(spark, sf_dir, TRAIN_LOG))
     return clean_impressions(name_log(log))
 
 
-def held_out_day(spark: SparkSession, sf_dir: str, spread: bool = True) -> Holdout:
+def held_out_day(spark: SparkSession, sf_dir: str) -> Holdout:
     """The labelled rows, with the standard day held out."""
-    return holdout_day(read_table(spark, sf_dir, TRAIN_LOG, spread), HOLDOUT_DAY)
+    return holdout_day(read_table(spark, sf_dir, TRAIN_LOG), HOLDOUT_DAY)
 
 
 def bucketed(rows: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from clickloom.queries.inputs import both_logs, held_out_day, labelled_rows
 from clickloom.schema import ROW_KEY, SCORE_LOG, SCORE_LOG_SCHEMA, TRAIN_LOG
 from clickloom.settings import CATEGORIES, NUMERICS
 from clickloom.sources.delimited import audit_files
+from clickloom.sources.inferred import InferredTables
 from clickloom.sources.tables import read_table, write_table
 
 REPORT_ZONES = ("UTC", "Asia/Shanghai", "America/New_York")
@@ -22,7 +23,7 @@ REPORT_ZONES = ("UTC", "Asia/Shanghai", "America/New_York")
 
 def _loaded_archive(spark: SparkSession, sf_dir: str) -> LogArchive:
     archive = LogArchive(spark, new_folder(spark, "log-archive"))
-    archive.load(read_table(spark, sf_dir, "log_lines", spread=True))
+    archive.load(read_table(spark, sf_dir, "log_lines"))
     return archive
 
 
@@ -38,7 +39,14 @@ def quarantined_log_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def audit_log_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Before loading: what each file's header lacks, and how many lines would fail and why."""
-    return audit_files(read_table(spark, sf_dir, "log_lines", spread=True))
+    return audit_files(read_table(spark, sf_dir, "log_lines"))
+
+
+def infer_log_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the delivered files without a schema, and report each one's columns and their types."""
+    tables = InferredTables(spark, new_folder(spark, "inferred"))
+    tables.load(read_table(spark, sf_dir, "log_lines"))
+    return tables.report()
 
 
 def prepare_impressions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -77,12 +85,12 @@ def category_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def daily_base_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each date's click rate, and the loss that a model must beat when that date is held out."""
-    return stats.daily_rates(labelled_rows(spark, sf_dir, spread=False))
+    return stats.daily_rates(labelled_rows(spark, sf_dir))
 
 
 def local_hour_traffic(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Impressions and clicks by local day and hour in each of the reporting time zones."""
-    return stats.hourly_traffic(labelled_rows(spark, sf_dir, spread=False), REPORT_ZONES)
+    return stats.hourly_traffic(labelled_rows(spark, sf_dir), REPORT_ZONES)
 
 
 def key_click_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -92,7 +100,7 @@ def key_click_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def attach_group_means(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give each impression the mean creative size and hour of its ad slot."""
-    rows, key = both_logs(spark, sf_dir, spread=False), "inner_slot_id"
+    rows, key = both_logs(spark, sf_dir), "inner_slot_id"
     means = stats.group_means(rows, key, NUMERICS)
     return stats.attach_group_profile(rows.select(*ROW_KEY, key), means, key).drop(key)
 
@@ -108,5 +116,5 @@ def holdout_day_split(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stratified_folds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Deal the labelled rows into five shuffled, repeatable folds with equal click ratios."""
-    rows = labelled_rows(spark, sf_dir, spread=False).select(*ROW_KEY, "instance_id", "label")
+    rows = labelled_rows(spark, sf_dir).select(*ROW_KEY, "instance_id", "label")
     return assign_folds(rows).select("row_no", "instance_id", F.col("label").alias("click"), "fold")

@@ -61,6 +61,35 @@ QUARANTINED_LOG_LINES = statement(
     FROM parsed JOIN log_lines USING (line_id) WHERE outcome <> 'accepted'""",
 )
 
+INFER_LOG_SCHEMA = statement(
+    PARSED_LINES,
+    """file_rows AS (
+    SELECT file_name, string_split(line_text, chr(9)) AS fields
+    FROM log_lines JOIN headers USING (file_name)
+    WHERE line_text <> '' AND fields <> names AND len(fields) <= len(names))""",
+    r"""readings AS (
+    SELECT file_name, column_no, column_name, fields,
+        if(fields[column_no + 1] IN ('', 'NA', 'N/A', 'NaN', 'nan', 'NULL', 'null'),
+           NULL, fields[column_no + 1]) AS field,
+        if(regexp_full_match(field, '[+-]?[0-9]+'), TRY_CAST(field AS BIGINT), NULL) AS whole,
+        if(whole IS NOT NULL OR regexp_full_match(
+               field, '[+-]?(([0-9]+\.[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|[0-9]+[eE][+-]?[0-9]+)'),
+           TRY_CAST(field AS DOUBLE), NULL) AS number,
+        CASE lower(field) WHEN 'true' THEN true WHEN 'false' THEN false END AS flag
+    FROM (SELECT file_name, CAST(unnest(range(len(names))) AS INT) AS column_no,
+                 unnest(names) AS column_name FROM headers WHERE header_id IS NOT NULL)
+    LEFT JOIN file_rows USING (file_name))""",
+    """SELECT file_name, column_no, column_name,
+        CASE count(field) WHEN 0 THEN 'double' WHEN count(whole) THEN 'bigint'
+            WHEN count(number) THEN 'double' WHEN count(flag) THEN 'boolean'
+            ELSE 'string' END AS column_type,
+        count(fields) AS n_rows, count(fields) - count(field) AS null_rows,
+        CASE column_type WHEN 'bigint' THEN count(DISTINCT whole)
+            WHEN 'double' THEN count(DISTINCT number) WHEN 'boolean' THEN count(DISTINCT flag)
+            ELSE count(DISTINCT field) END AS n_values
+    FROM readings GROUP BY file_name, column_no, column_name""",
+)
+
 AUDIT_LOG_FILES = statement(
     PARSED_LINES,
     f"""SELECT file_name,

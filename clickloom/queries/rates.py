@@ -31,7 +31,7 @@ def pooled_pair_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def holdout_rate_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each impression of the held-out day: its advertiser's pooled rate in its ad slot."""
-    training, held = split_labelled(held_out_day(spark, sf_dir, spread=False).rows)
+    training, held = split_labelled(held_out_day(spark, sf_dir).rows)
     keyed = rates.melt_pairs(held, [ADVERTISER_SLOT], keep=["row_no", "instance_id"])
     rated = rates.lookup_rate(keyed, rates.pooled_ctr(training, [ADVERTISER_SLOT]))
     return rated.select("row_no", "instance_id", "seen", "rate")
@@ -44,7 +44,7 @@ def ctr_feature_bank(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ctr_context_means(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Describe each system version and device model by the mean rate block of its impressions."""
-    rows = held_out_day(spark, sf_dir, spread=False).rows
+    rows = held_out_day(spark, sf_dir).rows
     pairs = [RatePair("creative_width", "app_id", contexts=("osv", "model"))]
     means = rates.context_means(rows, pairs, rates.pooled_ctr(rows, pairs)).frame
     width = F.col("src_value").cast("int").alias("creative_width")
@@ -54,7 +54,7 @@ def ctr_context_means(spark: SparkSession, sf_dir: str) -> DataFrame:
 def out_of_fold_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each labelled row's advertiser-in-slot rate, made without the row's own fold."""
     columns = (*ROW_KEY, "label", ADVERTISER_SLOT.src, ADVERTISER_SLOT.dest)
-    folded = assign_folds(labelled_rows(spark, sf_dir, spread=False).select(*columns))
+    folded = assign_folds(labelled_rows(spark, sf_dir).select(*columns))
     rated = rates_from_other_folds(folded, [ADVERTISER_SLOT])
     return rated.select("row_no", F.col("label").alias("click"), "fold", "rate")
 
@@ -62,14 +62,14 @@ def out_of_fold_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def past_days_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each impression's campaign-in-slot rate from earlier dates, as a daily refresh gives it."""
     pairs = [RatePair("campaign_id", "inner_slot_id")]
-    rated = rates_from_past_days(both_logs(spark, sf_dir, spread=False), pairs)
+    rated = rates_from_past_days(both_logs(spark, sf_dir), pairs)
     return rated.select(*ROW_KEY, "src_rows", "pair_rows", "rate")
 
 
 def merge_daily_pair_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A stored campaign-in-app rate table after a backfill by date and a retry of the last one."""
     pair, folder = RatePair("campaign_id", "app_id"), new_folder(spark, "daily-rates")
-    rows = labelled_rows(spark, sf_dir, spread=False)
+    rows = labelled_rows(spark, sf_dir)
     # Partitioning by day lets each merge read its own day alone.
     narrow = rows.select(pair.src, pair.dest, "label", period_start(DAY).alias("midnight"))
     by_day = write_table(narrow, f"{folder}/days", partition_by="midnight")

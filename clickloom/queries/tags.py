@@ -45,7 +45,7 @@ def tag_click_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
 def refresh_tag_vocabulary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the newer log into stored tag counts, and map old vocabulary indexes to new ones."""
     store = TagCountStore(spark, new_folder(spark, "tag-counts"))
-    store.merge(read_table(spark, sf_dir, TRAIN_LOG, spread=True), TRAIN_LOG)
+    store.merge(read_table(spark, sf_dir, TRAIN_LOG), TRAIN_LOG)
     old_counts = store.read()
-    store.merge(read_table(spark, sf_dir, SCORE_LOG, spread=True), SCORE_LOG)
+    store.merge(read_table(spark, sf_dir, SCORE_LOG), SCORE_LOG)
     return vocabulary_changes(old_counts, store.read(), SCORING_FEATURES.min_tag_rows)

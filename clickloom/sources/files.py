@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -30,6 +35,12 @@ def encoded_path(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().getRawPath()
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The absolute path, with its file system."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     system, location = _resolve(spark, folder)
@@ -51,14 +62,28 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a uniquely named folder in ``parent`` that goes away when the application ends."""
+    """Create a uniquely named folder in ``parent``.
+
+    It goes away with the enclosing :func:`temporary_scope`, or else when the application ends.
+    """
     path = f"{parent}/clickloom-{uuid4().hex}"
     system, location = _resolve(spark, path)
     system.mkdirs(location)
-    system.deleteOnExit(location)
+    if cleanup := _cleanup.get():
+        cleanup.callback(system.delete, location, True)
+    else:
+        system.deleteOnExit(location)
     return path
 
 
+@contextmanager
+def temporary_scope() -> Iterator[None]:
+    """At the end of the block, remove the temporary folders that this thread made within it."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _resolve(spark, path)

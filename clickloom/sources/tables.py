@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from clickloom.schema import (
@@ -26,8 +27,8 @@ TABLE_SCHEMAS = {
 # How much of a backlog of files one micro-batch takes on.
 DEFAULT_BATCH_BYTES = 256 * 2**30
 
-# A table of this size has too few row groups to occupy the cores, but is work enough for them.
-_SPREAD_BYTES = range(2**20, 256 * 2**20)
+# Spark ignores files that are a week older than the newest, as those of a restored backlog are.
+_ANY_AGE = "36500d"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -35,19 +36,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read a table and check it against its declared columns.
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table and check it against its declared columns."""
+    return check_columns(spark.read.parquet(table_path(data_dir, name)), TABLE_SCHEMAS[name], name)
 
-    ``spread`` deals a small table out to all cores, for callers that do much work per row. It
-    never shuffles a large table.
-    """
-    path = table_path(data_dir, name)
-    table = check_columns(spark.read.parquet(path), TABLE_SCHEMAS[name], name)
-    cores = spark.sparkContext.defaultParallelism
-    if spread and len(table.inputFiles()) < cores:
-        if files.total_bytes(spark, path) in _SPREAD_BYTES:
-            return table.repartition(cores, TABLE_SCHEMAS[name].names[0])
-    return table
+
+def file_stream(spark: SparkSession, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataStreamReader:
+    """A reader that takes every file that appears, however old it is."""
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
 
 
 def stream_parquet(
@@ -58,7 +54,7 @@ def stream_parquet(
         # The file source takes a folder or a pattern, so a file is given as a pattern of itself.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    return file_stream(spark, batch_bytes).schema(schema).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

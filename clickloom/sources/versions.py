@@ -78,7 +78,8 @@ class IncrementalTable:
 
     With ``keys``, an increment's rows replace stored rows of the same key. Only the changed rows
     are written, until ``max_parts`` increments have piled up and are merged into one. Without
-    ``keys``, increments are appended. Readers need only the root.
+    ``keys``, increments are appended, and every ``max_parts`` parts of one generation are merged
+    into one of the next, so readers open a logarithmic number of them. They need only the root.
     """
 
     def __init__(
@@ -100,11 +101,19 @@ class IncrementalTable:
         version = self.folder.begin()
         rows.write.parquet(f"{version.path}/rows")
         parts = [*(latest.manifest["parts"] if latest else []), f"{version.name}/rows"]
-        if self.keys and len(parts) > self.max_parts:
-            self._combine(parts, rows.schema, self.keys).write.parquet(f"{version.path}/merged")
-            parts = [f"{version.name}/merged"]
-        schema = rows.schema.jsonValue()
-        self.folder.commit(version, parts=parts, schema=schema, keys=self.keys, progress=progress)
+        increments = (latest.manifest["increments"] if latest else 0) + 1
+        if (due := self._parts_to_merge(len(parts), increments)) > 1:
+            merged = self._combine(parts[-due:], rows.schema, self.keys)
+            merged.write.parquet(f"{version.path}/merged")
+            parts[-due:] = [f"{version.name}/merged"]
+        self.folder.commit(
+            version,
+            parts=parts,
+            increments=increments,
+            schema=rows.schema.jsonValue(),
+            keys=self.keys,
+            progress=progress,
+        )
 
     def read(self) -> DataFrame:
         """The table as of its last complete increment."""
@@ -114,6 +123,15 @@ class IncrementalTable:
         schema = StructType.fromJson(latest.manifest["schema"])
         return self._combine(latest.manifest["parts"], schema, latest.manifest["keys"])
 
+    def _parts_to_merge(self, n_parts: int, increments: int) -> int:
+        """Appended parts merge as the digits of ``increments`` carry in base ``max_parts``."""
+        if self.keys:
+            return n_parts if n_parts > self.max_parts else 1
+        due = 1
+        while increments % self.max_parts == 0 and due < n_parts:
+            due, increments = due + max(1, self.max_parts - 1), increments // self.max_parts
+        return due
+
     def _combine(self, parts: Sequence[str], schema: StructType, keys: Sequence[str]) -> DataFrame:
         paths = [f"{self.folder.root}/{part}" for part in parts]
         if not keys or len(paths) == 1:

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.functions.clock import HOUR, period_start
 from clickloom.jobs.ingest import LogArchive
-from clickloom.sources.delimited import locate_lines, number_lines
-from clickloom.sources.tables import DEFAULT_BATCH_BYTES
+from clickloom.sources.delimited import TEXT_OPTIONS, locate_lines, number_lines
+from clickloom.sources.tables import DEFAULT_BATCH_BYTES, file_stream
 from clickloom.streaming.sink import Sink
 
 
@@ -44,11 +44,9 @@ def follow_landing_folder(
     # The archive skips lines that it has, and the totals note how many loads they hold. So a batch
     # that comes again completes whichever of the two steps was cut short.
     def load(batch: DataFrame, batch_id: int) -> None:
-        archive.load(number_lines(batch))
+        archive.load(number_lines(batch), folder)
         count_new_loads()
 
     count_new_loads()
-    text = spark.readStream.option("maxBytesPerTrigger", batch_bytes).text(
-        folder, recursiveFileLookup=True
-    )
+    text = file_stream(spark, batch_bytes).text(folder, **TEXT_OPTIONS)
     return sink.start(locate_lines(text, folder), load)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,46 +13,75 @@ from clickloom.functions.clock import HOUR, period_start
 from clickloom.functions.metrics import row_loss
 from clickloom.operators.evaluation import usable_scores
 from clickloom.operators.prepare import with_known_click
+from clickloom.plans.reshape import literal_map
 from clickloom.settings import FOLDS
 from clickloom.streaming.sink import Sink
 
 _MONITOR_KEY = ("run_name", "hour_start")
-
-
-def _first_reports(scores: DataFrame, folds: int) -> DataFrame:
-    return usable_scores(scores, folds).dropDuplicates(["run_name", "instance_id", "fold"])
+_SALTS = 4
 
 
 def release_ensembles(scores: DataFrame, sink: Sink, folds: int = FOLDS) -> StreamingQuery:
     """Append an impression's mean score once, when the last of its fold models has reported.
 
-    Repeats are dropped first, so a finished impression never changes and is never emitted again.
+    The state is one row per run and id, with each fold's score and the batch that first brought
+    it. A repeat updates the row in a later batch than all of those, and so releases nothing.
     """
+
+    def by_fold(column: str) -> list[Column]:
+        return [F.min(F.when(F.col("fold") == fold, F.col(column))) for fold in range(folds)]
+
+    has_news = F.array_max(F.array(*by_fold("batch_time"))) == F.max("batch_time")
     finished = (
-        _first_reports(scores, folds)
+        usable_scores(scores, folds)
+        .withColumn("batch_time", F.current_timestamp())
         .groupBy("run_name", "instance_id")
-        .agg(F.count("*").alias("n_folds"), (F.sum("score") / folds).alias("predicted_score"))
-        .where(F.col("n_folds") == folds)
-        .drop("n_folds")
+        .agg((sum(by_fold("score")) / folds).alias("predicted_score"), has_news.alias("has_news"))
+        .where(F.col("predicted_score").isNotNull() & F.col("has_news"))
+        .drop("has_news")
     )
     return sink.write(finished, "update")
 
 
+def crowded_ids(log: DataFrame, salts: int = _SALTS) -> dict[int, int]:
+    """The ids of a stored log that would overfill their ``salts`` tasks, and how many they need.
+
+    Each holds more than a task's share of the rows, so there are fewer than shuffle partitions.
+    """
+    parts = salts * int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = F.ceil(F.count("*") * parts / max(log.count(), parts)).alias("needed")
+    return dict(log.groupBy("instance_id").agg(needed).where(F.col("needed") > salts).collect())
+
+
 def monitor_scores(
-    scores: DataFrame, log: DataFrame, sink: Sink, salts: int = 4, folds: int = FOLDS
+    scores: DataFrame,
+    log: DataFrame,
+    sink: Sink,
+    salts: int = _SALTS,
+    crowded: Mapping[int, int] | None = None,
+    folds: int = FOLDS,
 ) -> StreamingQuery:
     """Match fold scores with labelled impressions, whichever comes first, and keep hourly sums.
 
     The log rows of one id are spread over ``salts`` join keys, each with a copy of the id's few
-    scores. ``salts`` must stay the same for the life of the sink's folder.
+    scores. ``crowded``, from :func:`crowded_ids`, spreads some ids as far as the whole cluster.
+    The state depends on both, so the first start notes them and restarts use what it noted.
     """
+    offered = json.dumps([salts, list((crowded or {}).items())])
+    salts, spread = json.loads(sink.note(log.sparkSession, "salts", offered))
+    own_salts = literal_map(dict(spread)).cast("map<bigint, int>")[F.col("instance_id")]
+    n_salts = F.coalesce(own_salts, F.lit(salts))
     labels = with_known_click(log).select(
         "instance_id",
-        F.pmod(F.hash("row_no"), F.lit(salts)).alias("salt"),
+        F.pmod(F.hash("row_no"), n_salts).alias("salt"),
         period_start(HOUR).alias("hour_start"),
         "click",
     )
-    copies = _first_reports(scores, folds).withColumn("salt", F.explode(F.lit(list(range(salts)))))
+    copies = (
+        usable_scores(scores, folds)
+        .dropDuplicates(["run_name", "instance_id", "fold"])
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    )
 
     def add_to_stored(matches: DataFrame) -> DataFrame:
         sums = matches.groupBy(*_MONITOR_KEY).agg(

@@ -12,7 +12,6 @@ from clickloom.operators.dictionary import leading_makes, with_make_bucket
 from clickloom.operators.prepare import clean_impressions, name_log, project_roles
 from clickloom.operators.rates import lookup_rate, melt_pairs, pooled_ctr
 from clickloom.settings import RATE_PAIRS, FeatureSpec, RatePair
-from clickloom.sources import files
 from clickloom.streaming.sink import Sink
 
 
@@ -38,9 +37,8 @@ def score_arrivals(log: DataFrame, sink: Sink, model_dir: str) -> StreamingQuery
 
     The first start notes the model's version, so a restart uses it even if a newer one exists.
     """
-    spark, note = log.sparkSession, f"{sink.folder}/model_version"
-    pinned = files.read_text(spark, note) if files.exists(spark, note) else None
-    scorer = load_scorer(spark, model_dir, pinned)
-    if pinned is None:
-        files.publish_text(spark, note, scorer.version)
+    spark = log.sparkSession
+    scorer = load_scorer(spark, model_dir)
+    if (noted := sink.note(spark, "model_version", scorer.version)) != scorer.version:
+        scorer = load_scorer(spark, model_dir, noted)
     return sink.write(log, "append", per_batch=scorer.score)

@@ -1,7 +1,7 @@
 """Writing a stream to a stored table exactly once.
 
 No job here sets a watermark: impressions arrive days late and must still count. State therefore
-grows with the number of keys, and belongs in Spark's RocksDB state store on a large stream.
+grows with the number of keys, so it is kept in RocksDB unless the session names another store.
 """
 
 from __future__ import annotations
@@ -12,8 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from clickloom.sources import files
 from clickloom.sources.versions import IncrementalTable
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class Sink:
@@ -34,13 +38,30 @@ class Sink:
         """The job's result as of its last finished batch."""
         return self.table(spark).read()
 
+    def note(self, spark: SparkSession, name: str, value: str) -> str:
+        """Record a choice that must outlast restarts. Returns the value that was recorded first."""
+        path = f"{self.folder}/{name}"
+        if not files.exists(spark, path):
+            files.publish_text(spark, path, value)
+        return files.read_text(spark, path)
+
     def start(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
-        """Call ``handle`` for each batch. After a stop, the last batch may come a second time."""
+        """Call ``handle`` for each batch. After a stop, the last batch may come a second time.
+
+        The temporary tables that ``handle`` makes are removed as soon as it returns.
+        """
+
+        def handle_and_clean_up(batch: DataFrame, batch_id: int) -> None:
+            with files.temporary_scope():
+                handle(batch, batch_id)
+
+        settings = stream.sparkSession.conf
+        settings.set(STATE_STORE_SETTING, settings.get(STATE_STORE_SETTING, _ROCKSDB))
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
-            stream.writeStream.foreachBatch(handle)
+            stream.writeStream.foreachBatch(handle_and_clean_up)
             .outputMode(mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)

@@ -9,11 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from clickloom.jobs.ingest import LogArchive
+from clickloom.jobs.ingest import FileChangedError, LogArchive
 from clickloom.operators.validation import find_violations
 from clickloom.plans.reshape import local_frame
 from clickloom.schema import SchemaError
 from clickloom.sources.delimited import audit_files, read_lines
+from clickloom.sources.inferred import InferredTables
 from clickloom.sources.logs import read_log
 from clickloom.sources.score_files import SCORE_FILE_SCHEMA, read_scores, write_scores
 from tests.compare import assert_same_rows
@@ -63,7 +64,7 @@ def test_a_folder_and_the_table_of_its_lines_load_alike(spark, tmp_path):
     for table in (LogArchive.accepted, LogArchive.quarantined):
         assert_same_rows(table(from_folder).drop("line_id"), table(from_lines).drop("line_id"))
     overlong = from_folder.quarantined().where("reason = 'too_many_fields'").collect()
-    assert overlong == [(10, "short.tsv", ODD_FILES["short.tsv"][9], "too_many_fields")]
+    assert overlong == [(9, "short.tsv", ODD_FILES["short.tsv"][9], "too_many_fields")]
 
 
 def test_no_line_is_loaded_twice(spark, tmp_path, log_rows):
@@ -81,6 +82,47 @@ def test_no_line_is_loaded_twice(spark, tmp_path, log_rows):
     assert [row.line_text for row in archive.quarantined().collect()] == ["junk"]
 
 
+def test_equal_names_in_two_folders_are_two_files(spark, tmp_path, log_rows):
+    archive = LogArchive(spark, f"{tmp_path}/archive")
+    for day, rows in {"day1": log_rows[:3], "day2": log_rows[3:7]}.items():
+        assert archive.load(write_files(tmp_path / "in" / day, {"part-0.tsv": as_delimited(rows)}))
+    assert not archive.load(f"{tmp_path}/in") and not archive.load(f"{tmp_path}/in/day2/part-0.tsv")
+    loaded = archive.accepted().select("line_id", "instance_id").collect()
+    assert sorted(loaded) == [(no + 1, row["instance_id"]) for no, row in enumerate(log_rows[:7])]
+
+
+@pytest.mark.parametrize("replacement", [slice(3, 8), slice(0, 2)])
+def test_a_replaced_or_shortened_file_is_refused(spark, tmp_path, log_rows, replacement):
+    archive = LogArchive(spark, f"{tmp_path}/archive")
+    archive.load(write_files(tmp_path / "in", {"a.tsv": as_delimited(log_rows[:3])}))
+    with pytest.raises(FileChangedError, match="in/a.tsv"):
+        archive.load(write_files(tmp_path / "in", {"a.tsv": as_delimited(log_rows[replacement])}))
+    assert archive.accepted().count() == 3
+
+
+def test_files_without_a_schema_keep_and_type_all_their_columns(spark, tmp_path):
+    header = "id\trate\tflag\tID\tnone"
+    lines = [header, "+7\t1E3\tTRUE\t1\tNA", header, "07\t.5\tfalse\tx"]
+    lines += ["1\t2\t3\t4\t5\t6", "NULL\t1000"]
+    tables = InferredTables(spark, f"{tmp_path}/tables")
+    tables.load(write_files(tmp_path / "in", {"a.tsv": lines, "b.tsv": ["only"], "c.tsv": [""]}))
+    assert sorted(tables.report().collect()) == [
+        ("a.tsv", 0, "id", "bigint", 3, 1, 1),
+        ("a.tsv", 1, "rate", "double", 3, 0, 2),
+        ("a.tsv", 2, "flag", "boolean", 3, 1, 2),
+        ("a.tsv", 3, "ID", "string", 3, 1, 2),
+        ("a.tsv", 4, "none", "double", 3, 3, 0),
+        ("b.tsv", 0, "only", "double", 0, 0, 0),
+    ]
+    typed = tables.table("a.tsv").orderBy("_line_id").select("id", "rate", "flag", "ID_3", "none")
+    assert typed.collect() == [
+        (7, 1000.0, True, "1", None),
+        (7, 0.5, False, "x", None),
+        (None, 1000.0, None, None, None),
+    ]
+    assert tables.table("b.tsv").isEmpty()
+
+
 def test_score_files_are_stamped_exact_and_never_overwritten(spark, tmp_path):
     rows = [(2**63 - 1, 1 / 3), (-7, 1e-300)]
     scores, run_time = local_frame(spark, rows, SCORE_FILE_SCHEMA), datetime(2025, 11, 5, 7, 9)

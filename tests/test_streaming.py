@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
 import pytest
 
 from clickloom.jobs.ingest import LogArchive
+from clickloom.plans.scratch import spill
 from clickloom.queries import streams_sql
 from clickloom.settings import RatePair
 from clickloom.sources.tables import read_table, stream_table
+from clickloom.sources.versions import IncrementalTable
 from clickloom.streaming import scores, serving, traffic
 from clickloom.streaming.landing import follow_landing_folder, landed_archive
-from clickloom.streaming.sink import Sink
+from clickloom.streaming.sink import STATE_STORE_SETTING, Sink
 from tests.compare import assert_same_rows, run_sql
-from tests.made_up import ODD_FILES, odd_tables, write_files, write_tables
+from tests.made_up import ODD_FILES, impression, odd_tables, write_files, write_tables
 from tests.stops import stopped_before_commit
 
 
@@ -93,11 +96,21 @@ def test_rate_features(spark, odd_dir, replay):
 def test_an_ensemble_score_is_released_once(replay):
     replay.run(lambda: scores.release_ensembles(replay.stream("shadow_scores"), replay.sink))
     replay.check(streams_sql.STREAM_FOLD_ENSEMBLE)
+    assert "RocksDB" in replay.spark.conf.get(STATE_STORE_SETTING)
+    assert len(list(Path(replay.sink.folder, "checkpoint", "state").glob("[0-9]*"))) == 1
 
 
-def test_scores_and_clicks_meet_in_either_order(spark, replay):
+def test_scores_and_clicks_meet_in_either_order(spark, odd_dir, replay):
     tables = ("shadow_scores", "train_log")
-    replay.run(lambda: scores.monitor_scores(*map(replay.stream, tables), replay.sink))
+    crowded = scores.crowded_ids(read_table(spark, odd_dir, "train_log"))
+    assert list(crowded) == [2**62 + 1] and crowded[2**62 + 1] >= 8
+    offers = iter([crowded])
+
+    def start():
+        streams = map(replay.stream, tables)
+        return scores.monitor_scores(*streams, replay.sink, crowded=next(offers, None))
+
+    replay.run(start)
     replay.check(streams_sql.STREAM_SCORE_MONITOR, scores.hourly_losses(spark, replay.sink))
 
 
@@ -118,6 +131,41 @@ def test_landed_files_are_archived_and_counted_once(spark, tmp_path):
 
     at_once, streamed = LogArchive(spark, f"{tmp_path}/at_once"), landed_archive(spark, sink)
     at_once.load(str(landing))
-    assert_same_rows(streamed.accepted(), at_once.accepted())
-    assert_same_rows(streamed.quarantined(), at_once.quarantined())
+    for table in (LogArchive.accepted, LogArchive.quarantined):
+        assert_same_rows(table(streamed).drop("line_id"), table(at_once).drop("line_id"))
+    line_ids = streamed.accepted().select("line_id").union(streamed.quarantined().select("line_id"))
+    assert line_ids.count() == line_ids.distinct().count()
     assert sorted(sink.read(spark).collect()) == [(1762387200, 6, 1), (1762394400, 1, 0)]
+
+
+def test_old_files_that_arrive_late_count_and_only_a_line_feed_ends_a_line(spark, tmp_path):
+    landed, tracked = Sink(f"{tmp_path}/landed"), Sink(f"{tmp_path}/tracked")
+    header = "instance_id\ttime\tcreative_width\tcreative_height\tmake\tclick\r"
+    for part, modified in enumerate([1_700_000_000, 1_000_000_000]):
+        landing = write_files(tmp_path / "in", {f"{part}.tsv": [header, "1\t5\t1\t1\tm\rx\t1\r"]})
+        data = write_tables(tmp_path / "data", {"train_log": [impression(part, click=1)]}, part)
+        for path in (f"{landing}/{part}.tsv", f"{data}/train_log.parquet/part-{part}.parquet"):
+            os.utime(path, (modified, modified))
+        follow_landing_folder(spark, landing, landed).awaitTermination()
+        traffic.track_hourly_ctr(stream_table(spark, data, "train_log"), tracked).awaitTermination()
+    assert landed.read(spark).collect() == [(0, 2, 2)]
+    assert_same_rows(tracked.read(spark), run_sql(streams_sql.STREAM_HOURLY_SLOT_CTR, data))
+
+
+def test_scratch_and_parts_stay_bounded_over_many_batches(spark, tmp_path):
+    for part in range(11):
+        write_tables(tmp_path / "data", {"train_log": [impression(part)]}, part)
+    table, scratch, part_counts = IncrementalTable(spark, f"{tmp_path}/t", max_parts=3), [], []
+
+    def store(batch, batch_id: int) -> None:
+        assert not any(Path(path.removeprefix("file:")).exists() for path in scratch)
+        rows = spill(batch)
+        scratch.extend(rows.inputFiles())
+        table.add(rows)
+        part_counts.append(len(table.folder.latest().manifest["parts"]))
+
+    reader = spark.readStream.schema("row_no bigint").option("maxFilesPerTrigger", 1)
+    stream = reader.parquet(f"{tmp_path}/data/train_log.parquet")
+    Sink(f"{tmp_path}/sink").start(stream, store).awaitTermination()
+    assert part_counts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3] and len(scratch) == 11
+    assert sorted(row.row_no for row in table.read().collect()) == list(range(11))
