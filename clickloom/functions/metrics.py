@@ -12,6 +12,10 @@ CLIP = 1e-15
 TIE_DECIMALS = 9
 
 
+class NotConvergedError(RuntimeError):
+    """A search for the lowest loss used up its steps without reaching it."""
+
+
 def clipped(probability: Column) -> Column:
     """A probability moved away from 0 and 1. Null stays null."""
     return (

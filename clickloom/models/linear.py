@@ -7,8 +7,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.functions.metrics import NotConvergedError
 from clickloom.functions.values import is_clicked
 
+_MAX_STEPS = 1000
+
 
 def logistic_scores(training: DataFrame, examples: DataFrame, l2: float = 5.0) -> DataFrame:
     """Score ``examples`` by a logistic regression on the unscaled sparse features.
@@ -20,8 +23,11 @@ def logistic_scores(training: DataFrame, examples: DataFrame, l2: float = 5.0) -
     if not 0 < n_clicks < n_rows:
         return examples.limit(0).withColumn("predicted_score", F.lit(None).cast("double"))
     regression = LogisticRegression(
-        regParam=l2 / n_rows, standardization=False, maxIter=1000, tol=1e-7
+        regParam=l2 / n_rows, standardization=False, maxIter=_MAX_STEPS, tol=1e-7
     )
-    scored = regression.fit(training).transform(examples)
+    model = regression.fit(training)
+    if model.summary.totalIterations >= _MAX_STEPS:
+        raise NotConvergedError(f"the linear model still improves after {_MAX_STEPS} steps")
+    scored = model.transform(examples)
     click_probability = vector_to_array("probability")[1].alias("predicted_score")
     return scored.select(*examples.columns, click_probability)

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from itertools import combinations, combinations_with_replacement
+from operator import add, mul
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.metrics import clipped, row_loss
-from clickloom.plans.reshape import local_frame
+from clickloom.functions.metrics import NotConvergedError, clipped, row_loss
+from clickloom.plans.reshape import literal_array, local_frame
 from clickloom.plans.scratch import materialize
 
-# Each run becomes a column or an output of its own, so there is a limit to how many there can be.
-MAX_RUNS = 200
-
 # The search ends once the loss is provably within this share of the lowest possible.
 _TOLERANCE = 1e-6
 _MAX_STEPS = 100
@@ -23,87 +22,78 @@ _STEP_SIZES = (1.0, 0.9, 0.5, 0.2, 0.05, 0.005)
 
 def run_names(scores: DataFrame) -> list[str]:
     """The runs in a table of scores, in code point order."""
-    runs = scores.select("run_name").distinct().orderBy("run_name").take(MAX_RUNS + 1)
-    if len(runs) > MAX_RUNS:
-        raise ValueError(f"scores of more than {MAX_RUNS} runs; choose the runs to work on first")
-    return [run["run_name"] for run in runs]
-
-
-def _side_by_side(matched: DataFrame, runs: list[str]) -> DataFrame:
-    """One row per id, with its click and the score of run ``n`` in column ``p<n>``."""
-    scores = (
-        F.max(F.when(F.col("run_name") == run, F.col("predicted_score"))).alias(f"p{no}")
-        for no, run in enumerate(runs)
-    )
-    return matched.groupBy("instance_id").agg(F.max("click").alias("click"), *scores)
+    return sorted(run["run_name"] for run in scores.select("run_name").distinct().collect())
 
 
 def _loss(probability: Column) -> Column:
     return row_loss(F.col("click"), probability)
 
 
-def paired_differences(matched: DataFrame, runs: list[str]) -> DataFrame:
+def _by_run(value: Column) -> Column:
+    """An aggregate: the ``(run_name, value)`` of one id, in the order of the runs."""
+    return F.sort_array(F.collect_list(F.struct("run_name", value.alias("value"))))
+
+
+def paired_differences(matched: DataFrame) -> DataFrame:
     """For every two runs: the mean difference in loss on their shared ids, and its standard error.
 
-    All comparisons are columns of one aggregation over one row per id.
+    Runs are paired within each id, and the pairs are summed before they are shuffled.
     """
-    schema = (
-        "first_run string, second_run string, n_ids bigint, first_loss double, "
-        "second_loss double, mean_diff double, std_error double"
-    )
-    none = local_frame(matched.sparkSession, [], schema)
-    if len(runs) < 2:
-        return none
-
-    def comparison(first: int, second: int) -> Column:
-        first_loss, second_loss = F.col(f"loss{first}"), F.col(f"loss{second}")
-        difference = first_loss - second_loss
-        measures = (
-            F.lit(runs[first]),
-            F.lit(runs[second]),
-            F.count(difference),
-            F.avg(F.when(second_loss.isNotNull(), first_loss)),
-            F.avg(F.when(first_loss.isNotNull(), second_loss)),
-            F.avg(difference),
-            F.try_divide(F.stddev_samp(difference), F.sqrt(F.count(difference))),
-        )
-        return F.struct(*(measure.alias(name) for measure, name in zip(measures, none.columns)))
-
-    numbers = range(len(runs))
+    first_loss, second_loss = F.col("first.value"), F.col("second.value")
+    difference = first_loss - second_loss
     return (
-        _side_by_side(matched, runs)
-        .select(*(_loss(F.col(f"p{no}")).alias(f"loss{no}") for no in numbers))
-        .agg(F.array(*(comparison(*two) for two in combinations(numbers, 2))).alias("all"))
-        .select(F.inline("all"))
-        .where(F.col("n_ids") > 0)
+        matched.groupBy("instance_id")
+        .agg(_by_run(_loss(F.col("predicted_score"))).alias("losses"))
+        .select("losses", F.posexplode("losses").alias("place", "first"))
+        .withColumn("second", F.explode(F.slice("losses", F.col("place") + 2, F.size("losses"))))
+        .withColumns({"first_run": F.col("first.run_name"), "second_run": F.col("second.run_name")})
+        .groupBy("first_run", "second_run")
+        .agg(
+            F.count("*").alias("n_ids"),
+            F.avg(first_loss).alias("first_loss"),
+            F.avg(second_loss).alias("second_loss"),
+            F.avg(difference).alias("mean_diff"),
+            (F.stddev_samp(difference) / F.sqrt(F.count("*"))).alias("std_error"),
+        )
     )
 
 
 def best_blend(matched: DataFrame, runs: list[str]) -> DataFrame:
-    """The weighted average of the runs that has the lowest log loss on the ids they all scored."""
+    """The weighted average of the runs that has the lowest log loss on the ids they all scored.
+
+    ``runs`` are in code point order. A step fetches one number for every two of them.
+    """
     schema = "run_name string, weight double, n_ids bigint, run_loss double, blend_loss double"
-    shared = materialize(_side_by_side(matched, runs).dropna().drop("instance_id"))
-    alone = (F.avg(_loss(F.col(f"p{no}"))) for no in range(len(runs)))
-    n_ids, *run_losses = shared.agg(F.count("*"), *alone).first()
+    shared = materialize(
+        matched.where(F.col("run_name").isin(runs))
+        .groupBy("instance_id", "click")
+        .agg(_by_run(F.col("predicted_score"))["value"].alias("scores"))
+        .where(F.size("scores") == len(runs))
+        .drop("instance_id")
+    )
+    n_ids = shared.count()
     if n_ids == 0:
         return local_frame(matched.sparkSession, [], schema)
+    alone = shared.agg(Summarizer.mean(array_to_vector(F.transform("scores", _loss)))).first()[0]
     weights, blend_loss = _minimise(shared, len(runs))
     report = [
-        (run, float(weight), n_ids, run_loss, blend_loss)
-        for run, weight, run_loss in zip(runs, weights, run_losses)
+        (run, float(weight), n_ids, float(run_loss), blend_loss)
+        for run, weight, run_loss in zip(runs, weights, alone)
     ]
     return local_frame(matched.sparkSession, report, schema)
 
 
 def _blend(weights: np.ndarray) -> Column:
-    return sum(F.col(f"p{no}") * float(weight) for no, weight in enumerate(weights))
+    terms = F.zip_with("scores", literal_array(weights.tolist(), "double"), mul)
+    return F.aggregate(terms, F.lit(0.0), add)
 
 
 def _minimise(shared: DataFrame, n_runs: int) -> tuple[np.ndarray, float]:
     """Newton's method on the simplex, with two aggregations per step."""
 
     def best_of(candidates: list[np.ndarray]) -> tuple[np.ndarray, float]:
-        losses = shared.agg(*(F.avg(_loss(_blend(weights))) for weights in candidates)).first()
+        blends = {f"blend_{no}": _blend(weights) for no, weights in enumerate(candidates)}
+        losses = shared.withColumns(blends).agg(*(F.avg(_loss(F.col(b))) for b in blends)).first()
         return min(zip(candidates, losses), key=lambda tried: tried[1])
 
     weights, loss = best_of([np.full(n_runs, 1 / n_runs)])
@@ -111,13 +101,13 @@ def _minimise(shared: DataFrame, n_runs: int) -> tuple[np.ndarray, float]:
         gradient, hessian = _derivatives(shared, weights)
         # The loss is convex, so no weights can gain more than the best corner promises.
         if gradient @ weights - gradient.min() <= _TOLERANCE * loss:
-            break
+            return weights, loss
         direction = _quadratic_minimum(weights, gradient, hessian) - weights
         moved, lower = best_of([weights + size * direction for size in _STEP_SIZES])
         if lower >= loss:
-            break
+            return weights, loss
         weights, loss = moved, lower
-    return weights, loss
+    raise NotConvergedError(f"the blend still improves after {_MAX_STEPS} steps")
 
 
 def _derivatives(shared: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -125,19 +115,17 @@ def _derivatives(shared: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np
         p = clipped(probability)
         return F.when(F.col("click") == 1, p).otherwise(1 - p)
 
-    numbers = range(len(weights))
-    ratios = shared.withColumn("blended", of_truth(_blend(weights))).select(
-        *((of_truth(F.col(f"p{no}")) / F.col("blended")).alias(f"r{no}") for no in numbers)
+    ratios = F.transform("scores", lambda score: of_truth(score) / of_truth(F.col("blended")))
+    products = array_to_vector(F.transform("ratios", lambda other: other * F.col("ratio")))
+    by_run = (
+        shared.withColumn("blended", _blend(weights))
+        .withColumn("ratios", ratios)
+        .select("ratios", F.posexplode("ratios").alias("run_no", "ratio"))
+        .groupBy("run_no")
+        .agg(F.avg("ratio"), Summarizer.mean(products))
     )
-    upper = list(combinations_with_replacement(numbers, 2))
-    means = ratios.agg(
-        *(F.avg(f"r{no}") for no in numbers),
-        *(F.avg(F.col(f"r{row}") * F.col(f"r{column}")) for row, column in upper),
-    ).first()
-    hessian = np.zeros((len(weights), len(weights)))
-    for (row, column), mean in zip(upper, means[len(weights) :]):
-        hessian[row, column] = hessian[column, row] = mean
-    return -np.array(means[: len(weights)]), hessian
+    _, means, rows = zip(*sorted(by_run.collect()))
+    return -np.array(means), np.array([row.toArray() for row in rows])
 
 
 def _quadratic_minimum(start: np.ndarray, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:

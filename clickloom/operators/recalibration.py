@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from clickloom.functions.metrics import CLIP, logit, row_loss, sigmoid
+from clickloom.functions.metrics import CLIP, NotConvergedError, logit, row_loss, sigmoid
 from clickloom.operators.evaluation import log_loss
 from clickloom.plans.reshape import local_frame
 from clickloom.plans.scratch import materialize
@@ -49,17 +49,14 @@ class _Search:
         self.promised_gain = -gradient @ self.step
 
 
-def fit_corrections(matched: DataFrame, runs: list[str]) -> DataFrame:
+def fit_corrections(matched: DataFrame) -> DataFrame:
     """Per run with both outcomes: the intercept and slope that minimise its corrected log loss.
 
     They are null if the run's scores separate the outcomes, because no minimum exists then. All
     runs are fitted together, with one aggregation per Newton step.
     """
-    points = materialize(
-        matched.where(F.col("run_name").isin(*runs)).select(
-            "run_name", "click", "predicted_score", logit(F.col("predicted_score")).alias("x")
-        )
-    )
+    log_odds = logit(F.col("predicted_score")).alias("x")
+    points = materialize(matched.select("run_name", "click", "predicted_score", log_odds))
     clicked, unclicked = (F.when(F.col("click") == click, F.col("x")) for click in (1, 0))
     overlap = (F.min(clicked) < F.max(unclicked)) & (F.max(clicked) > F.min(unclicked))
     summaries = (
@@ -81,6 +78,8 @@ def fit_corrections(matched: DataFrame, runs: list[str]) -> DataFrame:
             break
         for result in _evaluate(points, running):
             running[result["search_no"]].advance(result)
+    if unfinished := [search.run for search in searches if not search.finished]:
+        raise NotConvergedError(f"no correction for {unfinished[0]!r} in {_MAX_PASSES} passes")
 
     report = []
     for run, n_ids, loss_before, _ in summaries:

@@ -71,7 +71,7 @@ def score_calibration(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def compare_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether one ensemble's lower loss is more than noise, on impressions that both scored."""
-    return blending.paired_differences(_matched(spark, sf_dir), _runs(spark, sf_dir))
+    return blending.paired_differences(_matched(spark, sf_dir))
 
 
 def blend_run_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -81,4 +81,4 @@ def blend_run_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def recalibrate_run_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """An intercept and slope per ensemble that make its probabilities match observed clicks."""
-    return fit_corrections(_matched(spark, sf_dir), _runs(spark, sf_dir))
+    return fit_corrections(_matched(spark, sf_dir))

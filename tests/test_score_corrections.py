@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from clickloom.operators.blending import best_blend
+from clickloom.functions.metrics import NotConvergedError
+from clickloom.operators.blending import best_blend, paired_differences, run_names
 from clickloom.operators.evaluation import matched_scores
 from clickloom.operators.recalibration import fit_corrections
 from clickloom.plans.reshape import local_frame
@@ -89,12 +90,33 @@ def test_correction_of_a_timid_run_with_scores_of_exactly_zero(spark, wrongly_ce
     clicks = (rng.random(500) < 1 / (1 + np.exp(-2.5 * log_odds))).astype(int)
     scores = 1 / (1 + np.exp(-log_odds))
     scores[np.flatnonzero(clicks)[:wrongly_certain]] = 0
-    (fit,) = fit_corrections(as_matched(spark, clicks, a=scores), ["a"]).collect()
+    (fit,) = fit_corrections(as_matched(spark, clicks, a=scores)).collect()
     check_correction(fit, clicks, scores)
 
 
 def test_separating_runs_get_no_correction_and_one_sided_runs_no_row(spark):
     runs = {"apart": [0.1, 0.5, 0.5, 0.9], "reversed": [0.9, 0.8, 0.2, 0.1], "one_sided": [0.3]}
-    fits = fit_corrections(as_matched(spark, [0, 0, 1, 1], **runs), list(runs))
+    fits = fit_corrections(as_matched(spark, [0, 0, 1, 1], **runs))
     corrections = fits.select("run_name", "intercept", "slope", "loss_after").collect()
     assert sorted(corrections) == [("apart", None, None, None), ("reversed", None, None, None)]
+
+
+def test_there_is_no_limit_to_the_number_of_runs(spark):
+    rng = np.random.default_rng(2)
+    clicks, scores = np.arange(40) % 2, rng.uniform(0.2, 0.8, (201, 40))
+    matched = as_matched(spark, clicks, **{f"run{no:03}": run for no, run in enumerate(scores)})
+    assert paired_differences(matched).count() == 201 * 200 // 2
+    assert fit_corrections(matched).where("loss_after <= loss_before").count() == 201
+    blend = best_blend(matched, run_names(matched)).toPandas()
+    assert blend["blend_loss"][0] == approx(log_loss(clicks, blend["weight"].to_numpy() @ scores))
+    assert blend["blend_loss"][0] <= blend["run_loss"].min()
+
+
+def test_an_unfinished_search_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr("clickloom.operators.blending._MAX_STEPS", 1)
+    monkeypatch.setattr("clickloom.operators.recalibration._MAX_PASSES", 1)
+    matched = as_matched(spark, [0, 1, 0, 1], a=[0.1, 0.3, 0.4, 0.9], b=[0.5, 0.9, 0.2, 0.3])
+    with pytest.raises(NotConvergedError):
+        best_blend(matched, ["a", "b"])
+    with pytest.raises(NotConvergedError):
+        fit_corrections(matched)
