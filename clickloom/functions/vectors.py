@@ -1,4 +1,4 @@
-"""Conversions between arrays of feature cells and MLlib's sparse vectors."""
+"""Turning arrays of feature cells into MLlib's sparse vectors."""
 
 from __future__ import annotations
 
@@ -26,10 +26,3 @@ def sparse_vector(cells: Column, width: int) -> Column:
         cells["feature_value"].alias("values"),
     )
     return F.from_json(F.to_json(F.struct(parts.alias("vector"))), _VECTOR_HOLDER)["vector"]
-
-
-def vector_cells(vector: str) -> Column:
-    """The ``(feature_idx, feature_value)`` structs of a sparse vector."""
-    parts = F.unwrap_udt(vector)
-    cells = F.arrays_zip(parts["indices"], parts["values"])
-    return cells.cast("array<struct<feature_idx: int, feature_value: double>>")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from clickloom.functions.values import split_name
 from clickloom.operators.features import fit_features
 from clickloom.operators.prepare import ROW_ORDER, Holdout
-from clickloom.operators.selection import chi2_scores, select_percentile, selected_matrix
+from clickloom.operators.selection import chi2_scores, select_percentile, selected_features
 from clickloom.plans.lookup import join_stats
 from clickloom.plans.ranking import number_rows
 from clickloom.settings import FeatureSpec
@@ -33,5 +33,5 @@ def write_selected_matrix(
     features = fit_features(rows, spec)
     selection = select_percentile(chi2_scores(features.label_totals(), rows), percentile)
     write_table(join_stats(features.layout.catalog, selection, ["feature_idx"]), f"{path}/mapping")
-    cells = selected_matrix(features, selection).cells
+    cells = selected_features(features, selection).matrix().cells
     return write_by_split(cells.withColumnRenamed("feature_idx", "selected_idx"), f"{path}/cells")

@@ -1,17 +1,8 @@
-"""Gradient-boosted click models, with the trees grown by MLlib.
+"""Gradient-boosted click models, fitted, applied and stored by MLlib.
 
-MLlib's own booster does not suit this data. It bins every feature of every row into a dense array
-although the features grow with the log, it spends one Spark job on each level of each tree, and it
-can neither wait out a plateau nor continue a fit. So boosting runs here in stages of a few rounds:
-
-1. One aggregation over the sparse cells scores all features against the current errors.
-2. A random forest grows the stage's trees on the most promising ones, in shared passes.
-3. One aggregation gives every leaf its regularised Newton step.
-4. The rows' margins are advanced, and the losses after each of the rounds are measured.
-
-No feature is ever ruled out: one that misses a stage competes again in the next. The trees of a
-stage see the same errors and differ in their samples of rows and features; with one round per
-stage this is ordinary Newton boosting.
+Every round grows one tree on the gradients that the rounds before it left. MLlib bins each row into
+a dense array and spends a Spark job on each level of each tree, so the trees are grown on a
+stratified sample of at most ``Boosting.fit_rows`` rows. Losses and scores cover every row.
 """
 
 from __future__ import annotations
@@ -19,66 +10,64 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.metrics import row_loss, sigmoid
-from clickloom.models.forest import FOREST_SCHEMA, Forest, summed_log_odds
-from clickloom.models.stage import fit_stage
-from clickloom.plans.iteration import LoopState
-from clickloom.plans.reshape import local_frame
 from clickloom.plans.scratch import materialize
 from clickloom.schema import SORT_KEY
 from clickloom.settings import Boosting
 
-# A task should have enough rows to be worth starting, and no more binned values than it can cache.
-_MIN_TASK_ROWS = 20_000
-_MAX_TASK_VALUES = 64 * 2**20
+CURVE_SCHEMA = "round_no int, train_loss double, valid_loss double, is_best boolean"
+
+# A task holds no more binned values than it can cache.
+_MAX_TASK_VALUES = 32 * 2**20
 
 
 @dataclass(frozen=True)
 class ClickModel:
-    """The log odds of the training click rate, and the forests that correct them."""
+    """Boosted trees, and the slicer that passes them the features that could be split on."""
 
-    intercept: float
-    forests: list[Forest]
+    slicer: VectorSlicer
+    trees: GBTClassificationModel
 
     @property
     def rounds(self) -> int:
-        return sum(len(forest.roots) for forest in self.forests)
+        return self.trees.getNumTrees
+
+    def predict(self, examples: DataFrame, name: str = "predicted_score") -> DataFrame:
+        """Add each example's click probability."""
+        scored = self.trees.transform(self.slicer.transform(examples))
+        return scored.select(*examples.columns, vector_to_array("probability")[1].alias(name))
 
-    def predict(self, examples: DataFrame) -> DataFrame:
-        """Add each example's click probability as ``predicted_score``."""
-        return examples.withColumn("predicted_score", probabilities([self])[0])
+    def losses(self, examples: DataFrame) -> list[float]:
+        """The mean log loss of labelled examples after each round. MLlib reports twice that."""
+        doubled = self.trees.evaluateEachIteration(self.slicer.transform(examples))
+        return [loss / 2 for loss in doubled]
 
     def as_of(self, round_no: int) -> ClickModel:
-        """The model made of the first ``round_no`` trees."""
-        kept = []
-        for forest in self.forests:
-            if round_no > 0:
-                kept.append(forest._replace(roots=forest.roots[:round_no]))
-            round_no -= len(forest.roots)
-        return ClickModel(self.intercept, kept)
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model as a new Parquet table with one row per stage."""
-        stages = ((no, self.intercept, *forest) for no, forest in enumerate(self.forests))
-        schema = f"stage_no int, intercept double, {FOREST_SCHEMA}"
-        local_frame(spark, stages, schema).write.parquet(path)
+        """The model made of the first ``round_no`` trees, by a constructor that only Scala has."""
+        jvm, whole = SparkSession.active()._jvm, self.trees._java_obj
+        shorter = jvm.org.apache.spark.ml.classification.GBTClassificationModel(
+            whole.uid(), whole.trees()[:round_no], whole.treeWeights()[:round_no]
+        )
+        column = self.slicer.getOutputCol()
+        shorter.setFeaturesCol(column)
+        return ClickModel(self.slicer, GBTClassificationModel(shorter).setFeaturesCol(column))
+
+    def save(self, path: str) -> None:
+        """Write the model to a new folder, as an MLlib pipeline."""
+        PipelineModel([self.slicer, self.trees]).save(path)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> ClickModel:
+    def load(cls, path: str) -> ClickModel:
         """Read a saved model."""
-        stages = sorted(spark.read.parquet(path).collect())
-        return cls(stages[0]["intercept"], [Forest(*stage[2:]) for stage in stages])
-
-
-def probabilities(models: Sequence[ClickModel]) -> Column:
-    """An array with each model's click probability for ``features``."""
-    corrections = summed_log_odds([model.forests for model in models])
-    intercepts = F.lit([model.intercept for model in models])
-    return F.zip_with(intercepts, corrections, lambda start, change: sigmoid(start + change))
+        return cls(*PipelineModel.load(path).stages)
 
 
 @dataclass(frozen=True)
@@ -94,6 +83,11 @@ class ValidatedModel:
     def best_loss(self) -> float:
         return self.valid_losses[self.best_round - 1]
 
+    def curve(self) -> list[tuple[int, float, float, bool]]:
+        """The rows of ``CURVE_SCHEMA``."""
+        rounds = enumerate(zip(self.train_losses, self.valid_losses), start=1)
+        return [(round_no, *losses, round_no == self.best_round) for round_no, losses in rounds]
+
 
 def best_iteration(losses: Sequence[float], patience: int) -> tuple[int, int | None]:
     """The best round, and the one at which ``patience`` ran out, if it did. Rounds count from 1."""
@@ -106,75 +100,86 @@ def best_iteration(losses: Sequence[float], patience: int) -> tuple[int, int | N
     return best, None
 
 
-@dataclass(frozen=True)
-class TrainingSet:
-    """Labelled examples in a fixed layout, which any number of models can share.
-
-    MLlib samples rows by position, so this is what makes a fit repeatable, also after a retry.
-    """
-
-    frame: DataFrame
-
-    @classmethod
-    def of(cls, examples: DataFrame, boosting: Boosting) -> TrainingSet:
-        """Lay examples out in as many tasks as their number calls for."""
-        n_rows, cores = examples.count(), examples.sparkSession.sparkContext.defaultParallelism
-        needed = math.ceil(n_rows * boosting.stage_features / _MAX_TASK_VALUES)
-        tasks = max(2, min(cores, n_rows // _MIN_TASK_ROWS), needed)
-        laid_out = examples.repartition(tasks, *SORT_KEY).sortWithinPartitions(*SORT_KEY)
-        return cls(materialize(laid_out))
-
-
-def fit_trees(examples: DataFrame, boosting: Boosting = Boosting()) -> ClickModel:
-    """Boost on labelled examples for ``boosting.rounds``, or until nothing is left to gain."""
-    return _boost(TrainingSet.of(examples, boosting), F.lit(False), boosting)[0]
+def fit_trees(
+    examples: DataFrame, boosting: Boosting = Boosting(), among: Sequence[range] | None = None
+) -> ClickModel:
+    """Boost on labelled examples for ``boosting.rounds``, on all features or those ``among``."""
+    return _grow(*_prepare(examples, boosting, among), boosting, boosting.rounds)
 
 
 def fit_with_early_stopping(
-    examples: TrainingSet, validates: Column, boosting: Boosting = Boosting()
+    training: DataFrame, validation: DataFrame, boosting: Boosting = Boosting()
 ) -> ValidatedModel:
-    """Boost until ``patience`` rounds bring no gain, and keep the best round.
+    """Boost until ``patience`` rounds bring no gain on ``validation``, and keep the best round.
 
-    The examples for which ``validates`` holds measure the gain and are not trained on.
+    MLlib can neither wait out a plateau nor continue a fit. A fit that ends before the patience
+    does is therefore repeated with twice the rounds, which grows the same leading trees.
     """
-    if examples.frame.where(validates).isEmpty():
+    if validation.isEmpty():
         raise ValueError("there are no labelled rows to validate on")
-    model, *curves = _boost(examples, validates, boosting)
-    # Once nothing is left to gain, the remaining rounds add no tree and the losses stay level.
-    train_losses, valid_losses = (c + c[-1:] * (boosting.rounds - len(c)) for c in curves)
-    best, stop = best_iteration(valid_losses, boosting.patience)
-    return ValidatedModel(model.as_of(best), best, train_losses[:stop], valid_losses[:stop])
-
-
-def _boost(
-    examples: TrainingSet, validates: Column, boosting: Boosting
-) -> tuple[ClickModel, list[float], list[float]]:
-    n_rows, n_clicks = examples.frame.where(~validates).agg(F.count("*"), F.sum("label")).first()
-    if n_rows == 0:
+    slicer, sample = _prepare(training, boosting)
+    rounds = min(boosting.first_rounds, boosting.rounds)
+    while True:
+        model = _grow(slicer, sample, boosting, rounds)
+        valid_losses = model.losses(validation)
+        best, stop = best_iteration(valid_losses, boosting.patience)
+        if stop or rounds == boosting.rounds:
+            curves = (model.losses(training)[:stop], valid_losses[:stop])
+            return ValidatedModel(model.as_of(best), best, *curves)
+        rounds = min(2 * rounds, boosting.rounds)
+
+
+def stratified_sample(examples: DataFrame, max_rows: int, seed: int) -> DataFrame:
+    """At most ``max_rows`` examples in the proportions of their labels, by a hash of their keys."""
+    counts = dict(examples.groupBy("label").count().collect())
+    if not counts:
         raise ValueError("there are no labelled rows to train on")
-    model = ClickModel(math.log((n_clicks + 0.5) / (n_rows - n_clicks + 0.5)), [])
-    start = examples.frame.select(
-        "label", "features", validates.alias("validates"), F.lit([model.intercept]).alias("margins")
+    total = sum(counts.values())
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *SORT_KEY), 11) / 2**53
+
+    def stratum(label: int) -> DataFrame:
+        quota = counts[label] * min(max_rows, total) // total
+        # A generous cut on the draw spares the sort all but a few times the quota.
+        likely = (F.col("label") == label) & (draw < (2 * quota + 100) / counts[label])
+        return examples.where(likely).orderBy(draw, *SORT_KEY).limit(quota)
+
+    return reduce(DataFrame.union, map(stratum, counts))
+
+
+def _prepare(
+    examples: DataFrame, boosting: Boosting, among: Sequence[range] | None = None
+) -> tuple[VectorSlicer, DataFrame]:
+    """The sample, without the features that are nonzero in too few rows to fill a leaf."""
+    sample = materialize(
+        stratified_sample(
+            examples.select(*SORT_KEY, "label", "features"), boosting.fit_rows, boosting.seed
+        )
     )
-
-    train_losses, valid_losses = [], []
-    with LoopState(start) as state:
-        while model.rounds < boosting.rounds:
-            forest, advanced = fit_stage(state.frame, model.rounds, boosting)
-            model.forests.append(forest)
-            loss_before = train_losses[-1] if train_losses else math.inf
-            for row in sorted(state.advance(advanced, _losses_by_round)):
-                (valid_losses if row["validates"] else train_losses).append(row["loss"])
-            exhausted = 2 * n_rows * (loss_before - train_losses[-1]) < boosting.min_gain
-            if exhausted or best_iteration(valid_losses, boosting.patience)[1]:
-                break
-    return model, train_losses, valid_losses
-
-
-def _losses_by_round(rows: DataFrame) -> DataFrame:
-    return (
-        rows.select("validates", "label", F.posexplode("margins").alias("tree_no", "margin"))
-        .withColumn("probability", sigmoid(F.col("margin")))
-        .groupBy("validates", "tree_no")
-        .agg(F.avg(row_loss(F.col("label"), F.col("probability"))).alias("loss"))
+    supports = sample.select(F.explode(F.unwrap_udt("features")["indices"])).groupBy("col").count()
+    splittable = supports.where(F.col("count") >= boosting.min_leaf_rows)
+    columns = sorted(column for column, _ in splittable.collect())
+    if among is not None:
+        columns = [column for column in columns if any(column in span for span in among)]
+    # MLlib needs a column even if none can be split on.
+    unsplit = [among[0].start if among else 0]
+    slicer = VectorSlicer(inputCol="features", outputCol="splittable", indices=columns or unsplit)
+
+    # MLlib draws rows by position, so only a fixed layout gives the same trees on every cluster.
+    tasks = sample.count() * len(columns) // _MAX_TASK_VALUES + 1
+    laid_out = sample.repartition(tasks, *SORT_KEY).sortWithinPartitions(*SORT_KEY)
+    return slicer, materialize(slicer.transform(laid_out).select("label", "splittable"))
+
+
+def _grow(slicer: VectorSlicer, sample: DataFrame, boosting: Boosting, rounds: int) -> ClickModel:
+    booster = GBTClassifier(
+        featuresCol=slicer.getOutputCol(),
+        maxIter=rounds,
+        stepSize=boosting.learning_rate,
+        maxDepth=math.ceil(math.log2(boosting.leaves)),
+        minInstancesPerNode=boosting.min_leaf_rows,
+        maxBins=boosting.bins,
+        subsamplingRate=boosting.row_share,
+        featureSubsetStrategy=str(float(boosting.feature_share)),
+        seed=boosting.seed,
     )
+    return ClickModel(slicer, booster.fit(sample))

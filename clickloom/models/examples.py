@@ -1,47 +1,54 @@
-"""Examples: one row per impression, with its label and a sparse ``features`` vector."""
+"""Examples: one row per impression, with its label and a sparse ``features`` vector.
+
+An impression stays one row. It picks up the cells of each block that is small enough to broadcast
+where it lies. Only tags and the blocks that are too large are joined in long form and regrouped.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-from operator import add, or_
+from collections.abc import Collection, Mapping
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.vectors import sparse_vector, vector_cells
-from clickloom.operators.features import FeatureMatrix
+from clickloom.functions.values import category_value
+from clickloom.functions.vectors import sparse_vector
+from clickloom.operators.blocks import ENTRY_KEY, blocks_of, row_keys
+from clickloom.operators.features import FeatureMap
 from clickloom.operators.folds import assign_folds
 from clickloom.operators.prepare import split_labelled
+from clickloom.plans.lookup import lookup, smallest_parts
 from clickloom.schema import ROW_KEY, SORT_KEY
 from clickloom.settings import FOLDS, SEED
 
 
-def to_examples(matrix: FeatureMatrix, rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Gather the cells of each of ``rows`` in a vector. A row without cells gets an empty one.
-
-    The rows' own columns travel through the same shuffle as the cells, so no join is needed.
-    """
-    own = ("instance_id", "label", *carry)
-    cell = F.struct("feature_idx", "feature_value").alias("cell")
-    return (
-        matrix.cells.select(*ROW_KEY, cell)
-        .unionByName(rows.select(*ROW_KEY, *own), allowMissingColumns=True)
-        .groupBy(*SORT_KEY)
-        .agg(
-            *(F.max(name).alias(name) for name in own),
-            sparse_vector(F.sort_array(F.collect_list("cell")), matrix.width).alias("features"),
-        )
-    )
+def to_examples(features: FeatureMap, rows: DataFrame, carry: Collection[str] = ()) -> DataFrame:
+    """The vector of each cleaned impression. A row that sets no feature gets an empty one."""
+    layout, own = features.layout, (*SORT_KEY, "instance_id", "label", *carry)
+    blocks, rows = dict(enumerate(blocks_of(layout.spec))), layout.with_make_bucket(rows)
+    numerics = {no: block.name for no, block in blocks.items() if block.kind == "numeric"}
+    keyed = [no for no, block in blocks.items() if block.keys]
+    in_place = {no: blocks[no].keys for no in smallest_parts(features.entries, "block_no", keyed)}
+
+    parts = [_numeric_cells(layout.offsets, no, name) for no, name in numerics.items()]
+    if long_form := blocks.keys() - numerics.keys() - in_place.keys():
+        rows = rows.join(_regrouped_cells(features, rows, long_form), list(SORT_KEY), "left")
+        parts.append("regrouped_cells")
+    rows = _with_block_cells(rows, features.entries.frame, in_place)
+    parts += (f"cells_{no}" for no in in_place)
+
+    cells = F.sort_array(F.flatten(F.array_compact(F.array(*parts)))).alias("cells")
+    vector = sparse_vector(F.col("cells"), layout.width).alias("features")
+    return rows.select(*own, cells).select(*own, vector)
 
 
 def to_folded_examples(
-    matrix: FeatureMatrix, rows: DataFrame, folds: int = FOLDS, seed: int = SEED
+    features: FeatureMap, rows: DataFrame, folds: int = FOLDS, seed: int = SEED
 ) -> DataFrame:
     """The same with a stratified ``fold`` for labelled rows. Only their keys are sorted for it."""
-    labelled, unlabelled = split_labelled(rows.select(*ROW_KEY, "instance_id", "label"))
-    keys = assign_folds(labelled, folds, seed).unionByName(unlabelled, allowMissingColumns=True)
-    return to_examples(matrix, keys, carry=["fold"])
+    dealt = assign_folds(split_labelled(rows)[0].select(*ROW_KEY, "label"), folds, seed)
+    return to_examples(features, rows.join(dealt.drop("label"), list(SORT_KEY), "left"), ["fold"])
 
 
 def describe_vectors(examples: DataFrame) -> DataFrame:
@@ -56,11 +63,47 @@ def describe_vectors(examples: DataFrame) -> DataFrame:
     )
 
 
-def keep_spans(examples: DataFrame, spans: Sequence[range], width: int) -> DataFrame:
-    """Zero every feature outside ``spans``, so one matrix can serve several choices of blocks."""
+def _cell(index: Column, value: Column) -> Column:
+    return F.struct(index.cast("bigint").alias("feature_idx"), value.alias("feature_value"))
+
+
+def _entry_cells() -> Column:
+    return F.collect_list(_cell(F.col("feature_idx"), F.col("weight")))
+
+
+def _numeric_cells(offsets: list[int], block_no: int, column: str) -> Column:
+    """A numeric's one cell, unless it is 0 or its feature was not selected."""
+    start, stop, value = *offsets[block_no : block_no + 2], F.col(column).cast("double")
+    return F.when((value != 0) & F.lit(start < stop), F.array(_cell(F.lit(start), value)))
 
-    def is_kept(cell: Column) -> Column:
-        return reduce(or_, (cell["feature_idx"].between(s.start, s.stop - 1) for s in spans))
 
-    kept = F.filter(vector_cells("features"), is_kept)
-    return examples.withColumn("features", sparse_vector(kept, width))
+def _regrouped_cells(features: FeatureMap, rows: DataFrame, block_nos: set[int]) -> DataFrame:
+    keys = row_keys(rows, blocks_of(features.layout.spec), SORT_KEY, only=block_nos)
+    entries = features.entries.where(F.col("block_no").isin(*block_nos))
+    found = lookup(keys, entries, ENTRY_KEY)
+    return found.groupBy(*SORT_KEY).agg(_entry_cells().alias("regrouped_cells"))
+
+
+def _with_block_cells(
+    rows: DataFrame, entries: DataFrame, blocks: Mapping[int, tuple[str, ...]]
+) -> DataFrame:
+    """Add ``cells_<n>`` per block. The joins are alike, so that they share a single broadcast."""
+
+    def entry(block_no: Column, key: Column, sub_key: Column = F.lit("")) -> Column:
+        return F.concat_ws("=", block_no, F.length(key), key, sub_key)
+
+    table = (
+        entries.where(F.col("block_no").isin(*blocks))
+        .groupBy(entry(*map(F.col, ENTRY_KEY)))
+        .agg(_entry_cells())
+    )
+    rows = rows.withColumns(
+        {
+            f"entry_{no}": entry(F.lit(no), *(category_value(rows, column) for column in columns))
+            for no, columns in blocks.items()
+        }
+    )
+    for no in blocks:
+        cells = F.broadcast(table.toDF(f"entry_{no}", f"cells_{no}"))
+        rows = rows.join(cells, f"entry_{no}", "left")
+    return rows

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -67,13 +67,18 @@ def with_lenders(blocks: Sequence[Block]) -> list[Block]:
     return list(dict.fromkeys([*blocks, *(b.slots_from for b in blocks if b.slots_from)]))
 
 
-def row_keys(rows: DataFrame, blocks: Sequence[Block], keep: Sequence[str]) -> DataFrame:
+def row_keys(
+    rows: DataFrame, blocks: Sequence[Block], keep: Sequence[str], only: Collection[int] = ()
+) -> DataFrame:
     """``ENTRY_KEY`` and ``scale`` for each row and block, and in the tag block for each token.
 
     A numeric block has a single, empty key, which the row's value scales. Other scales are 1.
+    ``only`` names the numbers of the blocks wanted, if not all are.
     """
     keyed, numeric, parts = {}, {}, []
     for no, block in enumerate(blocks):
+        if only and no not in only:
+            continue
         if block.kind == "tag":
             token = each_distinct_token(block.name).alias("key")
             parts.append(rows.select(*keep, F.lit(no).alias("block_no"), token))

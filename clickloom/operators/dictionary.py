@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.values import category_value, is_clicked, is_labelled
 from clickloom.operators.prepare import ROW_ORDER
-from clickloom.plans.lookup import lookup
+from clickloom.plans.lookup import lookup, smallest_parts
 from clickloom.plans.ranking import Numbered, number_rows
 from clickloom.plans.reshape import VALUE_KEY, literal_array, literal_map, melt_values
 from clickloom.schema import ROW_KEY
@@ -55,25 +55,33 @@ def build_dictionary(
 def encode_first_seen(
     rows: DataFrame, dictionary: Numbered, columns: Sequence[str], keep: Sequence[str]
 ) -> DataFrame:
-    """Replace ``columns`` by their codes. ``keep`` is carried along and must identify a row."""
-    if dictionary.fits_broadcast():
-        # One key for all columns makes the joins alike, so that they share a single broadcast.
-        codes = dictionary.frame.select(F.concat_ws("=", *VALUE_KEY), F.col("code").cast("int"))
-        entries = (F.concat(F.lit(f"{c}="), category_value(rows, c)).alias(c) for c in columns)
-        joined = rows.select(*keep, *entries)
-        for name in columns:
-            joined = joined.join(F.broadcast(codes.toDF(name, f"{name}_code")), name, "left")
-        return joined.select(*keep, *(F.col(f"{name}_code").alias(name) for name in columns))
-
-    coded = lookup(
-        melt_values(rows, columns, keep), dictionary.select(*VALUE_KEY, "code"), VALUE_KEY, "left"
-    )
-    return coded.groupBy(*keep).agg(
-        *(
-            F.max(F.when(F.col("column_name") == name, F.col("code").cast("int"))).alias(name)
-            for name in columns
+    """Replace ``columns`` by their codes. ``keep`` is carried along and must identify a row.
+
+    The rows are shuffled only if some column has too many values to broadcast, and then once.
+    """
+    small = smallest_parts(dictionary, "column_name", columns)
+    joined = rows.select(*keep, *(category_value(rows, name).alias(name) for name in columns))
+    if large := [name for name in columns if name not in small]:
+        codes = dictionary.select(*VALUE_KEY, "code").where(F.col("column_name").isin(large))
+        coded = lookup(melt_values(rows, large, keep), codes, VALUE_KEY, "left")
+        code = F.col("code").cast("int")
+        gathered = [F.max(F.when(F.col("column_name") == name, code)).alias(name) for name in large]
+        joined = (
+            coded.drop("category_value")
+            .unionByName(joined.drop(*large), allowMissingColumns=True)
+            .groupBy(*keep)
+            .agg(*gathered, *(F.max(name).alias(name) for name in small))
         )
+
+    # One key for all columns makes the joins alike, so that they share a single broadcast.
+    codes = dictionary.frame.where(F.col("column_name").isin(small)).select(
+        F.concat_ws("=", *VALUE_KEY), F.col("code").cast("int")
     )
+    entries = {f"{name}_entry": F.concat(F.lit(f"{name}="), name) for name in small}
+    joined = joined.withColumns(entries).drop(*small)
+    for entry, name in zip(entries, small):
+        joined = joined.join(F.broadcast(codes.toDF(entry, name)), entry, "left")
+    return joined.select(*keep, *columns)
 
 
 def cap_codes(df: DataFrame, column: str, name: str, cap: int = MAKE_CAP) -> DataFrame:

@@ -9,7 +9,7 @@ A matrix stays in long form, a row per nonzero cell, so its width never shapes a
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import accumulate, starmap
 
@@ -33,6 +33,7 @@ from clickloom.settings import MAKE_BUCKET, NUMERICS, FeatureSpec
 
 TOTAL_COLUMNS = ("label", "feature_idx", "feature_value")
 CELL_COLUMNS = (*ROW_KEY, *TOTAL_COLUMNS)
+ENTRY_SCHEMA = "block_no int, key string, sub_key string, feature_idx bigint, weight double"
 CATALOG_SCHEMA = "feature_idx bigint, kind string, block_name string, slot_value string"
 
 # These columns hold numbers and not codes, so their slots ascend by value.
@@ -65,6 +66,10 @@ class FeatureLayout:
     def width(self) -> int:
         return self.offsets[-1]
 
+    def with_make_bucket(self, rows: DataFrame) -> DataFrame:
+        """Add the make bucket to cleaned impressions, if some feature reads it."""
+        return _bucket_makes(rows, self.makes)
+
     def spans(self, part: FeatureSpec) -> list[range]:
         """The indexes of the blocks that a smaller specification has too."""
         wanted = set(blocks_of(part))
@@ -82,7 +87,7 @@ class FeatureMap:
     def transform(self, rows: DataFrame, usage: DataFrame | None = None) -> FeatureMatrix:
         """The matrix of cleaned impressions; see :func:`lookup` for ``usage``."""
         blocks = blocks_of(self.layout.spec)
-        keys = row_keys(_bucket_makes(rows, self.layout.makes), blocks, [*ROW_KEY, "label"])
+        keys = row_keys(self.layout.with_make_bucket(rows), blocks, [*ROW_KEY, "label"])
         found = lookup(keys, self.entries, ENTRY_KEY, usage=usage)
         cells = found.withColumn("feature_value", F.col("scale") * F.col("weight"))
         return FeatureMatrix(cells.select(*CELL_COLUMNS), self.layout.catalog, self.layout.width)
@@ -113,6 +118,11 @@ class FeatureFit(FeatureMap):
         )
         return FeatureMatrix(cells, self.layout.catalog, self.layout.width).label_totals()
 
+    def labelled_cells(self) -> DataFrame:
+        """Per ``feature_idx``: ``n_cells``, the labelled rows in which it is not 0."""
+        found = join_stats(self.key_stats, self.entries, ENTRY_KEY)
+        return found.groupBy("feature_idx").agg(F.sum("labelled_rows").alias("n_cells"))
+
 
 def fit_layout(rows: DataFrame, spec: FeatureSpec) -> FeatureLayout:
     """Find the features of cleaned impressions without computing any rate or profile."""
@@ -167,16 +177,34 @@ def fit_features(rows: DataFrame, spec: FeatureSpec) -> FeatureFit:
 def assemble_features(matrices: Sequence[FeatureMatrix]) -> FeatureMatrix:
     """Put matrices of the same rows side by side."""
     starts = [0, *accumulate(matrix.width for matrix in matrices)]
+    cells = _stacked([matrix.cells for matrix in matrices], feature_idx=starts)
+    catalog = _stacked([matrix.catalog for matrix in matrices], feature_idx=starts)
+    return FeatureMatrix(cells, catalog, starts[-1])
+
+
+def append_indicators(measures: FeatureMap, indicators: FeatureMap) -> FeatureMap:
+    """The features of a whole specification, from those fitted for its two halves."""
+    first, second = measures.layout, indicators.layout
+    trailing = {"categories": second.spec.categories, "min_tag_rows": second.spec.min_tag_rows}
+    layout = FeatureLayout(
+        replace(first.spec, **trailing),
+        first.offsets + [first.width + offset for offset in second.offsets[1:]],
+        second.makes if first.makes is None else first.makes,
+        _stacked([first.catalog, second.catalog], feature_idx=[0, first.width]),
+    )
+    own, later = measures.entries, indicators.entries
+    starts = {"feature_idx": [0, first.width], "block_no": [0, len(blocks_of(first.spec))]}
+    sizes = (own.rows + later.rows, own.payload_bytes + later.payload_bytes)
+    return FeatureMap(layout, Measured(_stacked([own.frame, later.frame], **starts), *sizes))
 
-    def shifted(frames: Sequence[DataFrame]) -> DataFrame:
-        moved = (
-            frame.withColumn("feature_idx", F.col("feature_idx") + start)
-            for frame, start in zip(frames, starts)
-        )
-        return reduce(DataFrame.unionByName, moved)
 
-    cells, catalogs = [m.cells for m in matrices], [m.catalog for m in matrices]
-    return FeatureMatrix(shifted(cells), shifted(catalogs), starts[-1])
+def _stacked(frames: Sequence[DataFrame], **starts: Sequence[int]) -> DataFrame:
+    """The union of frames whose numbered columns are each moved up to their own start."""
+    moved = (
+        frame.withColumns({name: F.col(name) + start[no] for name, start in starts.items()})
+        for no, frame in enumerate(frames)
+    )
+    return reduce(DataFrame.unionByName, moved)
 
 
 def _makes_needed(rows: DataFrame, spec: FeatureSpec) -> list[str] | None:
@@ -196,6 +224,7 @@ def _count_keys(rows: DataFrame, blocks: Sequence[Block]) -> DataFrame:
         .groupBy(*ENTRY_KEY)
         .agg(
             F.count("*").alias("n_rows"),
+            F.count_if(is_labelled()).alias("labelled_rows"),
             *first_seen(),
             F.sum(F.when(is_labelled(), scale).otherwise(0.0)).alias("labelled_sum"),
             F.sum(F.when(is_clicked(), scale).otherwise(0.0)).alias("clicked_sum"),

@@ -50,6 +50,11 @@ class Measured:
         """A projection that adds no text."""
         return self.derive(self.frame.select(*columns))
 
+    def where(self, condition: Column) -> Measured:
+        """Some of the rows. They are measured again if the whole is too large to broadcast."""
+        rows = self.frame.where(condition)
+        return self.derive(rows) if self.fits_broadcast() else measure(rows)
+
     def fits_broadcast(self) -> bool:
         """Whether the table stays within ``spark.clickloom.broadcastBytes`` as a hash table."""
         limit = self.frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
@@ -93,6 +98,20 @@ def pin(df: DataFrame) -> Measured:
     return measure(materialize(df))
 
 
+def smallest_parts(table: Measured, column: str, parts: Sequence) -> list:
+    """Those of ``parts``, values of ``column``, whose rows fit a broadcast together."""
+    if table.fits_broadcast():
+        return list(parts)
+    rows = table.frame.where(F.col(column).isin(*parts))
+    sizes = rows.groupBy(column).agg(F.count("*"), payload_bytes(rows)).collect()
+    total, too_large = Measured(rows, 0, 0), set()
+    for part, n_rows, payload in sorted(sizes, key=lambda size: (*size[1:], size[0])):
+        total = Measured(rows, total.rows + n_rows, total.payload_bytes + payload)
+        if not total.fits_broadcast():
+            too_large.add(part)
+    return [part for part in parts if part not in too_large]
+
+
 def lookup(
     facts: DataFrame,
     table: DataFrame | Measured,

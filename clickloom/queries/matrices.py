@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickloom.jobs.exports import write_selected_matrix
 from clickloom.jobs.feature_store import FeatureStore
 from clickloom.models.examples import describe_vectors, to_examples
-from clickloom.operators.features import fit_features, fit_layout
-from clickloom.operators.selection import chi2_scores, select_percentile
+from clickloom.operators.features import assemble_features, fit_features, fit_layout
+from clickloom.operators.prepare import split_labelled
+from clickloom.operators.selection import (
+    chi2_scores,
+    find_redundant,
+    percentile_sweep,
+    select_percentile,
+)
 from clickloom.plans.reshape import local_frame
 from clickloom.plans.scratch import new_folder
 from clickloom.queries.inputs import both_logs, held_out_day, training_log
@@ -16,6 +23,7 @@ from clickloom.schema import ROW_KEY
 from clickloom.settings import (
     BACKTEST_FEATURES,
     CATEGORIES,
+    PREFERENCE_CHAINS,
     SCORING_FEATURES,
     SCORING_JOB,
     FeatureSpec,
@@ -40,10 +48,18 @@ def backtest_feature_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cells.select("row_no", "feature_idx", "feature_value", "label")
 
 
+def preference_feature_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The backtest's matrix, followed by a block for each hop of the standard preference chains."""
+    rows = held_out_day(spark, sf_dir).rows
+    specs = (BACKTEST_FEATURES, FeatureSpec(preferences=PREFERENCE_CHAINS))
+    cells = assemble_features([fit_features(rows, spec).matrix() for spec in specs]).cells
+    return cells.select("row_no", "feature_idx", "feature_value", "label")
+
+
 def feature_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the scoring job's matrix as one MLlib vector per impression, and summarise each."""
     rows = both_logs(spark, sf_dir)
-    examples = to_examples(fit_features(rows, SCORING_FEATURES).matrix(), rows)
+    examples = to_examples(fit_features(rows, SCORING_FEATURES), rows)
     return describe_vectors(write_table(examples, new_folder(spark, "feature-vectors")))
 
 
@@ -58,6 +74,23 @@ def select_top_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     return select_percentile(chi2_feature_scores(spark, sf_dir), SCORING_JOB.percentile).frame
 
 
+def percentile_selection_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each percentile from 1 to 100 sets the threshold and the size of the training matrix."""
+    rows = both_logs(spark, sf_dir)
+    features = fit_features(rows, SCORING_FEATURES)
+    scores = chi2_scores(features.label_totals(), rows)
+    return percentile_sweep(scores, features.labelled_cells(), range(1, 101))
+
+
+def redundant_indicators(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which of the scoring job's indicators are unused, constant or copies in the labelled rows."""
+    rows = both_logs(spark, sf_dir)
+    labelled, start = split_labelled(rows)[0], fit_layout(rows, SCORING_FEATURES.measures()).width
+    indicators = fit_features(rows, SCORING_FEATURES.indicators()).transform(labelled)
+    report = find_redundant(indicators, labelled.count())
+    return report.withColumns({name: F.col(name) + start for name in ("feature_idx", "same_as")})
+
+
 def selected_feature_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the model-ready matrix of the best features, with its index mapping, and return it."""
     rows, folder = both_logs(spark, sf_dir), new_folder(spark, "selected-matrix")

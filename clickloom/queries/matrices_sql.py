@@ -17,6 +17,7 @@ from clickloom.queries.inputs_sql import (
     statement,
     vocabulary,
 )
+from clickloom.queries.preferences_sql import STANDARD_HOPS
 from clickloom.settings import BACKTEST_FEATURES, CATEGORIES, SCORING_FEATURES, FeatureSpec
 
 _RATE_SLOTS = """SELECT log_name, row_no, label, 0, 2 * pair_no, slot_order, 'rate',
@@ -87,13 +88,40 @@ FEATURE_CATALOG = statement(*_SCORING, "SELECT * FROM catalog")
 
 SCORING_FEATURE_MATRIX = statement(*_SCORING, "SELECT * FROM cells")
 
-BACKTEST_FEATURE_MATRIX = statement(
-    *_matrix(
-        HELD_OUT_DAY,
-        BACKTEST_FEATURES,
-        [_RATE_SLOTS, _OSV_MEAN_SLOTS, _NUMERIC_SLOTS, _INDICATOR_SLOTS],
-    ),
-    "SELECT * EXCLUDE (log_name) FROM cells",
+_BACKTEST = _matrix(
+    HELD_OUT_DAY,
+    BACKTEST_FEATURES,
+    [_RATE_SLOTS, _OSV_MEAN_SLOTS, _NUMERIC_SLOTS, _INDICATOR_SLOTS],
+)
+
+BACKTEST_FEATURE_MATRIX = statement(*_BACKTEST, "SELECT * EXCLUDE (log_name) FROM cells")
+
+PREFERENCE_FEATURE_MATRIX = statement(
+    *_BACKTEST,
+    *STANDARD_HOPS,
+    """shares AS (
+    SELECT 0 AS hop_no, * FROM by_model_rows UNION ALL SELECT 1, * FROM by_advertiser_rows
+    UNION ALL SELECT 2, * FROM by_slot_rows UNION ALL SELECT 3, * FROM by_city_rows
+    UNION ALL SELECT 4, * FROM by_creative_rows)""",
+    "places AS (SELECT *, count(*) OVER () AS width FROM codes WHERE column_name = 'app_cate_id')",
+    """SELECT * EXCLUDE (log_name) FROM cells
+    UNION ALL SELECT row_no, (SELECT count(*) FROM catalog) + hop_no * width + code, share, label
+    FROM shares JOIN logs USING (row_no) JOIN places ON category_value = CAST(prop AS VARCHAR)""",
+)
+
+REDUNDANT_INDICATORS = statement(
+    *_SCORING,
+    """supports AS (
+    SELECT feature_idx, block_name, slot_value, count(*) FILTER (label >= 0) AS n_rows,
+           min(feature_idx) OVER (PARTITION BY list(row_no ORDER BY row_no) FILTER (label >= 0))
+               AS first_idx
+    FROM catalog LEFT JOIN cells USING (feature_idx)
+    WHERE kind IN ('category', 'tag') GROUP BY feature_idx, block_name, slot_value)""",
+    """SELECT * EXCLUDE (first_idx, n_labelled),
+        CASE WHEN n_rows = 0 THEN 'unused' WHEN n_rows = n_labelled THEN 'constant'
+             WHEN first_idx < feature_idx THEN 'duplicate' ELSE 'kept' END AS status,
+        if(status = 'duplicate', first_idx, NULL) AS same_as
+    FROM (SELECT *, (SELECT count(*) FROM logs WHERE label >= 0) AS n_labelled FROM supports)""",
 )
 
 FEATURE_VECTORS = statement(
@@ -107,6 +135,29 @@ CHI2_FEATURE_SCORES = statement(*_SCORING, _CHI2, "SELECT * FROM scores")
 
 SELECT_TOP_FEATURES = statement(*_SCORING, _CHI2, _SELECTED, "SELECT * FROM selected")
 
+PERCENTILE_SELECTION_SWEEP = statement(
+    *_SCORING,
+    _CHI2,
+    """scored AS (
+    SELECT feature_idx, coalesce(round(any_value(chi2), 9), -1) AS score,
+           count(*) FILTER (label >= 0) AS n_cells
+    FROM scores LEFT JOIN cells USING (feature_idx) GROUP BY feature_idx)""",
+    """thresholds AS (
+    SELECT percentile, n * percentile // 100 AS quota, (n - 1) * (100 - percentile) AS place,
+           ascending[place // 100 + 1] AS below,
+           below + (ascending[(place + 99) // 100 + 1] - below) * (place % 100) / 100 AS threshold
+    FROM (SELECT unnest(range(1, 101)) AS percentile, count(*) AS n,
+                 list(score ORDER BY score) AS ascending FROM scored))""",
+    """survivors AS (
+    SELECT * FROM thresholds JOIN scored ON score >= threshold
+    QUALIFY row_number() OVER (PARTITION BY percentile ORDER BY score DESC, feature_idx) <= quota
+         OR score > threshold)""",
+    """SELECT CAST(percentile AS INT) AS percentile, threshold, count(feature_idx) AS n_kept,
+        first(feature_idx ORDER BY score, feature_idx DESC) AS last_idx,
+        CAST(coalesce(sum(n_cells), 0) AS BIGINT) AS n_cells
+    FROM thresholds LEFT JOIN survivors USING (percentile, threshold) GROUP BY ALL""",
+)
+
 SELECTED_FEATURE_MATRIX = statement(
     *_SCORING,
     _CHI2,

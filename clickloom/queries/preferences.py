@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clickloom.operators.preferences import chain_profiles, preference_features, value_shares
 from clickloom.queries.inputs import both_logs
-from clickloom.settings import PreferenceChain
+from clickloom.settings import PREFERENCE_CHAINS, PreferenceChain
 
 APP_CATEGORY = "app_cate_id"
 
@@ -32,25 +32,25 @@ def _stacked_hops(
 
 def preference_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How each device model's impressions spread over app categories."""
-    shares = value_shares(both_logs(spark, sf_dir, spread=False), APP_CATEGORY, "model").frame
+    shares = value_shares(both_logs(spark, sf_dir), APP_CATEGORY, "model").frame
     return shares.select(F.col("key_value").alias("model"), _app_category(), "n_rows", "share")
 
 
 def chained_preference(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Describe advertisers, slots and creatives by the tastes of the viewers they reach."""
-    paths = [("model", "advert_id"), ("model", "inner_slot_id"), ("city", "creative_id")]
-    rows = both_logs(spark, sf_dir, spread=False)
+    paths = [chain.keys for chain in PREFERENCE_CHAINS]
+    rows = both_logs(spark, sf_dir)
     return _stacked_hops(rows, paths, lambda keys: F.lit(">".join(keys)).alias("hop_path"))
 
 
 def preference_hops(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Spread app-category shares back and forth between creatives and ad slots, over six hops."""
     paths = [("creative_id", "inner_slot_id") * 3]
-    rows = both_logs(spark, sf_dir, spread=False)
+    rows = both_logs(spark, sf_dir)
     return _stacked_hops(rows, paths, lambda keys: F.lit(len(keys)).alias("hop"))
 
 
 def attach_preference_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give each impression its slot's mix of creative types, and its make's mean of that mix."""
     chain = PreferenceChain("creative_type", ("inner_slot_id", "make"))
-    return preference_features(both_logs(spark, sf_dir, spread=False), [chain])
+    return preference_features(both_logs(spark, sf_dir), [chain])

@@ -26,14 +26,18 @@ PREFERENCE_PROFILE = statement(
     FROM logs GROUP BY model, app_cate_id""",
 )
 
-CHAINED_PREFERENCE = statement(
-    BOTH_LOGS,
+STANDARD_HOPS = (
     _start("app_cate_id"),
     _hop("by_model", "start", "model"),
     _hop("by_advertiser", "by_model", "advert_id"),
     _hop("by_slot", "by_model", "inner_slot_id"),
     _hop("by_city", "start", "city"),
     _hop("by_creative", "by_city", "creative_id"),
+)
+
+CHAINED_PREFERENCE = statement(
+    BOTH_LOGS,
+    *STANDARD_HOPS,
     """SELECT 'model' AS hop_path, key_value, prop AS app_cate_id, share FROM by_model
     UNION ALL SELECT 'model>advert_id', * FROM by_advertiser
     UNION ALL SELECT 'model>inner_slot_id', * FROM by_slot

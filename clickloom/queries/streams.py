@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.jobs.saved_model import train_model
 from clickloom.plans.scratch import new_folder
+from clickloom.queries.models import BOOSTING
 from clickloom.schema import SCORE_LOG, TRAIN_LOG
 from clickloom.settings import BASE_FEATURES, SCORING_FEATURES, RatePair
 from clickloom.sources.tables import read_table, stream_table
@@ -45,7 +46,7 @@ def stream_tag_vocabulary(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_new_categories(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ads, slots, devices and other values in live traffic that training never saw."""
     sink, log = Sink(new_folder(spark, "new-values")), stream_table(spark, sf_dir, SCORE_LOG)
-    training = read_table(spark, sf_dir, TRAIN_LOG, spread=True)
+    training = read_table(spark, sf_dir, TRAIN_LOG)
     traffic.track_new_values(log, sink, training).awaitTermination()
     return sink.read(spark)
 
@@ -53,7 +54,7 @@ def stream_new_categories(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_rate_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Arriving impressions with the pooled click rates learned from the training log."""
     sink, log = Sink(new_folder(spark, "rate-features")), stream_table(spark, sf_dir, SCORE_LOG)
-    training = read_table(spark, sf_dir, TRAIN_LOG, spread=True)
+    training = read_table(spark, sf_dir, TRAIN_LOG)
     serving.enrich_with_rates(log, sink, training).awaitTermination()
     return sink.read(spark)
 
@@ -61,7 +62,7 @@ def stream_rate_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_model_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Arriving impressions, scored by a model that was trained and saved beforehand."""
     sink, model_dir = Sink(new_folder(spark, "live-scores")), new_folder(spark, "live-model")
-    train_model(spark, read_table(spark, sf_dir, TRAIN_LOG, spread=True), model_dir, BASE_FEATURES)
+    train_model(spark, read_table(spark, sf_dir, TRAIN_LOG), model_dir, BASE_FEATURES, BOOSTING)
     log = stream_table(spark, sf_dir, SCORE_LOG)
     serving.score_arrivals(log, sink, model_dir).awaitTermination()
     return sink.read(spark)
@@ -78,5 +79,6 @@ def stream_score_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each run's log loss by hour, from matching a stream of scores with a stream of clicks."""
     sink, log = Sink(new_folder(spark, "score-monitor")), stream_table(spark, sf_dir, TRAIN_LOG)
     reported = stream_table(spark, sf_dir, "shadow_scores")
-    scores.monitor_scores(reported, log, sink).awaitTermination()
+    crowded = scores.crowded_ids(read_table(spark, sf_dir, TRAIN_LOG))
+    scores.monitor_scores(reported, log, sink, crowded=crowded).awaitTermination()
     return scores.hourly_losses(spark, sink)

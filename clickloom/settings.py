@@ -78,6 +78,13 @@ RATE_PAIRS = (
     RatePair("app_cate_id", "creative_id"),
 )
 
+# The standard preference chains: tastes in app categories, carried over two hops.
+PREFERENCE_CHAINS = (
+    PreferenceChain("app_cate_id", ("model", "advert_id")),
+    PreferenceChain("app_cate_id", ("model", "inner_slot_id")),
+    PreferenceChain("app_cate_id", ("city", "creative_id")),
+)
+
 
 def plain_categories(pairs: tuple[RatePair, ...]) -> tuple[str, ...]:
     """The categories that need indicators because no rate block has a slot per value of theirs."""
@@ -123,10 +130,13 @@ class FeatureSpec:
 class Boosting:
     """Settings of one boosted-tree model.
 
-    The last three steer the stages of :mod:`clickloom.models.boosting`. A stage holds as many
-    rounds as add up to a learning rate of ``stage_rate``. Its trees may split on the best
-    ``stage_features`` features among those that promise at least ``min_gain``, a chi-squared
-    statistic whose default is the 5% significance level.
+    ``leaves`` is rounded up to a power of two, since MLlib grows trees level by level.
+
+    ``fit_rows`` bounds the labelled rows that the trees are grown on, a seeded and stratified
+    sample. Features, loss curves and scores always use every row. A fit takes four bytes per
+    sampled row and feature, so raise the bound as far as the cluster's memory and your time allow.
+
+    ``first_rounds`` is how many rounds early stopping tries first. It affects only the time taken.
     """
 
     rounds: int = 100
@@ -137,16 +147,9 @@ class Boosting:
     bins: int = 150
     row_share: float = 0.75
     feature_share: float = 0.8
-    l1: float = 3.0
-    l2: float = 5.0
     seed: int = SEED
-    stage_rate: float = 1.0
-    stage_features: int = 128
-    min_gain: float = 3.84
-
-    @property
-    def stage_rounds(self) -> int:
-        return max(1, round(self.stage_rate / self.learning_rate))
+    fit_rows: int = 10_000
+    first_rounds: int = 250
 
 
 @dataclass(frozen=True)
@@ -175,5 +178,6 @@ BACKTEST_FEATURES = replace(
     ),
 )
 
-SCORING_JOB = JobSpec(SCORING_FEATURES, Boosting(rounds=2000))
+# The scoring job's five models each take hundreds of rounds, and share 10,000 rows between them.
+SCORING_JOB = JobSpec(SCORING_FEATURES, Boosting(rounds=2000, fit_rows=2000, first_rounds=450))
 BACKTEST_JOB = JobSpec(BACKTEST_FEATURES)

@@ -2,28 +2,31 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor, wait
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
+from clickloom.functions.metrics import NotConvergedError
 from clickloom.functions.vectors import sparse_vector
 from clickloom.models.boosting import (
     ClickModel,
-    TrainingSet,
     best_iteration,
     fit_trees,
     fit_with_early_stopping,
+    stratified_sample,
 )
-from clickloom.models.examples import keep_spans
 from clickloom.models.linear import logistic_scores
-from clickloom.models.stage import fit_stage
 from clickloom.plans.reshape import local_frame
 from clickloom.plans.scratch import spill
 from clickloom.settings import Boosting
 from tests.compare import log_loss
 
 CELLS = "array<struct<feature_idx: bigint, feature_value: double>>"
+PATIENT = Boosting(rounds=2000, patience=8, leaves=8, first_rounds=6)
 
 
 def as_examples(spark, matrix: np.ndarray, labels: np.ndarray, stride: int = 1):
@@ -51,11 +54,13 @@ def planted(spark):
     return as_examples(spark, matrix, labels, stride=50_000_000), labels, truth
 
 
+def planted_split(planted) -> tuple:
+    return planted[0].where("row_no >= 1000"), planted[0].where("row_no < 1000")
+
+
 @pytest.fixture(scope="module")
 def validated(planted):
-    boosting = Boosting(rounds=2000, patience=30)
-    examples = TrainingSet.of(planted[0], boosting)
-    return fit_with_early_stopping(examples, F.col("row_no") < 1000, boosting)
+    return fit_with_early_stopping(*planted_split(planted), PATIENT)
 
 
 @pytest.mark.parametrize(
@@ -73,46 +78,65 @@ def test_trees_come_close_to_the_truth_among_a_billion_features(planted, validat
 
 
 def test_the_curve_ends_when_patience_runs_out(validated):
-    assert len(validated.valid_losses) == len(validated.train_losses) == validated.best_round + 30
+    assert len(validated.valid_losses) == len(validated.train_losses) == validated.best_round + 8
     assert validated.best_round == np.argmin(validated.valid_losses) + 1 == validated.model.rounds
     assert validated.train_losses[-1] < validated.train_losses[0]
+    assert len(set(validated.train_losses)) == len(validated.train_losses)
+
+
+def test_otherwise_the_curve_ends_at_the_round_limit(planted, validated):
+    limited = fit_with_early_stopping(*planted_split(planted), replace(PATIENT, rounds=7))
+    assert limited.valid_losses == approx(validated.valid_losses[:7])
+
+
+def test_a_feature_that_matters_only_with_another_is_used(spark):
+    cells = {(0, 0): 100, (0, 1): 500, (1, 0): 700, (1, 1): 300}
+    labels = np.concatenate([np.arange(1000) < clicks for clicks in cells.values()])
+    examples = as_examples(spark, np.repeat(list(cells), 1000, axis=0), labels)
+    model = fit_trees(examples)
+    assert model.rounds == 100
+    assert log_loss(labels, in_row_order(model.predict(examples))) < 0.58
 
 
 def test_kept_trees_score_as_they_did_during_training(planted, validated):
     examples, labels, _ = planted
-    for round_no in (1, 23, validated.best_round):
+    for round_no in (1, (validated.best_round + 1) // 2, validated.best_round):
         scores = in_row_order(validated.model.as_of(round_no).predict(examples))
         valid, train = validated.valid_losses[round_no - 1], validated.train_losses[round_no - 1]
         assert log_loss(labels[:1000], scores[:1000]) == approx(valid)
         assert log_loss(labels[1000:], scores[1000:]) == approx(train)
 
 
-def test_a_saved_model_is_the_same_model(spark, tmp_path, validated):
-    validated.model.save(spark, f"{tmp_path}/model")
-    assert ClickModel.load(spark, f"{tmp_path}/model") == validated.model
+def test_a_saved_model_scores_alike_and_without_python(planted, tmp_path, validated):
+    validated.model.save(f"{tmp_path}/model")
+    scored = ClickModel.load(f"{tmp_path}/model").predict(planted[0])
+    assert list(in_row_order(scored)) == list(in_row_order(validated.model.predict(planted[0])))
+    assert "Python" not in scored._jdf.queryExecution().executedPlan().toString()
 
 
 def test_a_fit_does_not_depend_on_the_layout_of_its_rows(planted):
-    examples, boosting = planted[0], Boosting(rounds=25)
-    assert fit_trees(examples, boosting) == fit_trees(examples.repartition(5), boosting)
-
+    examples, boosting = planted[0], Boosting(rounds=4, fit_rows=1000)
+    models = [fit_trees(rows, boosting) for rows in (examples, examples.repartition(5))]
+    assert models[0].losses(examples) == approx(models[1].losses(examples), rel=1e-12)
 
-def test_losing_cached_rows_between_stages_changes_no_tree(spark, planted, monkeypatch):
-    undisturbed = fit_trees(planted[0], Boosting(rounds=45))
 
-    def lose_blocks_first(*arguments):
-        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
-            cached.unpersist(True)
-        return fit_stage(*arguments)
+def test_losing_cached_rows_during_a_fit_changes_no_tree(spark, planted):
+    examples, boosting = planted[0], Boosting(rounds=6)
+    undisturbed = fit_trees(examples, boosting).losses(examples)
+    with ThreadPoolExecutor(1) as pool:
+        fitting = pool.submit(fit_trees, examples, boosting)
+        while wait([fitting], timeout=0.2).not_done:
+            for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+                cached.unpersist(True)
+    assert fitting.result().losses(examples) == approx(undisturbed, rel=1e-12)
 
-    monkeypatch.setattr("clickloom.models.boosting.fit_stage", lose_blocks_first)
-    assert fit_trees(planted[0], Boosting(rounds=45)) == undisturbed
 
-
-def test_features_that_miss_one_stage_get_into_a_later_one(planted):
-    model = fit_trees(planted[0], Boosting(rounds=60, stage_features=1))
-    used = {feature // 50_000_000 for forest in model.forests for feature in forest.features}
-    assert used >= {0, 1, 2}
+def test_a_sample_keeps_the_share_of_clicks(planted):
+    examples, labels, _ = planted
+    first, second = (stratified_sample(examples, 300, seed).toPandas() for seed in (1, 2))
+    assert len(first) in (299, 300) and first["label"].sum() == labels.sum() // 10
+    assert len(set(first["row_no"]) & set(second["row_no"])) < 60
+    assert stratified_sample(examples, 3000, 1).count() == 3000
 
 
 def test_rare_clicks_do_not_make_steps_overshoot(spark):
@@ -120,24 +144,24 @@ def test_rare_clicks_do_not_make_steps_overshoot(spark):
     matrix = rng.random((20_000, 1)) < 0.02
     labels = rng.random(20_000) < np.where(matrix[:, 0], 0.3, 0.003)
     examples = as_examples(spark, matrix, labels)
-    scores = in_row_order(fit_trees(examples).predict(examples))
+    scores = in_row_order(fit_trees(examples, Boosting(fit_rows=20_000)).predict(examples))
     assert scores[matrix[:, 0]].mean() == approx(labels[matrix[:, 0]].mean(), abs=0.03)
 
 
 def test_too_few_rows_give_a_constant_model_and_none_an_error(spark):
     examples = as_examples(spark, np.array([[0.0], [0.0], [1.0]]), np.array([0, 0, 0]))
-    assert in_row_order(fit_trees(examples).predict(examples)) == approx([0.125] * 3)
+    scores = in_row_order(fit_trees(examples, Boosting(rounds=1)).predict(examples))
+    assert scores == approx([1 / (1 + np.exp(2))] * 3)
     with pytest.raises(ValueError, match="no labelled rows"):
         fit_trees(examples.limit(0))
 
 
-def test_spans_zero_the_other_features(spark):
-    examples = as_examples(spark, np.array([[1.0, 2.0, 3.0, 4.0]]), np.array([0]))
-    kept = keep_spans(examples, [range(0, 1), range(2, 2), range(2, 3)], width=4)
-    assert list(kept.first().features.toArray()) == [1, 0, 3, 0]
+def test_a_fit_can_be_held_to_some_of_the_features(planted):
+    model = fit_trees(planted[0], Boosting(rounds=1), among=[range(1), range(10**8, 10**8 + 1)])
+    assert model.slicer.getIndices() == [0, 10**8]
 
 
-def test_the_linear_model_reaches_the_penalised_optimum(spark):
+def test_the_linear_model_reaches_the_penalised_optimum(spark, monkeypatch):
     rng = np.random.default_rng(5)
     matrix = np.column_stack([np.ones(400), rng.random((400, 60)) < np.geomspace(0.003, 0.5, 60)])
     labels = (rng.random(400) < 0.15 + 0.5 * matrix[:, -1]).astype(int)
@@ -151,3 +175,6 @@ def test_the_linear_model_reaches_the_penalised_optimum(spark):
     examples = as_examples(spark, matrix, labels)
     assert in_row_order(logistic_scores(examples, examples)) == approx(p, abs=1e-3)
     assert logistic_scores(examples.where("label = 0"), examples).isEmpty()
+    monkeypatch.setattr("clickloom.models.linear._MAX_STEPS", 2)
+    with pytest.raises(NotConvergedError):
+        logistic_scores(examples, examples)

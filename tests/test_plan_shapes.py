@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
+from clickloom.models.examples import to_examples
 from clickloom.operators.dictionary import build_dictionary, distinct_values, encode_first_seen
 from clickloom.operators.features import fit_features
 from clickloom.operators.rates import pair_click_stats
+from clickloom.plans.lookup import BROADCAST_SETTING
 from clickloom.queries.inputs import both_logs, bucketed, labelled_rows
-from clickloom.settings import CATEGORIES, RATE_PAIRS, SCORING_FEATURES, RatePair
+from clickloom.settings import CATEGORIES, RATE_PAIRS, SCORING_FEATURES, FeatureSpec, RatePair
 
 
 def plan_of(df) -> str:
@@ -40,3 +44,30 @@ def test_all_columns_are_encoded_from_one_broadcast(spark, small_dir):
     encoded = encode_first_seen(rows, build_dictionary(rows, CATEGORIES), CATEGORIES, ["row_no"])
     encoded.collect()
     assert plan_of(encoded).count("ReusedExchange") == len(CATEGORIES) - 1
+
+
+def test_vectors_of_small_blocks_are_built_where_the_rows_lie(spark, small_dir):
+    rows, spec = labelled_rows(spark, small_dir), FeatureSpec(RATE_PAIRS[:2], categories=("os",))
+    examples = to_examples(fit_features(rows, spec), rows)
+    examples.collect()
+    assert plan_of(examples).count("FileScan") == 1
+    assert plan_of(examples).count("ReusedExchange") == 2
+    assert "hashpartitioning(row_no" not in plan_of(examples)
+
+
+def test_one_oversized_column_leaves_the_others_broadcast(spark, small_dir, configure):
+    rows, columns = labelled_rows(spark, small_dir), ("os", "instance_id", "nnt")
+    features = fit_features(rows, FeatureSpec(categories=columns))
+    dictionary = build_dictionary(rows, columns)
+
+    def build() -> list:
+        encoded = encode_first_seen(rows, dictionary, columns, ["row_no"])
+        return [to_examples(features, rows), encoded]
+
+    expected = [sorted(result.collect()) for result in build()]
+    configure(BROADCAST_SETTING, 20_000)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    results = build()
+    in_place = [re.findall(r"BroadcastHashJoin \[(\w*entry\w*)", plan_of(df)) for df in results]
+    assert in_place == [["entry_2", "entry_0"], ["nnt_entry", "os_entry"]]
+    assert [sorted(result.collect()) for result in results] == expected

@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from clickloom.plans.iteration import LoopState
 from clickloom.plans.lookup import BROADCAST_SETTING, attach_totals, lookup, measure
 from clickloom.plans.ranking import number_rows, total_before
 from clickloom.plans.reshape import local_frame, melt_keys
@@ -101,14 +100,6 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_a_loop_survives_the_loss_of_its_cache(spark):
-    with LoopState(spark.range(10), checkpoint_interval=2) as state:
-        for turn in range(1, 6):
-            moved = state.frame.withColumn("id", F.col("id") + 1)
-            assert state.advance(moved, lambda df: df.agg(F.min("id"))) == [(turn,)]
-            spark.catalog.clearCache()
-
-
 def test_a_failed_action_fails_the_caller(spark):
     assert run_together(spark, [spark.range(2).count, spark.range(3).count]) == [2, 3]
     with pytest.raises(ZeroDivisionError):

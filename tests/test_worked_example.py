@@ -8,15 +8,17 @@ from pytest import approx
 
 from clickloom.operators.dictionary import build_dictionary, cap_codes
 from clickloom.operators.evaluation import log_loss
-from clickloom.operators.features import assemble_features, fit_features
+from clickloom.operators.features import append_indicators, assemble_features, fit_features
 from clickloom.operators.preferences import chain_profiles
 from clickloom.operators.prepare import name_log
 from clickloom.operators.rates import context_means, ctr_weighted_one_hot, pooled_ctr
 from clickloom.operators.selection import (
     NegativeFeatureError,
     chi2_scores,
+    find_redundant,
+    percentile_sweep,
     select_percentile,
-    selected_matrix,
+    selected_features,
 )
 from clickloom.operators.tags import build_vocabulary, multi_hot
 from clickloom.plans.reshape import local_frame
@@ -122,14 +124,45 @@ def test_selection_keeps_order_and_breaks_ties_by_index(scores, percentile, kept
     assert keyed(selection, "selected_idx", "feature_idx") == dict(enumerate(kept))
 
 
+def test_an_interpolated_threshold_can_keep_one_feature_more_than_the_share(spark):
+    features = [(0, 4.0, 10), (1, None, 0), (2, 2.0, 5), (3, 2.0, 1), (4, 8.0, 100)]
+    table = spark.createDataFrame(features, "feature_idx bigint, chi2 double, n_cells bigint")
+    sweep = percentile_sweep(table, table.drop("chi2"), [10, 25, 30, 60, 80, 100])
+    assert sorted(sweep.collect()) == [
+        (10, approx(6.4), 1, 4, 100),
+        (25, 4.0, 1, 4, 100),
+        (30, approx(3.6), 2, 0, 110),
+        (60, 2.0, 3, 2, 115),
+        (80, approx(1.4), 4, 3, 116),
+        (100, -1.0, 5, 1, 116),
+    ]
+    assert sorted(select_percentile(table, 30).frame.collect()) == [(0, 0), (4, 1)]
+
+
+def test_indicators_are_redundant_by_their_labelled_rows_alone(rows):
+    parity = F.when(F.col("label") >= 0, F.col("row_no") % 2).otherwise(9)
+    made = rows.withColumns({"parity": parity, "twin": F.col("row_no") % 2, "same": F.lit("x")})
+    matrix = fit_features(made, FeatureSpec(categories=("parity", "twin", "same"))).matrix()
+    report = find_redundant(matrix, made.where("label >= 0").count()).orderBy("feature_idx")
+    assert report.select("slot_value", "status", "same_as").collect() == [
+        ("1", "kept", None),
+        ("0", "kept", None),
+        ("9", "unused", None),
+        ("1", "duplicate", 0),
+        ("0", "duplicate", 1),
+        ("x", "constant", None),
+    ]
+
+
 def test_matrices_put_side_by_side_equal_one_built_at_once(rows):
     spec = FeatureSpec((PAIR,), numerics=("row_no",), categories=("other",), min_tag_rows=2)
     whole, measures = fit_features(rows, spec), fit_features(rows, spec.measures())
-    indicators = fit_features(rows, spec.indicators()).matrix()
+    indicators = fit_features(rows, spec.indicators())
     selection = select_percentile(chi2_scores(whole.label_totals(), rows), 60)
+    selected = selected_features(append_indicators(measures, indicators), selection)
     for in_parts, at_once, width in [
-        (assemble_features([measures.matrix(), indicators]), whole.matrix(), 11),
-        (selected_matrix(measures, selection, indicators), selected_matrix(whole, selection), 6),
+        (assemble_features([measures.matrix(), indicators.matrix()]), whole.matrix(), 11),
+        (selected.transform(rows), selected_features(whole, selection).matrix(), 6),
     ]:
         assert in_parts.width == at_once.width == at_once.catalog.count() == width
         assert_same_rows(in_parts.cells, at_once.cells)
