@@ -21,12 +21,13 @@ def connected_components(links: DataFrame) -> Measured:
         F.greatest(first, second).alias("node"), F.least(first, second).alias("neighbour")
     )
     ours, theirs = F.col("root"), F.coalesce("their_root", "neighbour")
+    low, high = F.least(ours, theirs).alias("low"), F.greatest(ours, theirs).alias("high")
     while True:
         parents = pin(edges.groupBy("node").agg(F.min("neighbour").alias("root")))
         of_neighbour = parents.derive(parents.frame.toDF("neighbour", "their_root"))
         moves = materialize(
             lookup(lookup(edges, parents, ["node"]), of_neighbour, ["neighbour"], "left")
-            .select("node", F.least(ours, theirs).alias("low"), F.greatest(ours, theirs).alias("high"))
+            .select("node", low, high)
             .distinct()
         )
         if moves.where(F.col("low") != F.col("high")).isEmpty():

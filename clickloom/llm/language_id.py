@@ -73,7 +73,8 @@ def identify_languages(pages: DataFrame, model: LanguageModel) -> DataFrame:
     mix, reliability = _crawl_statistics(evidence, n_languages)
 
     zeros, ones = (F.array_repeat(F.lit(value), n_languages) for value in (0.0, 1.0))
-    voting = evidence.withColumn("votes", F.coalesce(F.when(F.col("host") != "", F.col("text")), zeros))
+    has_host = F.col("host") != ""
+    voting = evidence.withColumn("votes", F.coalesce(F.when(has_host, F.col("text")), zeros))
     sites = _site_priors(voting, model.languages, mix)
 
     def times_declared(value: Column, no: Column) -> Column:
@@ -83,9 +84,9 @@ def identify_languages(pages: DataFrame, model: LanguageModel) -> DataFrame:
     def likeliest(values: str) -> Column:
         return F.get(languages, F.array_position(values, F.array_max(values)).cast("int") - 1)
 
-    prior = _smoothed("host_votes", "votes", F.col("domain_prior"))
+    prior = _smoothed("host_votes", "votes", "domain_prior")
     joint = F.zip_with(prior, F.coalesce("text", ones), lambda a, b: a * b)
-    is_known = F.col("text").isNotNull() | (F.col("declared_no") >= 0) | (F.col("host") != "")
+    is_known = F.col("text").isNotNull() | (F.col("declared_no") >= 0) | has_host
     confidence = F.array_max("joint") / _total(F.col("joint"))
     return (
         lookup(voting, sites, ["host"])
@@ -148,13 +149,13 @@ def _site_priors(voting: DataFrame, languages: list[str], mix: list[float]) -> D
     tilted = F.array(*(F.when(home, n * _HOME_ODDS).otherwise(n) for home, n in zip(at_home, mix)))
     return (
         placed.withColumn("country_prior", _normalised(tilted))
-        .withColumn("suffix_prior", _smoothed("suffix_votes", "domain_votes", F.col("country_prior")))
-        .withColumn("domain_prior", _smoothed("domain_votes", "host_votes", F.col("suffix_prior")))
+        .withColumn("suffix_prior", _smoothed("suffix_votes", "domain_votes", "country_prior"))
+        .withColumn("domain_prior", _smoothed("domain_votes", "host_votes", "suffix_prior"))
         .select("host", "host_votes", "domain_prior")
     )
 
 
-def _smoothed(votes: str, own_votes: str, parent: Column) -> Column:
+def _smoothed(votes: str, own_votes: str, parent: str) -> Column:
     """A level's shares without the member that asks, so that no evidence counts twice."""
     others = F.zip_with(votes, own_votes, lambda total, own: F.greatest(total - own, F.lit(0.0)))
     return _normalised(F.zip_with(others, parent, lambda n, share: n + _PRIOR_PAGES * share))

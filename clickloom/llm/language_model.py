@@ -73,7 +73,8 @@ def trigrams(text: str) -> np.ndarray:
     points = code_points(f" {text.lower()} ")
     is_letter = np.strings.isalpha(points.view("U1"))
     letters = points * is_letter
-    hashes = ((letters[:-2] * _MULTIPLIER + letters[1:-1]) * _MULTIPLIER + letters[2:]) * _MULTIPLIER
+    bigrams = letters[:-2] * _MULTIPLIER + letters[1:-1]
+    hashes = (bigrams * _MULTIPLIER + letters[2:]) * _MULTIPLIER
     return (hashes[is_letter[1:-1]] >> 32 - _BUCKET_BITS).astype(np.int64)
 
 

@@ -94,7 +94,8 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template], k: int)
 def _vote(hits: DataFrame, k: int) -> DataFrame:
     """One row per diagonal, with the template ``offsets`` that voted for it."""
     return (
-        hits.groupBy(*_DOCUMENT, "template", (F.col("position") - F.col("offset")).alias("diagonal"))
+        hits.withColumn("diagonal", F.col("position") - F.col("offset"))
+        .groupBy(*_DOCUMENT, "template", "diagonal")
         .agg(F.collect_set("offset").alias("offsets"))
         .withColumn("verbatim", F.size("offsets") == F.col("template.length") - k + 1)
     )

@@ -128,7 +128,8 @@ def _source_targets(sizes: DataFrame, weight: Column, budget: float, max_epochs:
     while True:
         is_full = F.col("weight") * level >= ceiling
         rest = budget * F.sum("source_size") - F.sum(F.when(is_full, ceiling).otherwise(0))
-        raised = sources.agg(F.try_divide(rest, F.sum(F.when(~is_full, F.col("weight"))))).first()[0]
+        open_weight = F.sum(F.when(~is_full, F.col("weight")))
+        raised = sources.agg(F.try_divide(rest, open_weight)).first()[0]
         if raised is None or raised <= level:
             break
         level = raised

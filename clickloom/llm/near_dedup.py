@@ -73,7 +73,8 @@ def find_near_duplicates(docs: DataFrame, settings: NearDuplicates = NearDuplica
         .withColumn("node", F.monotonically_increasing_id())
     )
     members = _shared_buckets(nodes)
-    candidates = lookup(nodes, members.select("node").distinct(), ["node"]).select("text_key", "node")
+    in_buckets = members.select("node").distinct()
+    candidates = lookup(nodes.select("text_key", "node"), in_buckets, ["node"])
     texts = spill(lookup(keyed, candidates, ["text_key"]).select("node", "text").distinct())
 
     first_links = _verify(_around_pivots(members), texts, settings)
@@ -139,21 +140,22 @@ def _in_open_buckets(members: DataFrame, components: Measured) -> DataFrame:
         .select("bucket", "arena", "largest")
     )
     probes = (F.col("component") != F.col("largest")).alias("probes")
-    return lookup(rest, open_buckets, ["bucket"]).select("arena", "node", "load", "component", probes)
+    entrants = lookup(rest, open_buckets, ["bucket"])
+    return entrants.select("arena", "node", "load", "component", probes)
 
 
 def _verify(entrants: DataFrame, texts: DataFrame, settings: NearDuplicates) -> DataFrame:
     """Links between components, from comparing each entrant that ``probes`` with its ``arena``."""
 
     def link(tile: pa.Table) -> pa.Table:
-        raw = tile["text"].cast(pa.binary()).to_pylist()
-        bags = [shingle_bags([text.decode(errors="replace")], settings.shingle_words)[0] for text in raw]
+        decoded = (raw.decode(errors="replace") for raw in tile["text"].to_pylist())
+        bags = [shingle_bags([text], settings.shingle_words)[0] for text in decoded]
         groups, probes = tile["component"].to_numpy(), tile["probes"].to_numpy()
         found = list(spanning_links(bags, groups, probes, settings.threshold))
         return pa.table(list(np.array(found, np.int64).reshape(-1, 2).T), ["first", "second"])
 
     tiles = _tiles(materialize(entrants.distinct()), settings.tile_chars).join(texts, "node")
-    dealt = tiles.select(F.inline("tiles"), "component", "text")
+    dealt = tiles.select(F.inline("tiles"), "component", F.col("text").cast("binary"))
     return materialize(dealt.groupBy("tile").applyInArrow(link, "first bigint, second bigint"))
 
 
@@ -171,7 +173,8 @@ def _tiles(entrants: DataFrame, tile_chars: int) -> DataFrame:
     own_column = F.pmod(F.xxhash64("node"), "width")
 
     def tile(row: Column, column: Column) -> Column:
-        return F.struct(F.xxhash64("arena", row, column).alias("tile"), (row == own_row).alias("probes"))
+        key = F.xxhash64("arena", row, column)
+        return F.struct(key.alias("tile"), (row == own_row).alias("probes"))
 
     down = F.transform(F.sequence(F.lit(0), F.col("height") - 1), lambda no: tile(no, own_column))
     across = F.transform(F.sequence(F.lit(0), F.col("width") - 1), lambda no: tile(own_row, no))

@@ -106,10 +106,11 @@ def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of what these decode to."""
     encoded = encode_documents(read_documents(spark, sf_dir), load_vocabulary(spark), decode=True)
+    spelled = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return encoded.select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(spelled, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

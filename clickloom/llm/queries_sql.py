@@ -21,8 +21,8 @@ WITH texts AS (
         ('apache-2', ['apache', 'license', 'version', '2']),
         ('cc-by-nc', ['cc', 'by', 'nc'])
 ), places AS (
-    SELECT doc_id, label,
-        unnest(list_filter(range(len(words)), i -> words[i + 1 : i + len(phrase)] = phrase)) AS place
+    SELECT doc_id, label, unnest(list_filter(
+        range(len(words)), lambda i: words[i + 1 : i + len(phrase)] = phrase)) AS place
     FROM texts JOIN phrases ON list_has_all(words, phrase)
 )
 SELECT doc_id,

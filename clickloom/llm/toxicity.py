@@ -39,8 +39,8 @@ def detect_toxicity(
     """
     weights = fit_classifier(labelled, **sample_bounds)
     thresholds = calibrate_thresholds(score_toxicity(labelled, weights, ["lang", "toxic"]))
-    others = [name for name in keep if name.lower() not in ("lang", "threshold", "rejected")]
-    scored = score_toxicity(docs, weights, [*others, "lang"])
+    kept = (name for name in (*keep, "lang") if name.lower() not in ("threshold", "rejected"))
+    scored = score_toxicity(docs, weights, list(dict.fromkeys(kept)))
     threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
     return lookup(scored, thresholds, ["lang"], "left").select(
         *map(quoted, scored.columns),
@@ -68,7 +68,8 @@ def fit_classifier(
     texts, labels = [], []
     for label in (0, 1):
         rows = labelled.where((F.col("toxic") == label) & (F.col("n_chars") <= max_chars // 2))
-        drawn = rows.select("text_key", "n_chars").distinct().orderBy("text_key").take(max_rows // 2)
+        sizes = rows.select("text_key", "n_chars").distinct()
+        drawn = sizes.orderBy("text_key").take(max_rows // 2)
         totals = accumulate(row["n_chars"] for row in drawn)
         fitting = [row["text_key"] for row, total in zip(drawn, totals) if total <= max_chars // 2]
         if fitting:
@@ -97,7 +98,8 @@ def calibrate_thresholds(scored: DataFrame) -> DataFrame:
     misjudged = (F.col("score_step") >= F.col("step")) != (F.col("toxic") == 1)
     cost = F.col("errors") + _ERRORS_PER_UNIT * F.abs(threshold - DEFAULT_THRESHOLD)
     return (
-        scored.groupBy("lang", "toxic", F.floor(F.col("score") * _THRESHOLD_STEPS).alias("score_step"))
+        scored.withColumn("score_step", F.floor(F.col("score") * _THRESHOLD_STEPS))
+        .groupBy("lang", "toxic", "score_step")
         .agg(F.count("*").alias("n_rows"))
         .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(_THRESHOLD_STEPS - 1))))
         .groupBy("lang", "step")
