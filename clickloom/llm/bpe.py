@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
@@ -28,9 +29,9 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 # The pre-tokens of the 50k vocabularies: contractions, words, numbers, other marks, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A worker remembers the ids of this many short pre-tokens, and then starts afresh.
-_MEMO_ENTRIES = 500_000
-_MEMO_CHARS = 40
+# A worker remembers the ids of this many short pre-tokens, some 250 MB, and then starts afresh.
+_MEMO_ENTRIES = 1_500_000
+_MEMO_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -104,14 +105,16 @@ def _encode(
     """Ids are handled as packed 32-bit numbers, so a text's pieces are joined in one call."""
 
     def merged(piece: str) -> bytes:
-        ids = np.array(merge_pairs(piece.encode(), ranks, queue), np.int32).tobytes()
+        raw = piece.encode()
+        ids = array("i", merge_pairs(raw, ranks, queue)).tobytes()
         if len(memo) >= _MEMO_ENTRIES:
             memo.clear()
-        if len(piece) <= _MEMO_CHARS:
+        if len(raw) <= _MEMO_BYTES:
             memo[piece] = ids
         return ids
 
-    packed = (b"".join([memo.get(p) or merged(p) for p in pattern.findall(text)]) for text in texts)
+    split = (pattern.findall(text, concurrent=False) for text in texts)
+    packed = (b"".join([memo.get(piece) or merged(piece) for piece in pieces]) for pieces in split)
     return pa.array([np.frombuffer(ids, np.int32) for ids in packed], pa.list_(pa.int32()))
 
 

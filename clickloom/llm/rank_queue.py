@@ -1,58 +1,56 @@
 """Byte-pair merging driven by a priority queue over merge ranks.
 
 Rescanning a pre-token for its best pair after every merge takes quadratic time. Here each merge
-costs a few word operations, so a megabyte without a space is no harder than a megabyte of words.
+costs a few bit operations, so a megabyte without a space is no harder than a megabyte of words.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from heapq import heappop, heappush
 
-_WORD_BITS = 64
+# A word of the bitmap marks 256 ranks, so two levels serve a vocabulary of 65,536 in two words.
+_SHIFT = 8
+_MASK = 2**_SHIFT - 1
+_BITS = [1 << bit for bit in range(_MASK + 1)]
 
 
 class RankQueue:
-    """A bucket of positions per rank, under a tree of 64-bit words that marks the filled buckets."""
+    """A bucket of positions per rank, under a bitmap of the filled buckets and one of its words."""
 
     def __init__(self, n_ranks: int) -> None:
-        self._buckets: dict[int, list[int]] = defaultdict(list)
-        self._levels: list[list[int]] = []
-        while n_ranks > 1 or not self._levels:
-            n_ranks = -(-n_ranks // _WORD_BITS)
-            self._levels.append([0] * n_ranks)
-
-    def __bool__(self) -> bool:
-        return self._levels[-1][0] != 0
+        self._buckets: dict[int, list[int]] = {}
+        self._words = [0] * ((n_ranks >> _SHIFT) + 1)
+        self._summary = 0
 
     def push(self, rank: int, position: int) -> None:
         """Queue the pair that starts at ``position``."""
-        heappush(self._buckets[rank], position)
-        index = rank
-        for words in self._levels:
-            index, bit = divmod(index, _WORD_BITS)
-            marked_above = words[index] != 0
-            words[index] |= 1 << bit
-            if marked_above:
-                break
-
-    def pop(self) -> tuple[int, int]:
-        """Remove the lowest rank's leftmost position, by one find-first-set per level."""
-        rank = 0
-        for words in reversed(self._levels):
-            word = words[rank]
-            rank = rank * _WORD_BITS + (word & -word).bit_length() - 1
-        bucket = self._buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            index = rank
-            for words in self._levels:
-                index, bit = divmod(index, _WORD_BITS)
-                words[index] ^= 1 << bit
-                if words[index]:
-                    break
-        return rank, position
+        if rank in self._buckets:
+            heappush(self._buckets[rank], position)
+            return
+        self._buckets[rank] = [position]
+        word_no = rank >> _SHIFT
+        word = self._words[word_no]
+        self._words[word_no] = word | _BITS[rank & _MASK]
+        if not word:
+            self._summary |= 1 << word_no
+
+    def drain(self) -> Iterator[tuple[int, int]]:
+        """Take the lowest rank's leftmost position until none is left. Pushes may come between."""
+        buckets, words = self._buckets, self._words
+        while summary := self._summary:
+            word_bit = summary & -summary
+            word_no = word_bit.bit_length() - 1
+            word = words[word_no]
+            rank_bit = word & -word
+            rank = (word_no << _SHIFT) + rank_bit.bit_length() - 1
+            bucket = buckets[rank]
+            if len(bucket) == 1:
+                del buckets[rank]
+                words[word_no] = word ^ rank_bit
+                if word == rank_bit:
+                    self._summary = summary ^ word_bit
+            yield rank, heappop(bucket)
 
 
 def merge_pairs(piece: bytes, ranks: Mapping[bytes, int], queue: RankQueue) -> list[int]:
@@ -65,28 +63,27 @@ def merge_pairs(piece: bytes, ranks: Mapping[bytes, int], queue: RankQueue) -> l
     if piece in ranks:
         return [ranks[piece]]
     size = len(piece)
-    following, preceding = list(range(1, size + 2)), list(range(-1, size))
-    pair_rank: list[int | None] = [None] * size
-
-    def offer(start: int) -> None:
-        end = following[following[start]]
-        pair_rank[start] = rank = ranks.get(piece[start:end]) if end <= size else None
+    following, preceding = list(range(1, size + 1)), list(range(-1, size))
+    pair_rank = [ranks.get(piece[start : start + 2]) for start in range(size - 1)] + [None]
+    for start, rank in enumerate(pair_rank):
         if rank is not None:
             queue.push(rank, start)
 
-    for start in range(size - 1):
-        offer(start)
-    while queue:
-        rank, start = queue.pop()
+    for rank, start in queue.drain():
         if pair_rank[start] != rank:
             continue
-        absorbed = following[start]
-        pair_rank[absorbed] = None
-        following[start] = following[absorbed]
-        preceding[following[start]] = start
-        offer(start)
-        if start > 0:
-            offer(preceding[start])
+        before, absorbed = preceding[start], following[start]
+        following[start] = after = following[absorbed]
+        preceding[after] = start
+        pair_rank[start] = pair_rank[absorbed] = None
+        if after < size:
+            pair_rank[start] = rank = ranks.get(piece[start : following[after]])
+            if rank is not None:
+                queue.push(rank, start)
+        if before >= 0:
+            pair_rank[before] = rank = ranks.get(piece[before:after])
+            if rank is not None:
+                queue.push(rank, before)
 
     ids, start = [], 0
     while start < size:
