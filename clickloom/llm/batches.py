@@ -19,15 +19,17 @@ _SLICE_BYTES = 128 * 2**10
 _ROW_BYTES = 64
 
 
-def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[pa.Array], list[str]]]:
+def text_slices(
+    batches: Iterator[pa.RecordBatch], slice_bytes: int = _SLICE_BYTES
+) -> Iterator[tuple[list[pa.Array], list[str]]]:
     """Cut batches whose last column is UTF-8 bytes into ``(other columns, texts)``.
 
-    A slice holds about 128 KiB, or one longer text and little else. Invalid bytes become U+FFFD.
+    A slice holds its first text and at most ``slice_bytes`` more. Invalid bytes become U+FFFD.
     """
     for batch in batches:
         *others, texts = batch.columns
         sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES
-        starts = np.flatnonzero(np.diff(sizes.cumsum() // _SLICE_BYTES, prepend=-1))
+        starts = np.flatnonzero(np.diff(sizes.cumsum() // slice_bytes, prepend=-1))
         for start, stop in pairwise([*starts, len(texts)]):
             decoded = [raw.decode(errors="replace") for raw in texts[start:stop].to_pylist()]
             yield [column[start:stop] for column in others], decoded
@@ -39,6 +41,7 @@ def map_texts(
     added: str,
     keep: Sequence[str],
     text: Column | None = None,
+    slice_bytes: int = _SLICE_BYTES,
 ) -> DataFrame:
     """The columns ``keep``, followed by the columns ``added`` (in DDL) that ``function`` makes.
 
@@ -50,7 +53,7 @@ def map_texts(
     schema = StructType([*docs.select(*kept).schema, *results])
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for others, texts in text_slices(batches):
+        for others, texts in text_slices(batches, slice_bytes):
             made = [pa.array(values, kind) for values, kind in zip(function(texts), result_types)]
             yield pa.RecordBatch.from_arrays(others + made, schema.names)
 

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import base64
 import os
-from array import array
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count, islice
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.llm.batches import map_texts
-from clickloom.llm.rank_queue import RankQueue, merge_pairs
+from clickloom.llm.rank_queue import merge_pairs, pair_table
 from clickloom.sources import files
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -29,9 +30,11 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 # The pre-tokens of the 50k vocabularies: contractions, words, numbers, other marks, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A worker remembers the ids of this many short pre-tokens, some 250 MB, and then starts afresh.
-_MEMO_ENTRIES = 1_500_000
-_MEMO_BYTES = 32
+# The queue pays once per rank and slice, so slices are large.
+_SLICE_BYTES = 8 * 2**20
+
+# A worker starts afresh once its remembered ids take this much, and their texts some 200 MB.
+_MEMO_BYTES = 24 * 2**20
 
 
 @dataclass(frozen=True)
@@ -68,15 +71,16 @@ def encode_documents(
     has no ids, pairs of equal rank merge from the left, and repeated rows each get their result.
     """
     # A broadcast value lives as long as its worker, so later tasks inherit the memo.
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary.ranks, {}))
-    pattern, tokens = regex.compile(vocabulary.pattern), _tokens_by_id(vocabulary.ranks)
+    ranks = vocabulary.ranks
+    shared = docs.sparkSession.sparkContext.broadcast((ranks, pair_table(ranks), {}))
+    pattern, tokens = regex.compile(vocabulary.pattern), _tokens_by_id(ranks)
 
     def encode(texts: list[str]) -> list[pa.Array]:
-        ids = _encode(texts, pattern, *shared.value, RankQueue(len(tokens)))
+        ids = _encode(texts, pattern, *shared.value)
         return [ids, _decode(ids, tokens)] if decode else [ids]
 
     added = "token_ids array<int>, decoded binary" if decode else "token_ids array<int>"
-    return map_texts(docs, encode, added, keep)
+    return map_texts(docs, encode, added, keep, slice_bytes=_SLICE_BYTES)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -96,26 +100,22 @@ def _tokens_by_id(ranks: dict[bytes, int]) -> pa.Array:
 
 
 def _encode(
-    texts: list[str],
-    pattern: regex.Pattern,
-    ranks: dict[bytes, int],
-    memo: dict[str, bytes],
-    queue: RankQueue,
+    texts: list[str], pattern: regex.Pattern, ranks: dict[bytes, int], pairs: tuple, memo: dict
 ) -> pa.ListArray:
-    """Ids are handled as packed 32-bit numbers, so a text's pieces are joined in one call."""
+    """``memo`` holds ``numbers`` for the pre-tokens met so far, and their ``ids`` in that order."""
+    if not memo or memo["ids"].nbytes > _MEMO_BYTES:
+        memo.update(numbers=defaultdict(count().__next__), ids=pa.array([], pa.list_(pa.int32())))
+    numbers = memo["numbers"]
+    split = (pattern.findall(text, concurrent=False) for text in texts)
+    numbered = [np.fromiter(map(numbers.__getitem__, pieces), np.int32) for pieces in split]
 
-    def merged(piece: str) -> bytes:
-        raw = piece.encode()
-        ids = array("i", merge_pairs(raw, ranks, queue)).tobytes()
-        if len(memo) >= _MEMO_ENTRIES:
-            memo.clear()
-        if len(raw) <= _MEMO_BYTES:
-            memo[piece] = ids
-        return ids
+    unseen = list(islice(reversed(numbers), len(numbers) - len(memo["ids"])))[::-1]
+    ids, offsets = merge_pairs([piece.encode() for piece in unseen], ranks, pairs)
+    memo["ids"] = pa.concat_arrays([memo["ids"], pa.ListArray.from_arrays(offsets, ids)])
 
-    split = (pattern.findall(text, concurrent=False) for text in texts)
-    packed = (b"".join([memo.get(piece) or merged(piece) for piece in pieces]) for pieces in split)
-    return pa.array([np.frombuffer(ids, np.int32) for ids in packed], pa.list_(pa.int32()))
+    by_piece = memo["ids"].take(np.concatenate(numbered))
+    first_pieces = np.cumsum([0, *map(len, numbered)])
+    return pa.ListArray.from_arrays(by_piece.offsets.take(first_pieces), by_piece.values)
 
 
 def _decode(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:

@@ -1,92 +1,137 @@
 """Byte-pair merging driven by a priority queue over merge ranks.
 
-Rescanning a pre-token for its best pair after every merge takes quadratic time. Here each merge
-costs a few bit operations, so a megabyte without a space is no harder than a megabyte of words.
+Many pre-tokens lie in one linked list and share one queue, which holds a bucket of list positions
+per rank. The lowest filled bucket is merged as a whole, with array operations. No pre-token is ever
+rescanned for its best pair, so a megabyte without a space costs no more than a megabyte of words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from heapq import heappop, heappush
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
-# A word of the bitmap marks 256 ranks, so two levels serve a vocabulary of 65,536 in two words.
-_SHIFT = 8
-_MASK = 2**_SHIFT - 1
-_BITS = [1 << bit for bit in range(_MASK + 1)]
+import numpy as np
+
+_WORD_BITS = 64
+_NONE = 2**31 - 1
 
 
 class RankQueue:
-    """A bucket of positions per rank, under a bitmap of the filled buckets and one of its words."""
+    """A bucket of positions per rank, under a tree of 64-bit words that marks the filled ones."""
 
     def __init__(self, n_ranks: int) -> None:
-        self._buckets: dict[int, list[int]] = {}
-        self._words = [0] * ((n_ranks >> _SHIFT) + 1)
-        self._summary = 0
-
-    def push(self, rank: int, position: int) -> None:
-        """Queue the pair that starts at ``position``."""
-        if rank in self._buckets:
-            heappush(self._buckets[rank], position)
-            return
-        self._buckets[rank] = [position]
-        word_no = rank >> _SHIFT
-        word = self._words[word_no]
-        self._words[word_no] = word | _BITS[rank & _MASK]
-        if not word:
-            self._summary |= 1 << word_no
-
-    def drain(self) -> Iterator[tuple[int, int]]:
-        """Take the lowest rank's leftmost position until none is left. Pushes may come between."""
-        buckets, words = self._buckets, self._words
-        while summary := self._summary:
-            word_bit = summary & -summary
-            word_no = word_bit.bit_length() - 1
-            word = words[word_no]
-            rank_bit = word & -word
-            rank = (word_no << _SHIFT) + rank_bit.bit_length() - 1
-            bucket = buckets[rank]
-            if len(bucket) == 1:
-                del buckets[rank]
-                words[word_no] = word ^ rank_bit
-                if word == rank_bit:
-                    self._summary = summary ^ word_bit
-            yield rank, heappop(bucket)
-
-
-def merge_pairs(piece: bytes, ranks: Mapping[bytes, int], queue: RankQueue) -> list[int]:
-    """The ids of a pre-token: merge the lowest-ranked adjacent pair, leftmost first, until none is
-    left. ``queue`` must be empty, and is so again afterwards.
-
-    The parts form a linked list of byte offsets. ``pair_rank`` holds the current rank of the pair
-    at each offset, and a queued entry that disagrees with it is stale.
+        self._buckets: dict[int, list[np.ndarray]] = {}
+        self._levels: list[list[int]] = []
+        while n_ranks > 1 or not self._levels:
+            n_ranks = -(-n_ranks // _WORD_BITS)
+            self._levels.append([0] * n_ranks)
+
+    def push(self, ranks: np.ndarray, positions: np.ndarray) -> None:
+        """Queue each position under its rank, if it has one."""
+        order = np.argsort(ranks)[: np.count_nonzero(ranks != _NONE)]
+        ranks, positions = ranks[order], positions[order]
+        starts = np.flatnonzero(np.diff(ranks, prepend=-1))
+        for rank, span in zip(ranks[starts].tolist(), pairwise([*starts.tolist(), len(ranks)])):
+            if rank not in self._buckets:
+                self._buckets[rank] = []
+                self._flip(rank)
+            self._buckets[rank].append(positions[slice(*span)])
+
+    def drain(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Empty the lowest bucket, found by one find-first-set per level, until none is left."""
+        while self._buckets:
+            rank = 0
+            for words in reversed(self._levels):
+                rank = rank * _WORD_BITS + (words[rank] & -words[rank]).bit_length() - 1
+            self._flip(rank)
+            yield rank, np.concatenate(self._buckets.pop(rank))
+
+    def _flip(self, index: int) -> None:
+        """Mark or unmark a bucket, and above it every word that became filled or empty."""
+        for words in self._levels:
+            index, bit = divmod(index, _WORD_BITS)
+            words[index] ^= 1 << bit
+            if words[index] & ~(1 << bit):
+                break
+
+
+def pair_table(ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending keys of all pairs of tokens that spell a token, and the ranks of those."""
+    pairs = sorted(
+        (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
+        for token, rank in ranks.items()
+        for cut in range(1, len(token))
+        if token[:cut] in ranks and token[cut:] in ranks
+    )
+    return tuple(np.array([*pairs, (2**63 - 1, _NONE)]).T.copy())
+
+
+def merge_pairs(
+    pieces: Sequence[bytes], ranks: dict[bytes, int], pairs: tuple[np.ndarray, np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all pre-tokens in a row, and the offsets between which each one's lie.
+
+    A pre-token that is not itself a token merges its lowest-ranked adjacent pair, leftmost first,
+    until none is left. ``pair_rank`` holds the current rank of the pair at each position, and a
+    queued entry that disagrees with it is stale.
     """
-    if piece in ranks:
-        return [ranks[piece]]
-    size = len(piece)
-    following, preceding = list(range(1, size + 1)), list(range(-1, size))
-    pair_rank = [ranks.get(piece[start : start + 2]) for start in range(size - 1)] + [None]
-    for start, rank in enumerate(pair_rank):
-        if rank is not None:
-            queue.push(rank, start)
-
-    for rank, start in queue.drain():
-        if pair_rank[start] != rank:
+    pair_keys, merged_ranks = pairs
+
+    def rank_of(left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
+        keys = left << 32 | right
+        places = pair_keys.searchsorted(keys)
+        return np.where(pair_keys[places] == keys, merged_ranks[places], _NONE)
+
+    tokens, gaps = _single_bytes(pieces, ranks)
+    following, preceding = np.arange(1, len(tokens) + 1), np.arange(-1, len(tokens) - 1)
+    pair_rank, queue = rank_of(tokens[:-1], tokens[1:]), RankQueue(max(ranks.values()) + 1)
+    queue.push(pair_rank, np.arange(len(pair_rank)))
+
+    for rank, queued in queue.drain():
+        starts = np.sort(queued[pair_rank[queued] == rank])
+        if not len(starts):
             continue
-        before, absorbed = preceding[start], following[start]
-        following[start] = after = following[absorbed]
-        preceding[after] = start
-        pair_rank[start] = pair_rank[absorbed] = None
-        if after < size:
-            pair_rank[start] = rank = ranks.get(piece[start : following[after]])
-            if rank is not None:
-                queue.push(rank, start)
-        if before >= 0:
-            pair_rank[before] = rank = ranks.get(piece[before:after])
-            if rank is not None:
-                queue.push(rank, before)
-
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[piece[start : following[start]]])
-        start = following[start]
-    return ids
+        chosen = _without_overlaps(starts, following)
+        absorbed = following[chosen]
+        before, after = preceding[chosen], following[absorbed]
+        # Where a merge directly follows another, its left neighbour is that one's result.
+        chained = np.flatnonzero(after[:-1] == chosen[1:])
+        left = tokens[before]
+        before[chained + 1], left[chained + 1] = chosen[chained], rank
+        to_left, to_right = rank_of(left, rank), rank_of(rank, tokens[after])
+
+        # A pair that outranks the merge that made it must come before the later merges.
+        if len(urgent := np.flatnonzero(np.minimum(to_left, to_right) < rank)):
+            queue.push(pair_rank[waiting := starts[starts > chosen[urgent[0]]]], waiting)
+            merges = np.array([chosen, absorbed, before, after, to_left, to_right])
+            chosen, absorbed, before, after, to_left, to_right = merges[:, : urgent[0] + 1]
+
+        tokens[chosen], following[chosen], preceding[after] = rank, after, chosen
+        tokens[absorbed] = pair_rank[absorbed] = _NONE
+        pair_rank[chosen], pair_rank[before] = to_right, to_left
+        queue.push(np.concatenate([to_left, to_right]), np.concatenate([before, chosen]))
+
+    is_token = tokens != _NONE
+    return tokens[is_token].astype(np.int32), is_token.cumsum()[gaps].astype(np.int32)
+
+
+def _single_bytes(pieces: Sequence[bytes], ranks: dict[bytes, int]) -> tuple[np.ndarray, ...]:
+    """The tokens to start from, with an empty position around each piece; and those positions."""
+    whole = np.array([ranks.get(piece, _NONE) for piece in pieces], np.int64)
+    spelled = [b"?" if piece in ranks else piece for piece in pieces]
+    gaps = np.cumsum([0, *(len(piece) + 1 for piece in spelled)])
+    of_byte = np.array([ranks[bytes([byte])] for byte in range(256)])
+    tokens = of_byte[np.frombuffer(b" ".join([b"", *spelled, b""]), np.uint8)]
+    tokens[gaps] = _NONE
+    tokens[gaps[:-1][whole != _NONE] + 1] = whole[whole != _NONE]
+    return tokens, gaps
+
+
+def _without_overlaps(starts: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """Of each run of pairs that share tokens, as in ``aaaa``, every other one from the left."""
+    overlaps = following[starts[:-1]] == starts[1:]
+    if not overlaps.any():
+        return starts
+    places = np.arange(len(starts))
+    run_starts = np.maximum.accumulate(np.where(np.append(False, overlaps), 0, places))
+    return starts[(places - run_starts) % 2 == 0]

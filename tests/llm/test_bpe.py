@@ -11,7 +11,7 @@ import tiktoken
 
 from clickloom.llm.bpe import Vocabulary, decode_documents, encode_documents, load_vocabulary
 from clickloom.llm.queries import read_documents, token_round_trip
-from clickloom.llm.rank_queue import RankQueue, merge_pairs
+from clickloom.llm.rank_queue import merge_pairs, pair_table
 from clickloom.plans.reshape import local_frame
 from tests.llm.made_up import ODD_ROWS, documents, numbered, prose, with_clashes
 
@@ -29,7 +29,7 @@ def library_ids(vocabulary):
 
 
 def merge_plainly(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    parts = [bytes([byte]) for byte in piece]
+    parts = [piece] if piece in ranks else [bytes([byte]) for byte in piece]
     while ranks.keys() & (pairs := [left + right for left, right in pairwise(parts)]):
         _, at = min((ranks[pair], at) for at, pair in enumerate(pairs) if pair in ranks)
         parts[at : at + 2] = [pairs[at]]
@@ -37,12 +37,14 @@ def merge_plainly(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 def test_the_queue_merges_like_a_plain_loop_whatever_the_order_of_the_ranks():
-    rng, queue = random.Random(0), RankQueue(300_000)
+    rng, single_bytes = random.Random(0), [bytes([byte]) for byte in range(256)]
     tokens = [bytes(letters) for size in range(2, 6) for letters in product(b"ab", repeat=size)]
-    for _ in range(300):
-        ranks = dict(zip([b"a", b"b", *rng.sample(tokens, 40)], rng.sample(range(300_000), 42)))
-        piece = bytes(rng.choices(b"aab", k=rng.randint(6, 60)))
-        assert merge_pairs(piece, ranks, queue) == merge_plainly(piece, ranks)
+    for _ in range(150):
+        ranks = dict(zip(single_bytes + rng.sample(tokens, 40), rng.sample(range(300_000), 296)))
+        pieces = [bytes(rng.choices(b"aab", k=rng.randint(1, 40))) for _ in range(rng.randrange(9))]
+        ids, offsets = merge_pairs(pieces, ranks, pair_table(ranks))
+        found = [ids[start:stop].tolist() for start, stop in pairwise(offsets)]
+        assert found == [merge_plainly(piece, ranks) for piece in pieces]
 
 
 def test_odd_rows_and_long_pre_tokens_encode_as_in_the_library(spark, vocabulary, library_ids):
