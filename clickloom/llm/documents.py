@@ -15,9 +15,9 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
-def text_key() -> Column:
+def text_key(column: str = "text") -> Column:
     """128 bits of the text's SHA-256, which is enough to tell all texts of any corpus apart."""
-    return F.substring(F.unhex(F.sha2(whole_text(), 256)), 1, _KEY_BYTES)
+    return F.substring(F.unhex(F.sha2(whole_text(column), 256)), 1, _KEY_BYTES)
 
 
 def row_key(key_of_text: Column, *columns: str) -> Column:

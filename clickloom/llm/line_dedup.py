@@ -45,7 +45,8 @@ class TemplateTree:
 
     def n_fields(self, tokens: Column) -> Column:
         """How many of the line's tokens may be generalised."""
-        return F.greatest(F.lit(0), F.least(F.size(tokens) - self.min_fixed, F.lit(self.max_fields)))
+        spare = F.greatest(F.size(tokens) - self.min_fixed, F.lit(0))
+        return F.least(spare, F.lit(self.max_fields))
 
 
 def drop_recurring_lines(
@@ -64,8 +65,10 @@ def drop_recurring_lines(
     Lines end at line feeds. Blank ones always stay, and a null or empty text is left as it is. A
     document that loses all its lines stays, with an empty text.
     """
-    recurring = recurring_lines(docs, min_texts, tree)
-    doomed = recurring.where(~F.col("is_first")) if keep_first else recurring
+    lines, _ = _parse(docs, min_texts, tree)
+    doomed = lookup(lines, _recurring(lines, min_texts), ["template_key"])
+    if keep_first:
+        doomed = doomed.where(~F.col("doc_id").eqNullSafe(F.col("first_id")))
     dropped = doomed.groupBy("text_key").agg(F.flatten(F.collect_list("line_nos")).alias("dropped"))
     rows = docs.select(text_key().alias("text_key"), F.struct("*").alias("row"))
 
@@ -81,30 +84,37 @@ def drop_recurring_lines(
     )
 
 
-def recurring_lines(
+def recurring_templates(
     docs: DataFrame, min_texts: int = 5, tree: TemplateTree = TemplateTree()
 ) -> DataFrame:
-    """Where recurring templates stand: a row per distinct text and line, with ``text_key``,
-    ``line_nos``, the ``template``, its ``n_texts`` and whether this text ``is_first`` to have it.
-    """
+    """Each ``template`` that would be dropped, with its ``n_texts`` and the ``first_id``."""
+    lines, templates = _parse(docs, min_texts, tree)
+    spelled = templates.select("template_key", "template").distinct()
+    return spelled.join(_recurring(lines, min_texts), "template_key").drop("template_key")
+
+
+def _recurring(lines: DataFrame, min_texts: int) -> DataFrame:
+    return (
+        lines.groupBy("template_key")
+        .agg(F.count_distinct("text_key").alias("n_texts"), F.min("doc_id").alias("first_id"))
+        .where(F.col("n_texts") >= min_texts)
+    )
+
+
+def _parse(docs: DataFrame, min_texts: int, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
+    """The suspect lines of each distinct text with their ``template_key``, and the templates."""
     texts = docs.select("doc_id", text_key().alias("text_key"), whole_text().alias("text"))
-    lines = materialize(
+    line = F.array_join(_tokens(F.col("lines")[F.col("line_no")]), " ")
+    lines = spill(
         lookup(texts, _suspects(texts, min_texts, tree), ["text_key"])
         .withColumn("lines", F.split("text", "\n"))
         .withColumn("line_no", F.explode("line_nos"))
-        .groupBy("text_key", _tokens(F.col("lines")[F.col("line_no")]).alias("tokens"))
+        .groupBy("text_key", line.alias("line"))
         .agg(F.collect_set("line_no").alias("line_nos"), F.min("doc_id").alias("doc_id"))
+        .withColumn("line_key", text_key("line"))
     )
-    parsed = lookup(lines, _templates(lines, tree), ["tokens"])
-    recurring = (
-        parsed.groupBy("template")
-        .agg(F.count_distinct("text_key").alias("n_texts"), F.min("doc_id").alias("first_id"))
-        .where(F.col("n_texts") >= min_texts)
-    )
-    is_first = F.col("doc_id").eqNullSafe(F.col("first_id")).alias("is_first")
-    return lookup(parsed, recurring, ["template"]).select(
-        "text_key", "line_nos", "template", "n_texts", is_first
-    )
+    templates = materialize(_templates(lines, tree))
+    return lookup(lines, templates.select("line_key", "template_key"), ["line_key"]), templates
 
 
 def _tokens(line: Column) -> Column:
@@ -122,8 +132,9 @@ def _suspects(texts: DataFrame, min_texts: int, tree: TemplateTree) -> DataFrame
     """
     tokens, part = F.col("tokens"), F.col("part")
     n_parts, tail = tree.n_fields(tokens) + 1, F.greatest(F.size(tokens) - tree.depth, F.lit(0))
-    start, end = ((tail / n_parts * no).cast("int") for no in (part, part + 1))
-    probe = F.xxhash64(tree.leaf(tokens), part, F.slice(tokens, tree.depth + start + 1, end - start))
+    start, end = ((tail * no / n_parts).cast("int") for no in (part, part + 1))
+    own_tokens = F.slice(tokens, tree.depth + start + 1, end - start)
+    probe = F.xxhash64(tree.leaf(tokens), part, own_tokens)
     probes = spill(
         texts.select("text_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(F.col("line").rlike(r"\S"))
@@ -137,22 +148,23 @@ def _suspects(texts: DataFrame, min_texts: int, tree: TemplateTree) -> DataFrame
 
 
 def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``template`` of each distinct ``tokens``.
+    """The ``template`` and ``template_key`` of each ``line_key``.
 
     A token's support is the number of lines in its leaf that have it at its position. It becomes a
     field if that is at most half the support of the rarest token that must stay.
     """
     tokens = F.col("tokens")
-    shapes = materialize(lines.groupBy("tokens").agg(F.count("*").alias("n_lines")))
-    shapes = shapes.withColumn("shape", F.unhex(F.sha2(F.array_join(tokens, " "), 256)))
+    distinct = materialize(lines.groupBy("line_key", "line").agg(F.count("*").alias("n_lines")))
+    distinct = distinct.withColumn("tokens", F.split("line", " "))
+    node = F.xxhash64("leaf", "position", "token").alias("node")
     votes = (
-        shapes.withColumn("leaf", tree.leaf(tokens))
-        .select("shape", "leaf", "n_lines", F.posexplode(tokens).alias("position", "token"))
-        .select("shape", "n_lines", "position", F.xxhash64("leaf", "position", "token").alias("node"))
+        distinct.withColumn("leaf", tree.leaf(tokens))
+        .select("line_key", "leaf", "n_lines", F.posexplode(tokens).alias("position", "token"))
+        .select("line_key", "n_lines", "position", node)
     )
     tallies = votes.groupBy("node").agg(F.sum("n_lines").alias("support"))
     in_order = F.sort_array(F.collect_list(F.struct("position", "support")))["support"]
-    supports = lookup(votes, tallies, ["node"]).groupBy("shape").agg(in_order.alias("supports"))
+    supports = lookup(votes, tallies, ["node"]).groupBy("line_key").agg(in_order.alias("supports"))
 
     def generalised(token: Column, support: Column) -> Column:
         return F.when(2 * support <= F.col("fixed_support"), FIELD).otherwise(token)
@@ -161,7 +173,8 @@ def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     rarest_fixed = F.slice(F.array_sort("supports"), tree.n_fields(tokens) + 1, 1)
     template = F.array_join(F.zip_with(tokens, "supports", generalised), " ")
     return (
-        shapes.join(supports, "shape")
+        distinct.join(supports, "line_key")
         .withColumn("fixed_support", F.explode(rarest_fixed))
-        .select("tokens", template.alias("template"))
+        .select("line_key", template.alias("template"))
+        .withColumn("template_key", text_key("template"))
     )

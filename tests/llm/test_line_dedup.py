@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from clickloom.llm.line_dedup import drop_recurring_lines, recurring_lines
+from clickloom.llm.line_dedup import drop_recurring_lines, recurring_templates
 from tests.llm.made_up import (
     CLASHING_NAMES,
     LONG_TEXT,
@@ -35,8 +35,8 @@ def corpus() -> dict[str, str]:
 
 
 def test_templates_generalise_names_and_numbers(spark, corpus):
-    lines = recurring_lines(documents(spark, numbered(corpus)))
-    assert dict(lines.select("template", "n_texts").collect()) == {
+    templates = recurring_templates(documents(spark, numbered(corpus)))
+    assert dict(templates.select("template", "n_texts").collect()) == {
         "Posted by <*> in the <*> forum on <*> today": 24,
         "Page <*> of <*>": 24,
         FOOTER: 26,
