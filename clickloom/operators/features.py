@@ -2,8 +2,9 @@
 
 Every kind of feature is a lookup: from one or two of a row's values to the cells that they set.
 One aggregation of the log by those keys yields the slots, the rates and the sums for feature
-selection. The fitted state is one table of *entries*, and building a matrix is one join with it.
-A matrix stays in long form, a row per nonzero cell, so its width never shapes a schema.
+selection. The fitted state is one table of *entries*, and building a matrix is a broadcast join
+with its small blocks and, if there are others, a shuffle join with those. A matrix stays in long
+form, a row per nonzero cell, so its width never shapes a schema.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from clickloom.operators.dictionary import FIRST_SEEN, first_seen, leading_makes
 from clickloom.operators.preferences import chain_profiles
 from clickloom.operators.prepare import ROW_ORDER
 from clickloom.operators.rates import context_means, pooled_ctr
-from clickloom.plans.lookup import Measured, join_stats, lookup, pin
+from clickloom.plans.lookup import Measured, join_stats, lookup, pin, smallest_parts
 from clickloom.plans.ranking import Numbered, number_rows
 from clickloom.plans.reshape import literal_array, literal_map, local_frame
 from clickloom.plans.scratch import materialize
@@ -86,9 +87,17 @@ class FeatureMap:
 
     def transform(self, rows: DataFrame, usage: DataFrame | None = None) -> FeatureMatrix:
         """The matrix of cleaned impressions; see :func:`lookup` for ``usage``."""
-        blocks = blocks_of(self.layout.spec)
-        keys = row_keys(self.layout.with_make_bucket(rows), blocks, [*ROW_KEY, "label"])
-        found = lookup(keys, self.entries, ENTRY_KEY, usage=usage)
+        blocks, rows = blocks_of(self.layout.spec), self.layout.with_make_bucket(rows)
+
+        def cells_of(block_nos: list[int]) -> DataFrame:
+            wanted = F.col("block_no").isin(block_nos)
+            keys = row_keys(rows, blocks, [*ROW_KEY, "label"], only=block_nos)
+            own_usage = None if usage is None else usage.where(wanted)
+            return lookup(keys, self.entries.where(wanted), ENTRY_KEY, usage=own_usage)
+
+        small = smallest_parts(self.entries, "block_no", range(len(blocks)))
+        large = [no for no in range(len(blocks)) if no not in small]
+        found = reduce(DataFrame.unionByName, map(cells_of, filter(None, [small, large])))
         cells = found.withColumn("feature_value", F.col("scale") * F.col("weight"))
         return FeatureMatrix(cells.select(*CELL_COLUMNS), self.layout.catalog, self.layout.width)
 

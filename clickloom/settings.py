@@ -178,6 +178,7 @@ BACKTEST_FEATURES = replace(
     ),
 )
 
-# The scoring job's five models each take hundreds of rounds, and share 10,000 rows between them.
-SCORING_JOB = JobSpec(SCORING_FEATURES, Boosting(rounds=2000, fit_rows=2000, first_rounds=450))
-BACKTEST_JOB = JobSpec(BACKTEST_FEATURES)
+# In both main jobs, the five models together draw as many rows as a single model does by default.
+_FOLD_BOOSTING = Boosting(fit_rows=2000)
+SCORING_JOB = JobSpec(SCORING_FEATURES, replace(_FOLD_BOOSTING, rounds=2000, first_rounds=400))
+BACKTEST_JOB = JobSpec(BACKTEST_FEATURES, _FOLD_BOOSTING)
