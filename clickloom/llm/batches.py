@@ -56,6 +56,8 @@ def map_texts(
         for others, texts in text_slices(batches, slice_bytes):
             made = [pa.array(values, kind) for values, kind in zip(function(texts), result_types)]
             yield pa.RecordBatch.from_arrays(others + made, schema.names)
+        # The worker may now idle through stages in which the JVM needs the memory.
+        pa.default_memory_pool().release_unused()
 
     inputs = docs.select(*kept, (whole_text() if text is None else text).cast("binary"))
     return inputs.toDF(*map(str, range(len(kept) + 1))).mapInArrow(apply, schema)

@@ -8,10 +8,9 @@ from __future__ import annotations
 
 import base64
 import os
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import count, islice
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -31,10 +30,10 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # The queue pays once per rank and slice, so slices are large.
-_SLICE_BYTES = 8 * 2**20
+_SLICE_BYTES = 4 * 2**20
 
-# A worker starts afresh once its remembered ids take this much, and their texts some 200 MB.
-_MEMO_BYTES = 24 * 2**20
+# A task starts afresh once its remembered ids take this much, and their pre-tokens some 50 MB.
+_MEMO_BYTES = 6 * 2**20
 
 
 @dataclass(frozen=True)
@@ -70,13 +69,12 @@ def encode_documents(
     ``decode`` adds ``decoded``, the bytes that the ids stand for, in the same pass. An empty text
     has no ids, pairs of equal rank merge from the left, and repeated rows each get their result.
     """
-    # A broadcast value lives as long as its worker, so later tasks inherit the memo.
     ranks = vocabulary.ranks
-    shared = docs.sparkSession.sparkContext.broadcast((ranks, pair_table(ranks), {}))
-    pattern, tokens = regex.compile(vocabulary.pattern), _tokens_by_id(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast((ranks, pair_table(ranks)))
+    encoder, tokens = _Encoder(vocabulary.pattern), _tokens_by_id(ranks)
 
     def encode(texts: list[str]) -> list[pa.Array]:
-        ids = _encode(texts, pattern, *shared.value)
+        ids = encoder.encode(texts, *shared.value)
         return [ids, _decode(ids, tokens)] if decode else [ids]
 
     added = "token_ids array<int>, decoded binary" if decode else "token_ids array<int>"
@@ -99,23 +97,37 @@ def _tokens_by_id(ranks: dict[bytes, int]) -> pa.Array:
     return pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
 
 
-def _encode(
-    texts: list[str], pattern: regex.Pattern, ranks: dict[bytes, int], pairs: tuple, memo: dict
-) -> pa.ListArray:
-    """``memo`` holds ``numbers`` for the pre-tokens met so far, and their ``ids`` in that order."""
-    if not memo or memo["ids"].nbytes > _MEMO_BYTES:
-        memo.update(numbers=defaultdict(count().__next__), ids=pa.array([], pa.list_(pa.int32())))
-    numbers = memo["numbers"]
-    split = (pattern.findall(text, concurrent=False) for text in texts)
-    numbered = [np.fromiter(map(numbers.__getitem__, pieces), np.int32) for pieces in split]
+class _Encoder:
+    """Numbers the pre-tokens that its task meets, and keeps their ids in that order."""
 
-    unseen = list(islice(reversed(numbers), len(numbers) - len(memo["ids"])))[::-1]
-    ids, offsets = merge_pairs([piece.encode() for piece in unseen], ranks, pairs)
-    memo["ids"] = pa.concat_arrays([memo["ids"], pa.ListArray.from_arrays(offsets, ids)])
+    def __init__(self, pattern: str) -> None:
+        self._pattern = regex.compile(pattern)
+        self._forget()
 
-    by_piece = memo["ids"].take(np.concatenate(numbered))
-    first_pieces = np.cumsum([0, *map(len, numbered)])
-    return pa.ListArray.from_arrays(by_piece.offsets.take(first_pieces), by_piece.values)
+    def _forget(self) -> None:
+        self._numbers = _Numbering()
+        self._ids = pa.array([], pa.list_(pa.int32()))
+
+    def encode(self, texts: list[str], ranks: dict[bytes, int], pairs: tuple) -> pa.ListArray:
+        number_of = self._numbers.__getitem__
+        split = (self._pattern.findall(text, concurrent=False) for text in texts)
+        numbered = [np.fromiter(map(number_of, pieces), np.int32) for pieces in split]
+
+        unseen = [piece.encode() for piece in islice(self._numbers, len(self._ids), None)]
+        ids, offsets = merge_pairs(unseen, ranks, pairs)
+        self._ids = pa.concat_arrays([self._ids, pa.ListArray.from_arrays(offsets, ids)])
+
+        by_piece = self._ids.take(np.concatenate(numbered))
+        if self._ids.nbytes > _MEMO_BYTES:
+            self._forget()
+        first_pieces = np.cumsum([0, *map(len, numbered)])
+        return pa.ListArray.from_arrays(by_piece.offsets.take(first_pieces), by_piece.values)
+
+
+class _Numbering(dict):
+    def __missing__(self, piece: str) -> int:
+        self[piece] = number = len(self)
+        return number
 
 
 def _decode(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:

@@ -28,14 +28,16 @@ class RankQueue:
 
     def push(self, ranks: np.ndarray, positions: np.ndarray) -> None:
         """Queue each position under its rank, if it has one."""
-        order = np.argsort(ranks)[: np.count_nonzero(ranks != _NONE)]
+        order = ranks.argsort()[: np.count_nonzero(ranks != _NONE)]
+        if not len(order):
+            return
         ranks, positions = ranks[order], positions[order]
-        starts = np.flatnonzero(np.diff(ranks, prepend=-1))
-        for rank, span in zip(ranks[starts].tolist(), pairwise([*starts.tolist(), len(ranks)])):
+        starts = [0, *((ranks[1:] != ranks[:-1]).nonzero()[0] + 1).tolist()]
+        for rank, (start, stop) in zip(ranks[starts].tolist(), pairwise([*starts, len(ranks)])):
             if rank not in self._buckets:
                 self._buckets[rank] = []
                 self._flip(rank)
-            self._buckets[rank].append(positions[slice(*span)])
+            self._buckets[rank].append(positions[start:stop])
 
     def drain(self) -> Iterator[tuple[int, np.ndarray]]:
         """Empty the lowest bucket, found by one find-first-set per level, until none is left."""
@@ -63,7 +65,8 @@ def pair_table(ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
         for cut in range(1, len(token))
         if token[:cut] in ranks and token[cut:] in ranks
     )
-    return tuple(np.array([*pairs, (2**63 - 1, _NONE)]).T.copy())
+    keys, merged_ranks = zip(*pairs, (2**63 - 1, _NONE))
+    return np.array(keys), np.array(merged_ranks, np.int32)
 
 
 def merge_pairs(
@@ -78,14 +81,15 @@ def merge_pairs(
     pair_keys, merged_ranks = pairs
 
     def rank_of(left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
-        keys = left << 32 | right
+        keys = np.int64(left) << 32 | right
         places = pair_keys.searchsorted(keys)
         return np.where(pair_keys[places] == keys, merged_ranks[places], _NONE)
 
     tokens, gaps = _single_bytes(pieces, ranks)
-    following, preceding = np.arange(1, len(tokens) + 1), np.arange(-1, len(tokens) - 1)
+    positions = np.arange(len(tokens), dtype=np.int32)
+    following, preceding = positions + 1, positions - 1
     pair_rank, queue = rank_of(tokens[:-1], tokens[1:]), RankQueue(max(ranks.values()) + 1)
-    queue.push(pair_rank, np.arange(len(pair_rank)))
+    queue.push(pair_rank, positions)
 
     for rank, queued in queue.drain():
         starts = np.sort(queued[pair_rank[queued] == rank])
@@ -112,15 +116,15 @@ def merge_pairs(
         queue.push(np.concatenate([to_left, to_right]), np.concatenate([before, chosen]))
 
     is_token = tokens != _NONE
-    return tokens[is_token].astype(np.int32), is_token.cumsum()[gaps].astype(np.int32)
+    return tokens[is_token], is_token.cumsum(dtype=np.int32)[gaps]
 
 
 def _single_bytes(pieces: Sequence[bytes], ranks: dict[bytes, int]) -> tuple[np.ndarray, ...]:
     """The tokens to start from, with an empty position around each piece; and those positions."""
-    whole = np.array([ranks.get(piece, _NONE) for piece in pieces], np.int64)
+    whole = np.array([ranks.get(piece, _NONE) for piece in pieces], np.int32)
     spelled = [b"?" if piece in ranks else piece for piece in pieces]
     gaps = np.cumsum([0, *(len(piece) + 1 for piece in spelled)])
-    of_byte = np.array([ranks[bytes([byte])] for byte in range(256)])
+    of_byte = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
     tokens = of_byte[np.frombuffer(b" ".join([b"", *spelled, b""]), np.uint8)]
     tokens[gaps] = _NONE
     tokens[gaps[:-1][whole != _NONE] + 1] = whole[whole != _NONE]
