@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.jobs.saved_model import train_model
 from clickloom.plans.scratch import new_folder
-from clickloom.queries.models import BOOSTING
 from clickloom.schema import SCORE_LOG, TRAIN_LOG
-from clickloom.settings import BASE_FEATURES, SCORING_FEATURES, RatePair
+from clickloom.settings import BASE_FEATURES, SAVED_MODEL_BOOSTING, SCORING_FEATURES, RatePair
 from clickloom.sources.tables import read_table, stream_table
 from clickloom.streaming import scores, serving, traffic
 from clickloom.streaming.sink import Sink
@@ -62,7 +61,8 @@ def stream_rate_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_model_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Arriving impressions, scored by a model that was trained and saved beforehand."""
     sink, model_dir = Sink(new_folder(spark, "live-scores")), new_folder(spark, "live-model")
-    train_model(spark, read_table(spark, sf_dir, TRAIN_LOG), model_dir, BASE_FEATURES, BOOSTING)
+    training = read_table(spark, sf_dir, TRAIN_LOG)
+    train_model(spark, training, model_dir, BASE_FEATURES, SAVED_MODEL_BOOSTING)
     log = stream_table(spark, sf_dir, SCORE_LOG)
     serving.score_arrivals(log, sink, model_dir).awaitTermination()
     return sink.read(spark)

@@ -182,3 +182,7 @@ BACKTEST_FEATURES = replace(
 _FOLD_BOOSTING = Boosting(fit_rows=2000)
 SCORING_JOB = JobSpec(SCORING_FEATURES, replace(_FOLD_BOOSTING, rounds=2000, first_rounds=400))
 BACKTEST_JOB = JobSpec(BACKTEST_FEATURES, _FOLD_BOOSTING)
+
+# A training row's rates contain its own label, which large trees learn to read back. A saved model
+# has no ensemble to average that away, so its trees are small.
+SAVED_MODEL_BOOSTING = Boosting(leaves=8, min_leaf_rows=100)
