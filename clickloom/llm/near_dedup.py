@@ -3,13 +3,12 @@
 Identical texts are first reduced to one node. Nodes that agree in a band of their signatures share
 a bucket and are candidates. A bucket's pairs are never listed:
 
-1. Every member is verified against the bucket's first member, and the links are merged into
+1. Every member is verified against the bucket's most central one, and the links are merged into
    components. That settles a family of near copies, however large, in linear work.
-2. Where a bucket still holds several components, those outside its largest are compared with all
-   its members. So no link between candidates is lost, and no bucket is capped.
-
-Comparisons run in tiles of bounded size that return only links between different components. Their
-cost is the number of outsiders times the size of their bucket, spread evenly over the tasks.
+2. In the buckets that still hold several components, shingle counts rule out the texts that have
+   too little in common with any other component. That settles texts that merely quote one passage.
+3. Whatever is left outside a bucket's largest component is compared with all its members, in tiles
+   of bounded size that return only new links. So no link between candidates is lost to a cap.
 """
 
 from __future__ import annotations
@@ -18,13 +17,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.llm.batches import map_texts
 from clickloom.llm.components import connected_components
 from clickloom.llm.documents import distinct_rows, row_key, text_key, unpack, whole_text
-from clickloom.llm.probminhash import band_keys, shingle_bags, spanning_links
+from clickloom.llm.probminhash import band_keys, could_match, shingle_bags, spanning_links
 from clickloom.plans.lookup import Measured, lookup
 from clickloom.plans.scratch import materialize, spill
 
@@ -79,8 +78,9 @@ def find_near_duplicates(docs: DataFrame, settings: NearDuplicates = NearDuplica
 
     first_links = _verify(_around_pivots(members), texts, settings)
     components = connected_components(first_links)
-    late_links = _verify(_in_open_buckets(members, components), texts, settings)
-    if not late_links.isEmpty():
+    unsettled = materialize(_in_open_buckets(members, components))
+    if not unsettled.isEmpty():
+        late_links = _verify(_within_reach(unsettled, texts, settings), texts, settings)
         components = connected_components(late_links.union(components.frame))
     return _assign_classes(rows, nodes, components)
 
@@ -98,11 +98,16 @@ def _buckets_of(texts: list[str], settings: NearDuplicates) -> list[np.ndarray]:
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """``(bucket, node, load, pivot)`` for the buckets that have more than one member."""
+    """``(bucket, node, load, pivot)`` for the buckets that have more than one member.
+
+    The pivot is the member whose buckets are fullest, such as the original among its variants.
+    """
     banded = nodes.select("node", "load", F.explode("buckets").alias("bucket"))
-    sizes = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n_rows"))
-    shared = sizes.where(F.col("n_rows") > 1).select("bucket", "pivot")
-    return materialize(lookup(banded, shared, ["bucket"]))
+    shared = banded.groupBy("bucket").count().where(F.col("count") > 1)
+    centrality = F.sum("count").over(Window.partitionBy("node"))
+    members = materialize(lookup(banded, shared, ["bucket"]).withColumn("centrality", centrality))
+    pivot = F.max_by("node", F.struct("centrality", "node")).alias("pivot")
+    return lookup(members, members.groupBy("bucket").agg(pivot), ["bucket"])
 
 
 def _around_pivots(members: DataFrame) -> DataFrame:
@@ -113,7 +118,7 @@ def _around_pivots(members: DataFrame) -> DataFrame:
         "load",
         F.col("node").alias("component"),
         (F.col("node") == F.col("pivot")).alias("probes"),
-    )
+    ).distinct()
 
 
 def _with_component(nodes: DataFrame, components: Measured) -> DataFrame:
@@ -141,7 +146,35 @@ def _in_open_buckets(members: DataFrame, components: Measured) -> DataFrame:
     )
     probes = (F.col("component") != F.col("largest")).alias("probes")
     entrants = lookup(rest, open_buckets, ["bucket"])
-    return entrants.select("arena", "node", "load", "component", probes)
+    return entrants.select("arena", "node", "load", "component", probes).distinct()
+
+
+def _within_reach(entrants: DataFrame, texts: DataFrame, settings: NearDuplicates) -> DataFrame:
+    """The entrants that could still match a text of another component in their arena.
+
+    A text's reach is the share of it that lies on shingles which another component has too.
+    """
+
+    def shingled(batch: list[str]) -> list[list[np.ndarray]]:
+        bags = shingle_bags(batch, settings.shingle_words)
+        return [[bag.shingles.view(np.int64) for bag in bags], [bag.weights for bag in bags]]
+
+    own_texts = lookup(texts, entrants.select("node", "component").distinct(), ["node"])
+    added = "shingle array<bigint>, weight array<bigint>"
+    cells = spill(map_texts(own_texts, shingled, added, ["node", "component"])).select(
+        "node", "component", F.inline(F.arrays_zip("shingle", "weight"))
+    )
+    bridges = (F.min("component") < F.max("component")).alias("bridges")
+    reach = F.sum(F.when(F.col("bridges"), F.col("weight"))) / F.sum("weight")
+    reaches = (
+        lookup(cells, cells.groupBy("shingle").agg(bridges).where("bridges"), ["shingle"], "left")
+        .groupBy("node")
+        .agg(reach.alias("reach"))
+    )
+    measured = lookup(entrants, reaches, ["node"])
+    best = measured.groupBy("arena").agg(F.max("reach").alias("best_reach"))
+    hopeful = could_match(F.col("reach"), F.col("best_reach"), settings.threshold)
+    return lookup(measured, best, ["arena"]).where(hopeful)
 
 
 def _verify(entrants: DataFrame, texts: DataFrame, settings: NearDuplicates) -> DataFrame:
@@ -154,7 +187,7 @@ def _verify(entrants: DataFrame, texts: DataFrame, settings: NearDuplicates) ->
         found = list(spanning_links(bags, groups, probes, settings.threshold))
         return pa.table(list(np.array(found, np.int64).reshape(-1, 2).T), ["first", "second"])
 
-    tiles = _tiles(materialize(entrants.distinct()), settings.tile_chars).join(texts, "node")
+    tiles = _tiles(materialize(entrants), settings.tile_chars).join(texts, "node")
     dealt = tiles.select(F.inline("tiles"), "component", F.col("text").cast("binary"))
     return materialize(dealt.groupBy("tile").applyInArrow(link, "first bigint, second bigint"))
 

@@ -91,20 +91,27 @@ def probability_jaccard(first: Bag, second: Bag) -> float:
     return float(np.sum(1 / (x_from / x + y_before / y)))
 
 
+def could_match[Shares](a: Shares, b: Shares, threshold: float) -> Shares:
+    """Whether two bags can reach ``threshold`` if shares ``a`` and ``b`` of them are in common.
+
+    Their similarity is at most ``ab / (a + b - ab)``. This works on arrays and on columns.
+    """
+    return (a > 0) & (a * b >= (threshold - _ROUNDING) * (a + b - a * b))
+
+
 def spanning_links(
     bags: Sequence[Bag], groups: np.ndarray, probes: np.ndarray, threshold: float
 ) -> Iterator[tuple[int, int]]:
     """Pairs of ``groups`` that some probing bag joins by a similarity of at least ``threshold``.
 
     Bags whose groups are joined already are not compared, so there are fewer links than groups.
-    With ``a`` and ``b`` the shares of two bags that lie on shared shingles, their similarity is at
-    most ``ab / (a + b - ab)``, which rules out nearly all other pairs in bulk.
+    A bound rules out nearly all other pairs in bulk.
     """
     sizes = np.array([len(bag.shingles) for bag in bags])
     starts = sizes.cumsum() - sizes
     shares = np.concatenate([bag.weights / bag.weights.sum() for bag in bags])
     distinct, ids = np.unique(np.concatenate([bag.shingles for bag in bags]), return_inverse=True)
-    own_shares, groups, threshold = np.zeros(len(distinct)), groups.copy(), threshold - _ROUNDING
+    own_shares, groups, enough = np.zeros(len(distinct)), groups.copy(), threshold - _ROUNDING
 
     for probe in np.flatnonzero(probes):
         span = slice(starts[probe], starts[probe] + sizes[probe])
@@ -112,9 +119,8 @@ def spanning_links(
         matched = own_shares[ids]
         own_shares[ids[span]] = 0
         a, b = np.add.reduceat(matched, starts), np.add.reduceat(shares * (matched > 0), starts)
-        possible = (a > 0) & (a * b >= threshold * (a + b - a * b)) & (groups != groups[probe])
-        for other in np.flatnonzero(possible):
+        for other in np.flatnonzero(could_match(a, b, threshold) & (groups != groups[probe])):
             ours, theirs = groups[probe], groups[other]
-            if ours != theirs and probability_jaccard(bags[probe], bags[other]) >= threshold:
+            if ours != theirs and probability_jaccard(bags[probe], bags[other]) >= enough:
                 groups[groups == theirs] = ours
                 yield ours, theirs
