@@ -13,7 +13,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from clickloom.llm.words import Words
+from clickloom.llm.words import hash_words
 
 BUCKETS = 2**20
 STEMS = (None, 3, 4, 5, 6, 7)
@@ -48,9 +48,9 @@ Weights = dict[str, np.ndarray]
 
 def word_buckets(texts: Sequence[str]) -> list[np.ndarray]:
     """Per text, a row of embedding numbers for each word."""
-    words = Words(texts)
-    buckets = np.stack([(words.hashes(stem) & BUCKETS - 1).astype(np.int32) for stem in STEMS], 1)
-    return [buckets[start:stop] for start, stop in pairwise(words.bounds)]
+    hashes, bounds = hash_words(texts, STEMS)
+    buckets = (hashes.astype(np.int32) & (BUCKETS - 1)).T
+    return [buckets[start:stop] for start, stop in pairwise(bounds)]
 
 
 def predict(weights: Weights, texts: Sequence[np.ndarray]) -> np.ndarray:

@@ -75,7 +75,7 @@ def trigrams(text: str) -> np.ndarray:
     letters = points * is_letter
     bigrams = letters[:-2] * _MULTIPLIER + letters[1:-1]
     hashes = (bigrams * _MULTIPLIER + letters[2:]) * _MULTIPLIER
-    return (hashes[is_letter[1:-1]] >> 32 - _BUCKET_BITS).astype(np.int64)
+    return (hashes[is_letter[1:-1]] >> (32 - _BUCKET_BITS)).astype(np.int64)
 
 
 def likelihoods(log_probabilities: np.ndarray, text: str) -> np.ndarray | None:

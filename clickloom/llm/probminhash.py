@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from clickloom.llm.words import Words, powers, scramble
+from clickloom.llm.words import hash_words, powers, scramble
 
 _ROUNDING = 1e-9
 
@@ -26,8 +26,8 @@ class Bag(NamedTuple):
 
 def shingle_bags(texts: Sequence[str], size: int) -> list[Bag]:
     """The shingles of ``size`` words in each text. A shorter text is one, and an empty one none."""
-    words, factors = Words(texts), powers(size)
-    hashes = np.pad(words.hashes(), (0, size))
+    (words,), bounds = hash_words(texts)
+    hashes, factors = np.append(words, np.zeros(size, np.uint64)), powers(size)
     rolling = sum(hashes[step : step - size] * factors[step] for step in range(size))
 
     def shingles(start: int, stop: int) -> np.ndarray:
@@ -35,7 +35,7 @@ def shingle_bags(texts: Sequence[str], size: int) -> list[Bag]:
             return (hashes[start:stop] * factors[: stop - start]).sum(keepdims=True)
         return rolling[start : max(start, stop - size + 1)]
 
-    return [Bag(*np.unique(shingles(*span), return_counts=True)) for span in pairwise(words.bounds)]
+    return [Bag(*np.unique(shingles(*span), return_counts=True)) for span in pairwise(bounds)]
 
 
 def signatures(bags: Sequence[Bag], n_registers: int) -> np.ndarray:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15
 
+# A long text is hashed in chunks that end where a word does.
+_CHUNK = re.compile(r".{1,262144}[^\W_]*|\A\Z", re.DOTALL)
+
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: every bit of a result depends on every bit of its value."""
@@ -26,29 +30,36 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
-class Words:
-    """The lower-cased runs of letters and digits in some texts.
+def hash_words(
+    texts: Sequence[str], stems: Sequence[int | None] = (None,)
+) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the lower-cased runs of letters and digits, and each text's bounds in them.
 
-    Text ``i`` has the words from ``bounds[i]`` up to ``bounds[i + 1]``.
+    There is one row of hashes per stem: a number of leading characters, or None for whole words.
     """
-
-    def __init__(self, texts: Sequence[str]) -> None:
-        lowered = [text.lower() for text in texts]
-        points = code_points(" ".join(lowered))
+    lowered = [text.lower() for text in texts]
+    starts, hashes = [], []
+    for chunk in _CHUNK.finditer(" ".join(lowered)):
+        points = code_points(chunk[0])
         in_word = np.strings.isalnum(points.view("U1"))
         edges = np.flatnonzero(np.diff(in_word, prepend=False, append=False))
-        self._starts, self._ends = edges[::2], edges[1::2]
-        self.bounds = self._starts.searchsorted(np.cumsum([0, *(len(t) + 1 for t in lowered)]))
-
-        # A word's polynomial hash is a difference of running sums, scaled back to its start.
-        weights = powers(len(points) + 1)
-        self._sums = np.zeros(len(points) + 1, np.uint64)
-        np.cumsum(points * weights[:-1], out=self._sums[1:])
-        unwind = np.uint64(pow(_BASE, -len(points), 2**64))
-        self._scales = weights[len(points) - self._starts] * unwind
-
-    def hashes(self, stem: int | None = None) -> np.ndarray:
-        """A 64-bit hash of each word, or an unrelated one of its first ``stem`` characters."""
-        ends = self._ends if stem is None else np.minimum(self._ends, self._starts + stem)
-        polynomial = (self._sums[ends] - self._sums[self._starts]) * self._scales
-        return scramble(polynomial + np.uint64(stem or 0))
+        starts.append(edges[::2] + chunk.start())
+        hashes.append(_hash_spans(points, edges[::2], edges[1::2], stems))
+    text_starts = np.cumsum([0, *(len(text) + 1 for text in lowered)])
+    return np.hstack(hashes), np.concatenate(starts).searchsorted(text_starts)
+
+
+def _hash_spans(
+    points: np.ndarray, starts: np.ndarray, ends: np.ndarray, stems: Sequence[int | None]
+) -> np.ndarray:
+    """A span's polynomial hash is a difference of running sums, scaled back to its start."""
+    weights = powers(len(points) + 1)
+    sums = np.zeros(len(points) + 1, np.uint64)
+    np.cumsum(points * weights[:-1], out=sums[1:])
+    scales = weights[len(points) - starts] * np.uint64(pow(_BASE, -len(points), 2**64))
+
+    def hashed(stem: int | None) -> np.ndarray:
+        stops = ends if stem is None else np.minimum(ends, starts + stem)
+        return scramble((sums[stops] - sums[starts]) * scales + np.uint64(stem or 0))
+
+    return np.array([hashed(stem) for stem in stems])
