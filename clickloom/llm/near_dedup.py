@@ -44,7 +44,7 @@ class NearDuplicates:
     shingle_words: int = 5
     bands: int = 25
     band_rows: int = 5
-    tile_chars: int = 2**20
+    tile_chars: int = 2**18
 
 
 def find_near_duplicates(docs: DataFrame, settings: NearDuplicates = NearDuplicates()) -> DataFrame:
