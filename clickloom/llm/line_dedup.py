@@ -12,12 +12,13 @@ of the lines. Prose never reaches the token counts: it is ruled out by a few has
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.documents import text_key, unpack, whole_text
-from clickloom.plans.lookup import lookup
+from clickloom.plans.lookup import lookup, pin
 from clickloom.plans.scratch import materialize, spill
 
 FIELD = "<*>"
@@ -49,6 +50,14 @@ class TemplateTree:
         return F.least(spare, F.lit(self.max_fields))
 
 
+class _Parsed(NamedTuple):
+    """Each text's suspect ``lines``, their ``templates``, and each text's ``usage`` for lookups."""
+
+    lines: DataFrame
+    templates: DataFrame
+    usage: DataFrame
+
+
 def drop_recurring_lines(
     docs: DataFrame,
     min_texts: int = 5,
@@ -65,7 +74,7 @@ def drop_recurring_lines(
     Lines end at line feeds. Blank ones always stay, and a null or empty text is left as it is. A
     document that loses all its lines stays, with an empty text.
     """
-    lines, _ = _parse(docs, min_texts, tree)
+    lines, _, usage = _parse(docs, min_texts, tree)
     doomed = lookup(lines, _recurring(lines, min_texts), ["template_key"])
     if keep_first:
         doomed = doomed.where(~F.col("doc_id").eqNullSafe(F.col("first_id")))
@@ -76,7 +85,7 @@ def drop_recurring_lines(
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     rest = F.array_join(F.transform(staying, lambda no: F.col("lines")[no]), "\n")
     return unpack(
-        lookup(rows, dropped, ["text_key"], "left").withColumn(
+        lookup(rows, dropped, ["text_key"], "left", usage).withColumn(
             "lines", F.when(is_edited, F.split("row.text", "\n"))
         ),
         text=F.when(is_edited, rest).otherwise(F.col("row.text")),
@@ -88,7 +97,7 @@ def recurring_templates(
     docs: DataFrame, min_texts: int = 5, tree: TemplateTree = TemplateTree()
 ) -> DataFrame:
     """Each ``template`` that would be dropped, with its ``n_texts`` and the ``first_id``."""
-    lines, templates = _parse(docs, min_texts, tree)
+    lines, templates, _ = _parse(docs, min_texts, tree)
     spelled = templates.select("template_key", "template").distinct()
     return spelled.join(_recurring(lines, min_texts), "template_key").drop("template_key")
 
@@ -101,12 +110,16 @@ def _recurring(lines: DataFrame, min_texts: int) -> DataFrame:
     )
 
 
-def _parse(docs: DataFrame, min_texts: int, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
-    """The suspect lines of each distinct text with their ``template_key``, and the templates."""
+def _parse(docs: DataFrame, min_texts: int, tree: TemplateTree) -> _Parsed:
+    """Fetch the lines that have a recurring probe, and give each its ``template_key``."""
     texts = docs.select("doc_id", text_key().alias("text_key"), whole_text().alias("text"))
+    probes = spill(_probes(texts, tree))
+    # A row's first line has a few probes, so these show the crowded texts without another scan.
+    leading = probes.where(F.col("line_no") == 0)
+    usage = leading.groupBy("text_key").agg(F.count("*").alias("n_rows"))
     line = F.array_join(_tokens(F.col("lines")[F.col("line_no")]), " ")
     lines = spill(
-        lookup(texts, _suspects(texts, min_texts, tree), ["text_key"])
+        lookup(texts, _suspects(probes, min_texts), ["text_key"], usage=usage)
         .withColumn("lines", F.split("text", "\n"))
         .withColumn("line_no", F.explode("line_nos"))
         .groupBy("text_key", line.alias("line"))
@@ -114,7 +127,8 @@ def _parse(docs: DataFrame, min_texts: int, tree: TemplateTree) -> tuple[DataFra
         .withColumn("line_key", text_key("line"))
     )
     templates = materialize(_templates(lines, tree))
-    return lookup(lines, templates.select("line_key", "template_key"), ["line_key"]), templates
+    keyed = lookup(lines, templates.select("line_key", "template_key"), ["line_key"])
+    return _Parsed(keyed, templates, usage)
 
 
 def _tokens(line: Column) -> Column:
@@ -124,8 +138,8 @@ def _tokens(line: Column) -> Column:
     return F.regexp_extract_all(chosen, F.lit(r"\S+"), 0)
 
 
-def _suspects(texts: DataFrame, min_texts: int, tree: TemplateTree) -> DataFrame:
-    """Per ``text_key``, the ``line_nos`` that can have a recurring template.
+def _probes(texts: DataFrame, tree: TemplateTree) -> DataFrame:
+    """``(text_key, line_no, probe)``, with a hash per part of a line. A blank first line has null.
 
     A line is cut into one part more than it may have fields. Some part is then free of fields, and
     recurs verbatim in its leaf at least as often as the template does.
@@ -134,16 +148,22 @@ def _suspects(texts: DataFrame, min_texts: int, tree: TemplateTree) -> DataFrame
     n_parts, tail = tree.n_fields(tokens) + 1, F.greatest(F.size(tokens) - tree.depth, F.lit(0))
     start, end = ((tail * no / n_parts).cast("int") for no in (part, part + 1))
     own_tokens = F.slice(tokens, tree.depth + start + 1, end - start)
-    probe = F.xxhash64(tree.leaf(tokens), part, own_tokens)
-    probes = spill(
+    probe = F.when(F.size(tokens) > 0, F.xxhash64(tree.leaf(tokens), part, own_tokens))
+    return (
         texts.select("text_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(F.col("line").rlike(r"\S"))
+        .where((F.col("line_no") == 0) | F.col("line").rlike(r"\S"))
         .withColumn("tokens", _tokens(F.col("line")))
         .withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
         .select("text_key", "line_no", probe.alias("probe"))
     )
-    frequent = probes.groupBy("probe").count().where(F.col("count") >= min_texts).select("probe")
-    found = lookup(probes, frequent, ["probe"], "left_semi")
+
+
+def _suspects(probes: DataFrame, min_texts: int) -> DataFrame:
+    """Per ``text_key``, the ``line_nos`` that can have a recurring template."""
+    filled = probes.where(F.col("probe").isNotNull())
+    counts = filled.groupBy("probe").agg(F.count("*").alias("n_rows"))
+    frequent = pin(counts.where(F.col("n_rows") >= min_texts))
+    found = lookup(filled, frequent.select("probe"), ["probe"], "left_semi", frequent.frame)
     return found.groupBy("text_key").agg(F.collect_set("line_no").alias("line_nos"))
 
 

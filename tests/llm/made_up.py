@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import random
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +61,18 @@ def with_clashes(table: DataFrame) -> DataFrame:
     return table.select("*", *(F.lit("extra").alias(name) for name in CLASHING_NAMES))
 
 
+def watched(table: DataFrame) -> tuple[DataFrame, Callable[[], float]]:
+    """The table, and a function that tells how many times it has been read since."""
+    rows_read, n_rows = table.sparkSession.sparkContext.accumulator(0), table.count()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    return table.mapInArrow(count, table.schema), lambda: rows_read.value / n_rows
+
+
 def physical_plan(df: DataFrame) -> str:
     """How Spark would compute ``df``."""
     return df._jdf.queryExecution().executedPlan().toString()

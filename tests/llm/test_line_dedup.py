@@ -15,6 +15,7 @@ from tests.llm.made_up import (
     documents,
     numbered,
     prose,
+    watched,
     with_clashes,
 )
 
@@ -55,9 +56,12 @@ def test_only_boilerplate_goes_and_copies_are_not_boilerplate(spark, corpus):
 
 def test_the_first_text_can_keep_its_lines_also_without_broadcasts(spark, corpus, configure):
     configure("spark.clickloom.broadcastBytes", 1000)
-    edited = drop_recurring_lines(documents(spark, numbered(corpus)), keep_first=True)
+    blank_starts = {None: None, "": "", f" \n{FOOTER}\nThe end.": " \nThe end."}
+    docs, n_scans = watched(documents(spark, numbered([*corpus, *blank_starts])))
+    edited = drop_recurring_lines(docs, keep_first=True)
     first, *others = (row.text for row in sorted(edited.collect()))
-    assert first == next(iter(corpus)) and others == list(corpus.values())[1:]
+    assert first == next(iter(corpus)) and others == list((corpus | blank_starts).values())[1:]
+    assert n_scans() <= 5
 
 
 def test_an_empty_table_stays_empty(spark):
