@@ -74,7 +74,8 @@ def find_near_duplicates(docs: DataFrame, settings: NearDuplicates = NearDuplica
     members = _shared_buckets(nodes)
     in_buckets = members.select("node").distinct()
     candidates = lookup(nodes.select("text_key", "node"), in_buckets, ["node"])
-    texts = spill(lookup(keyed, candidates, ["text_key"]).select("node", "text").distinct())
+    fetched = lookup(keyed, candidates, ["text_key"], usage=nodes)
+    texts = spill(fetched.select("node", "text").distinct())
 
     first_links = _verify(_around_pivots(members), texts, settings)
     components = connected_components(first_links)

@@ -20,7 +20,7 @@ from clickloom.llm.probminhash import (
     spanning_links,
 )
 from clickloom.plans.reshape import local_frame
-from tests.llm.made_up import LONG_TEXT, ODD_ROWS, documents, numbered, prose, with_clashes
+from tests.llm.made_up import LONG_TEXT, ODD_ROWS, documents, numbered, prose, watched, with_clashes
 
 
 def shingles(text: str, size: int) -> Counter:
@@ -107,10 +107,12 @@ def test_classes_equal_those_of_all_pairs(spark, configure, is_large):
     if is_large:
         configure("spark.clickloom.broadcastBytes", 8000)
         settings = NearDuplicates(bands=12, band_rows=1, tile_chars=20_000)
-    found = find_near_duplicates(documents(spark, numbered(texts, 0)), settings).drop("text_key")
+    docs, n_scans = watched(documents(spark, numbered(texts, 0)))
+    found = find_near_duplicates(docs, settings).drop("text_key")
     classes = classes_by_brute_force(texts, 5)
     expected = [(no, root, classes.count(root), no == root) for no, root in enumerate(classes)]
     assert sorted(found.collect()) == expected
+    assert n_scans() <= (3 if is_large else 2)
 
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
