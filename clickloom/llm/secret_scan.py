@@ -108,9 +108,10 @@ class Scanner:
             pattern, rule = self._patterns[rule_no], self._rules[rule_no]
             if start < resume_at[rule_no] or not (match := pattern.match(text, start)):
                 continue
+            if rule.checksum and not (match := _longest_valid(match, rule.checksum)):
+                continue
             resume_at[rule_no] = match.end()
-            value = match[pattern.groups]
-            if len(value) >= rule.min_length and (rule.checksum is None or rule.checksum(value)):
+            if len(match[pattern.groups]) >= rule.min_length:
                 found.append((start, rule_no, match.end()))
         return [(self._rules[rule_no].kind, start, end) for start, rule_no, end in sorted(found)]
 
@@ -123,15 +124,24 @@ class Scanner:
                     yield rule_no, last + 1 - length
 
 
+def _longest_valid(match: re.Match, checksum: Callable[[str], bool]) -> re.Match | None:
+    """A number written in groups can run on into the next words, so these are given up in turn."""
+    while match and not checksum(match[match.re.groups]):
+        last_space = match.string.rfind(" ", *match.span())
+        match = match.re.match(match.string, match.start(), last_space) if last_space > 0 else None
+    return match
+
+
 def scan_secrets(
     docs: DataFrame, rules: Sequence[Rule] = RULES, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
     """For every row: the columns ``keep`` and ``secrets``, an array of ``(kind, start, end)``.
 
     Offsets count code points and cover the whole match; the secrets themselves are not returned.
-    Matches of one kind are leftmost and do not overlap, and one that fails its checks still hides
-    those inside it. Different kinds may overlap, and tie in the order of ``rules``. An empty text
-    has no secrets, and repeated rows each get their result. Nothing is shuffled.
+    Matches of one kind are leftmost and do not overlap. One that is too short still hides those
+    inside it; one that fails its checksum does not. Different kinds may overlap, and tie in the
+    order of ``rules``. A null or empty text has no secrets, and repeated rows each get their
+    result. Nothing is shuffled.
     """
     scanner = Scanner(rules)
     added = "secrets array<struct<kind: string, start: bigint, end: bigint>>"

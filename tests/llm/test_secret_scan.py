@@ -64,6 +64,20 @@ def test_a_secret_with_a_checksum_counts_only_if_that_holds(kind, secret):
     assert scanner.scan(f"𠀡é {secret[:-1]}7, so") == []
 
 
+@pytest.mark.parametrize(
+    ("kind", "before", "secret", "after"),
+    [
+        ("card", "since 2024 ", "4111 1111 1111 1111", " 0328"),
+        ("iban", "", "BE68 5390 0754 7034", " BIC MADEUP22"),
+        ("iban", "", "BE68539007547034", " 1500 EUR"),
+        ("iban", "FY24 ", "GB82 WEST 1234 5698 7654 32", ""),
+    ],
+)
+def test_neighbouring_words_do_not_hide_a_secret_with_a_checksum(kind, before, secret, after):
+    found = Scanner(RULES).scan(before + secret + after)
+    assert found == [(kind, len(before), len(before + secret))]
+
+
 def test_a_private_key_is_one_span():
     key = "-----BEGIN EC PRIVATE KEY-----\nbWFkZSB1cA==\n-----END EC PRIVATE KEY-----"
     assert Scanner(RULES).scan(f"{key}\n{key[:40]}") == [("private_key", 0, len(key))]
