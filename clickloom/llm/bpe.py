@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.llm.batches import map_texts
+from clickloom.llm.pre_tokens import split_text
 from clickloom.llm.rank_queue import merge_pairs, pair_table
 from clickloom.sources import files
 
@@ -110,7 +111,7 @@ class _Encoder:
 
     def encode(self, texts: list[str], ranks: dict[bytes, int], pairs: tuple) -> pa.ListArray:
         number_of = self._numbers.__getitem__
-        split = (self._pattern.findall(text, concurrent=False) for text in texts)
+        split = (split_text(self._pattern, text) for text in texts)
         numbered = [np.fromiter(map(number_of, pieces), np.int32) for pieces in split]
 
         unseen = [piece.encode() for piece in islice(self._numbers, len(self._ids), None)]

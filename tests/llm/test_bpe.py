@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import random
-from itertools import pairwise, product
+import sys
+from itertools import batched, pairwise, product
 
 import pytest
 import tiktoken
@@ -62,6 +63,15 @@ def test_odd_rows_and_long_pre_tokens_encode_as_in_the_library(spark, vocabulary
     assert encode_documents(docs.limit(0), vocabulary).isEmpty()
 
 
+def test_every_code_point_is_split_as_in_the_library(spark, vocabulary, library_ids):
+    # A mark takes the apostrophe with it, while a letter or number leaves it to the contraction.
+    points = [point for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000]
+    texts = ["".join(f"{chr(point)}'s" for point in part) for part in batched(points, 4096)]
+    encoded = encode_documents(documents(spark, numbered(texts, 0)), vocabulary).toArrow()
+    found = dict(zip(*encoded.to_pydict().values()))
+    assert [no for no, text in enumerate(texts) if found[no] != library_ids(text)] == []
+
+
 def test_stored_ids_decode_on_their_own(spark, vocabulary, library_ids):
     rows = [(library_ids("né 🎯"),), ([],), (None,), ([1, 50_256],), ([-1],), ([None],)]
     stored = local_frame(spark, rows, "token_ids array<int>").coalesce(1)
