@@ -3,7 +3,8 @@
 A line goes down a tree of fixed depth: by its number of tokens, then by each leading token. Within
 its leaf, a token that is rare at its position is a variable field, and so is any number or address.
 What remains is the line's template, such as ``Posted by <*> in the garden forum on <*>``. Lines
-whose template recurs across documents are dropped.
+whose template recurs across documents are dropped. A passage, which is a line too long to repeat by
+chance, needs no template: it is dropped as soon as a second text has it word for word.
 
 The tree is a grouping key and not a structure in memory, so the result does not depend on the order
 of the lines. Prose never reaches the token counts: it is ruled out by a few hashes per line.
@@ -26,6 +27,10 @@ FIELD = "<*>"
 # What marks a token as variable on sight: a digit, or part of a mail or web address.
 _VARIABLE = r"[0-9@]|://"
 
+# A word starts at a letter. In scripts without spaces, three characters count as one.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+_WORD = rf"[{_UNSPACED}]{{1,3}}|\p{{L}}[^\s{_UNSPACED}]*"
+
 
 @dataclass(frozen=True)
 class TemplateTree:
@@ -33,12 +38,13 @@ class TemplateTree:
 
     ``depth`` leading tokens choose the leaf. A template has at most ``max_fields`` fields that were
     learnt from counts, and they leave at least ``min_fixed`` other tokens. Without that limit,
-    short sentences would share templates by chance.
+    short sentences would share templates by chance. A passage has ``passage_words`` words or more.
     """
 
     depth: int = 2
     min_fixed: int = 4
     max_fields: int = 3
+    passage_words: int = 8
 
     def leaf(self, tokens: Column) -> Column:
         """A hash of the line's path through the tree."""
@@ -49,12 +55,18 @@ class TemplateTree:
         spare = F.greatest(F.size(tokens) - self.min_fixed, F.lit(0))
         return F.least(spare, F.lit(self.max_fields))
 
+    def passage(self, line: Column) -> Column:
+        """The line with single spaces between its tokens; null if it is too short for a passage."""
+        is_long = line.rlike(rf"^(?>\P{{L}}*+(?:{_WORD})){{{self.passage_words}}}")
+        return F.when(is_long, F.trim(F.regexp_replace(line, r"\s+", " ")))
+
 
 class _Parsed(NamedTuple):
-    """Each text's suspect ``lines``, their ``templates``, and each text's ``usage`` for lookups."""
+    """Each text's suspect ``lines``, their ``templates``, its ``passages`` and lookup ``usage``."""
 
     lines: DataFrame
     templates: DataFrame
+    passages: DataFrame
     usage: DataFrame
 
 
@@ -63,6 +75,7 @@ def drop_recurring_lines(
     min_texts: int = 5,
     keep_first: bool = False,
     tree: TemplateTree = TemplateTree(),
+    classes: DataFrame | None = None,
 ) -> DataFrame:
     """Every row, with the recurring lines removed from ``text`` and counted in ``n_dropped``.
 
@@ -71,14 +84,24 @@ def drop_recurring_lines(
     smallest id keeps the template's lines, as do any that tie with it; then a passage that many
     near copies share does not vanish from the corpus.
 
+    A passage recurs if two different texts have it word for word. That alone does not make it
+    boilerplate, so the first text keeps it even without ``keep_first``, unless its template recurs.
+    If near duplicates are dropped afterwards, pass what ``find_near_duplicates`` says of ``docs``
+    as ``classes``. For passages a class then counts as its kept text, so its members stay alike.
+
     Lines end at line feeds. Blank ones always stay, and a null or empty text is left as it is. A
     document that loses all its lines stays, with an empty text.
     """
-    lines, _, usage = _parse(docs, min_texts, tree)
+    lines, _, passages, usage = _parse(docs, min_texts, tree)
     doomed = lookup(lines, _recurring(lines, min_texts), ["template_key"])
     if keep_first:
         doomed = doomed.where(~F.col("doc_id").eqNullSafe(F.col("first_id")))
-    dropped = doomed.groupBy("text_key").agg(F.flatten(F.collect_list("line_nos")).alias("dropped"))
+    dropped = (
+        doomed.select("text_key", F.explode("line_nos").alias("line_no"))
+        .unionByName(_later_occurrences(passages, classes))
+        .groupBy("text_key")
+        .agg(F.collect_set("line_no").alias("dropped"))
+    )
     rows = docs.select(text_key().alias("text_key"), F.struct("*").alias("row"))
 
     is_edited = F.col("dropped").isNotNull()
@@ -96,25 +119,59 @@ def drop_recurring_lines(
 def recurring_templates(
     docs: DataFrame, min_texts: int = 5, tree: TemplateTree = TemplateTree()
 ) -> DataFrame:
-    """Each ``template`` that would be dropped, with its ``n_texts`` and the ``first_id``."""
-    lines, templates, _ = _parse(docs, min_texts, tree)
+    """Each ``template`` that would be dropped, with its ``n_texts`` and the ``first_id``.
+
+    A recurring passage that no such template covers is listed as a template of its own.
+    """
+    lines, templates, passages, _ = _parse(docs, min_texts, tree)
+    recurring = pin(_recurring(lines, min_texts))
     spelled = templates.select("template_key", "template").distinct()
-    return spelled.join(_recurring(lines, min_texts), "template_key").drop("template_key")
+    listed = spelled.join(recurring.frame, "template_key").drop("template_key")
+
+    covered = lookup(lines, recurring, ["template_key"], "left_semi")
+    covered = covered.select("text_key", F.explode("line_nos").alias("line_no"))
+    others = lookup(passages, covered, ["text_key", "line_no"], "left_anti")
+    wordings = (
+        docs.select(F.explode(F.split(whole_text(), "\n")).alias("line"))
+        .select(tree.passage(F.col("line")).alias("template"))
+        .withColumn("passage_key", text_key("template"))
+    )
+    repeated = lookup(wordings, _recurring(others, 2, "passage_key"), ["passage_key"])
+    return listed.unionByName(repeated.drop("passage_key").distinct())
 
 
-def _recurring(lines: DataFrame, min_texts: int) -> DataFrame:
+def _recurring(lines: DataFrame, min_texts: int, key: str = "template_key") -> DataFrame:
     return (
-        lines.groupBy("template_key")
+        lines.groupBy(key)
         .agg(F.count_distinct("text_key").alias("n_texts"), F.min("doc_id").alias("first_id"))
         .where(F.col("n_texts") >= min_texts)
     )
 
 
+def _later_occurrences(passages: DataFrame, classes: DataFrame | None) -> DataFrame:
+    """The ``text_key`` and ``line_no`` of each passage that a text with a smaller id also has."""
+    holders = passages
+    if classes is not None:
+        of_text = classes.groupBy("text_key").agg(
+            F.min("class_id").alias("doc_id"), F.max("kept").alias("kept")
+        )
+        passages = lookup(passages.drop("doc_id"), of_text, ["text_key"])
+        holders = passages.where("kept")
+    firsts = _recurring(holders, 2, "passage_key").select("passage_key", "first_id")
+    return (
+        lookup(passages, firsts, ["passage_key"])
+        .groupBy("text_key", "line_no", "first_id")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .where(~F.col("doc_id").eqNullSafe(F.col("first_id")))
+        .select("text_key", "line_no")
+    )
+
+
 def _parse(docs: DataFrame, min_texts: int, tree: TemplateTree) -> _Parsed:
     """Fetch the lines that have a recurring probe, and give each its ``template_key``."""
     texts = docs.select("doc_id", text_key().alias("text_key"), whole_text().alias("text"))
     probes = spill(_probes(texts, tree))
-    # A row's first line has a few probes, so these show the crowded texts without another scan.
+    # Every row's first line is stored, so these show the crowded texts without another scan.
     leading = probes.where(F.col("line_no") == 0)
     usage = leading.groupBy("text_key").agg(F.count("*").alias("n_rows"))
     line = F.array_join(_tokens(F.col("lines")[F.col("line_no")]), " ")
@@ -128,7 +185,8 @@ def _parse(docs: DataFrame, min_texts: int, tree: TemplateTree) -> _Parsed:
     )
     templates = materialize(_templates(lines, tree))
     keyed = lookup(lines, templates.select("line_key", "template_key"), ["line_key"])
-    return _Parsed(keyed, templates, usage)
+    passages = probes.select("doc_id", "text_key", "line_no", "passage_key")
+    return _Parsed(keyed, templates, passages.where(F.col("passage_key").isNotNull()), usage)
 
 
 def _tokens(line: Column) -> Column:
@@ -139,28 +197,43 @@ def _tokens(line: Column) -> Column:
 
 
 def _probes(texts: DataFrame, tree: TemplateTree) -> DataFrame:
-    """``(text_key, line_no, probe)``, with a hash per part of a line. A blank first line has null.
+    """Per line: its ``leaf``, hashes of its ``parts`` and, if it is a passage, a ``passage_key``.
 
     A line is cut into one part more than it may have fields. Some part is then free of fields, and
-    recurs verbatim in its leaf at least as often as the template does.
+    recurs verbatim in its leaf at least as often as the template does. Of the blank lines only a
+    text's first is listed, without a leaf.
     """
-    tokens, part = F.col("tokens"), F.col("part")
-    n_parts, tail = tree.n_fields(tokens) + 1, F.greatest(F.size(tokens) - tree.depth, F.lit(0))
-    start, end = ((tail * no / n_parts).cast("int") for no in (part, part + 1))
-    own_tokens = F.slice(tokens, tree.depth + start + 1, end - start)
-    probe = F.when(F.size(tokens) > 0, F.xxhash64(tree.leaf(tokens), part, own_tokens))
+    tokens = F.col("tokens")
+    n_parts = tree.n_fields(tokens) + 1
+    tail = F.greatest(F.size(tokens) - tree.depth, F.lit(0)).cast("bigint")
+
+    def hashed(part: Column) -> Column:
+        start, end = ((tail * no / F.col("n_parts")).cast("int") for no in (part, part + 1))
+        return F.hash(F.slice(tokens, tree.depth + start + 1, end - start))
+
     return (
-        texts.select("text_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        texts.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where((F.col("line_no") == 0) | F.col("line").rlike(r"\S"))
-        .withColumn("tokens", _tokens(F.col("line")))
-        .withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
-        .select("text_key", "line_no", probe.alias("probe"))
+        .withColumns({"tokens": _tokens(F.col("line")), "passage": tree.passage(F.col("line"))})
+        .withColumn("n_parts", n_parts)
+        .select(
+            "doc_id",
+            "text_key",
+            "line_no",
+            F.when(F.size(tokens) > 0, tree.leaf(tokens)).alias("leaf"),
+            F.transform(F.sequence(F.lit(0), F.col("n_parts") - 1), hashed).alias("parts"),
+            F.when(F.col("passage").isNotNull(), text_key("passage")).alias("passage_key"),
+        )
     )
 
 
 def _suspects(probes: DataFrame, min_texts: int) -> DataFrame:
     """Per ``text_key``, the ``line_nos`` that can have a recurring template."""
-    filled = probes.where(F.col("probe").isNotNull())
+    filled = (
+        probes.where(F.col("leaf").isNotNull())
+        .select("text_key", "line_no", "leaf", F.posexplode("parts").alias("part_no", "part"))
+        .select("text_key", "line_no", F.xxhash64("leaf", "part_no", "part").alias("probe"))
+    )
     counts = filled.groupBy("probe").agg(F.count("*").alias("n_rows"))
     frequent = pin(counts.where(F.col("n_rows") >= min_texts))
     found = lookup(filled, frequent.select("probe"), ["probe"], "left_semi", frequent.frame)

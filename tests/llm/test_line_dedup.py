@@ -49,9 +49,11 @@ def test_only_boilerplate_goes_and_copies_are_not_boilerplate(spark, corpus):
     edited = drop_recurring_lines(with_clashes(documents(spark, rows)))
     assert edited.columns[5:] == list(CLASHING_NAMES)
     found = edited.collect()
-    expected = ((no, corpus.get(text, text), *rest) for no, text, *rest in rows)
+    # An odd row with a smaller id has the 200 passages of the long text too.
+    left = corpus | {f"{LONG_TEXT}\n{FOOTER}\r": ""}
+    expected = ((no, left.get(text, text), *rest) for no, text, *rest in rows)
     assert Counter(row[:5] for row in found) == Counter(expected)
-    assert Counter(row.n_dropped for row in found) == {0: len(ODD_ROWS) + 9, 1: 3, 4: 24}
+    assert Counter(row.n_dropped for row in found) == {0: len(ODD_ROWS) + 9, 1: 2, 4: 24, 201: 1}
 
 
 def test_the_first_text_can_keep_its_lines_also_without_broadcasts(spark, corpus, configure):
@@ -64,5 +66,35 @@ def test_the_first_text_can_keep_its_lines_also_without_broadcasts(spark, corpus
     assert n_scans() <= 5
 
 
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_a_long_line_in_two_texts_stays_only_in_the_first(spark, keep_first):
+    # All lines are made up for the test. The two variants share a template in only four texts.
+    rng = random.Random(1)
+    long, stem, copied = prose(rng, 60), prose(rng, 20), prose(rng, 60)
+    unspaced = "".join(map(chr, range(0x4E00, 0x4E40)))
+    shared = [long, f"{prose(rng, 8)} 1999", f"{stem} this", f"{stem} that", unspaced]
+    cases = [(copied, copied)] * 2
+    for no, line in enumerate(shared):
+        first, own = f"{prose(rng, 9)}\n{line}", prose(rng, 9)
+        later = f"{line}\n{own}\n {line.replace(' ', '  ')}\r"
+        cases += [(first, first), (later, own)] * (1 + no % 2)
+    for no in range(2):
+        by_chance = f"{copied} {no}\nA short line.\n| 0 | 0 | 0 | 0 | 0 |"
+        cases.append((by_chance, by_chance))
+    docs = documents(spark, numbered(text for text, _ in cases))
+
+    edited = sorted(drop_recurring_lines(docs, keep_first=keep_first).collect())
+    expected = [(left, 0 if left == text else 2) for text, left in cases]
+    assert [(row.text, row.n_dropped) for row in edited] == expected
+
+
+def test_a_recurring_passage_is_listed_once(spark):
+    rng = random.Random(2)
+    rare, common = prose(rng, 60), prose(rng, 60)
+    texts = [f"{line}\n{prose(rng, 9)}" for line in [rare] * 2 + [f"{common} 7"] * 5]
+    listed = recurring_templates(documents(spark, numbered(texts))).orderBy("first_id").collect()
+    assert listed == [(rare, 2, 100), (f"{common} <*>", 5, 102)]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_recurring_lines(documents(spark, [])).isEmpty()
