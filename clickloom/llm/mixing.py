@@ -1,9 +1,10 @@
 """Mixing sources to target weights with a low-discrepancy schedule.
 
-The mix is a row of slots that each hold the same number of words. Slot ``i`` takes the fractional
-part of ``i`` times the golden ratio and goes to the source whose share of the cumulative targets
-holds that point, so every stretch of slots is close to the target proportions. A source's documents
-are shuffled, laid end to end once per epoch and cut into blocks; its n-th slot gets its n-th block.
+A source's documents are shuffled, laid end to end once per epoch up to its target, and cut into
+blocks of equal size, of which the last may be short. The mix is a row of slots, one per block. Slot
+``i`` takes the fractional part of ``i`` times the golden ratio, and in the order of these points
+each source gets as many slots as it has blocks. So no source is passed over, and every stretch of
+slots is close to the target proportions. A source's n-th slot gets its n-th block.
 
 Planning moves sizes only, never texts. Ranks and offsets come from sorted ranges, so neither a
 large source nor a large number of sources ends up in one place.
@@ -25,7 +26,7 @@ from clickloom.plans.scratch import materialize
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
-# A source misses its target by a few blocks, so blocks shrink until a mix has this many.
+# A stretch of slots misses a share by a few blocks, so blocks shrink until a mix has this many.
 MIN_SLOTS = 2**16
 
 # The golden ratio's fractional part in 31 bits, which keeps all products within a long.
@@ -38,8 +39,8 @@ class Mix:
     """A planned mix.
 
     ``schedule`` has a row per piece of a document in a slot: ``slot``, ``slot_offset``, ``doc_id``,
-    ``source``, ``epoch``, ``first_word`` (from 0) and ``n_words``. A slot whose source has run out
-    of epochs is short or absent.
+    ``source``, ``epoch``, ``first_word`` (from 0) and ``n_words``. A source's last slot ends at
+    its target, rounded to whole words, and so may be short.
     """
 
     sizes: DataFrame
@@ -108,10 +109,10 @@ def plan_mix(
         ["boxed_source"],
     )
 
-    quotas = sources.select("source_no", F.round("target").cast("bigint").alias("quota"))
+    quotas = sources.select("source_no", _quota())
     total = quotas.frame.agg(F.sum("quota")).first()[0] or 0
     block_words = max(1, min(block_words, total // MIN_SLOTS))
-    slots = _ranked_slots(quotas, total, round(total / block_words))
+    slots = _ranked_slots(quotas, block_words)
     blocks = _shuffled_blocks(sizes, block_words, max_epochs, seed)
     schedule = slots.join(blocks, ["source_no", "block_no"]).drop("source_no", "block_no")
     return Mix(sizes, schedule, block_words)
@@ -136,21 +137,22 @@ def _source_targets(sizes: DataFrame, weight: Column, budget: float, max_epochs:
     return numbered.derive(sources.withColumn("target", F.least(F.col("weight") * level, ceiling)))
 
 
-def _ranked_slots(quotas: Measured, total: int, n_slots: int) -> DataFrame:
+def _ranked_slots(quotas: Measured, block_words: int) -> DataFrame:
     """Each slot's ``source_no`` and, as ``block_no``, its rank among that source's slots."""
-    shares = total_before(quotas.frame.where(F.col("quota") > 0), ["source_no"], "quota", "start")
-    end = F.col("start") + F.col("quota")
+    n_blocks = _div(F.col("quota") + (block_words - 1), block_words).alias("n_blocks")
+    needs = quotas.frame.where(F.col("quota") > 0).select("source_no", n_blocks)
+    n_slots = needs.agg(F.sum("n_blocks")).first()[0] or 0
+    shares = total_before(needs, ["source_no"], "n_blocks", "start")
+    end = F.col("start") + F.col("n_blocks")
     # Points meet shares in a grid of about one cell per source, which makes this an equi-join.
-    width = total // max(1, quotas.rows) + 1
+    width = n_slots // max(1, quotas.rows) + 1
     cells = F.explode(F.sequence(_div(F.col("start"), width), _div(end - 1, width)))
 
-    fraction = F.col("slot") % _CIRCLE * _GOLDEN_STEP % _CIRCLE / _CIRCLE
-    points = (
-        quotas.frame.sparkSession.range(n_slots)
-        .toDF("slot")
-        .withColumn("point", F.floor(fraction * total))
-        .withColumn("cell", _div(F.col("point"), width))
-    )
+    fraction = F.col("slot") % _CIRCLE * _GOLDEN_STEP % _CIRCLE
+    slots = quotas.frame.sparkSession.range(n_slots).toDF("slot").withColumn("fraction", fraction)
+    # The fractions leave uneven gaps that a small share can fall into. Their ranks leave none.
+    ranked = number_rows(slots, ["fraction", "slot"], "point").frame
+    points = ranked.select("slot", "point", _div(F.col("point"), width).alias("cell"))
     assigned = (
         lookup(points, shares.withColumn("cell", cells), ["cell"])
         .where((F.col("start") <= F.col("point")) & (F.col("point") < end))
@@ -160,21 +162,23 @@ def _ranked_slots(quotas: Measured, total: int, n_slots: int) -> DataFrame:
 
 
 def _shuffled_blocks(sizes: DataFrame, block_words: int, max_epochs: int, seed: int) -> DataFrame:
-    """The pieces of documents in each source's blocks, for as many epochs as its target reaches."""
+    """The pieces of documents in each source's blocks, which end where its target is reached."""
     last_epoch = F.least(F.floor(F.col("target") / F.col("source_size")), F.lit(max_epochs - 1))
     document = ("source_no", "row_key", "doc_id", "source", "size")
     readings = (
         sizes.where((F.col("size") > 0) & (F.col("target") > 0))
-        .select(*document, F.explode(F.sequence(F.lit(0), last_epoch.cast("int"))).alias("epoch"))
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch.cast("int"))))
+        .select(*document, _quota(), "epoch")
         .withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "row_key"))
     )
     laid_out = total_before(readings, ["epoch", "draw", "row_key"], "size", "start", ["source_no"])
 
-    start, end = F.col("start"), F.col("start") + F.col("size")
+    start, end = F.col("start"), F.least(F.col("start") + F.col("size"), F.col("quota"))
+    due = laid_out.where(start < F.col("quota"))
     blocks = F.sequence(_div(start, block_words), _div(end - 1, block_words))
     block_start = F.col("block_no") * block_words
     piece_start = F.greatest(start, block_start)
-    return laid_out.withColumn("block_no", F.explode(blocks)).select(
+    return due.withColumn("block_no", F.explode(blocks)).select(
         "block_no",
         (piece_start - block_start).alias("slot_offset"),
         *document,
@@ -184,5 +188,9 @@ def _shuffled_blocks(sizes: DataFrame, block_words: int, max_epochs: int, seed:
     )
 
 
+def _quota() -> Column:
+    return F.round("target").cast("bigint").alias("quota")
+
+
 def _div(number: Column, divisor: int) -> Column:
     return F.call_function("div", number, F.lit(divisor))

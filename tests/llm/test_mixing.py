@@ -47,7 +47,7 @@ def test_excess_is_reshared_until_no_target_is_above_three_epochs(mix):
     assert len(sources) == len(SIZES)
     for source, size, target, taken in sources:
         assert (size, target) == (SIZES[source], approx(TARGETS[source]))
-        assert taken == approx(target, abs=3 * mix.block_words)
+        assert taken == TARGETS[source]
     assert usage.where("taken > 3 * size").isEmpty()
 
 
@@ -56,11 +56,30 @@ def test_slots_are_equal_and_every_stretch_of_them_has_the_target_shares(mix):
     seen = Counter()
     for slot, source, n_words in slots:
         seen[source] += 1
-        assert n_words == 20
+        assert n_words == min(20, TARGETS[source] - 20 * (seen[source] - 1))
         assert seen[source] == approx((slot + 1) * TARGETS[source] / 20_000, abs=4)
     assert len({slot for slot, *_ in slots}) == len(slots) >= 995
 
 
+def test_sources_smaller_than_a_block_get_their_targets_beside_a_hot_one(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MIN_SLOTS", 1)
+    rows = [(no, "w " * 100, "en", f"small{no:02}", 0) for no in range(60)]
+    rows += [(no, "w " * 1000, "en", "hot", 0) for no in range(100, 400)]
+    rows += [(no, "w " * 100, "en", "light", 0) for no in range(400, 440)]
+    docs = documents(spark, rows)
+    mix = plan_mix(docs, F.when(F.col("source") == "light", 1).otherwise(583))
+    assert mix.block_words == 2048
+
+    small = {f"small{no:02}": 300 for no in range(60)}
+    taken = mix.usage().groupBy("source").agg(F.sum("taken"))
+    assert dict(taken.collect()) == small | {"hot": 291_500, "light": 500}
+    mixed = mix.apply(docs).where("doc_id < 60").select("doc_id", "slot").collect()
+    assert Counter(row.doc_id for row in mixed) == dict.fromkeys(range(60), 3)
+    # The small sources are spread over all 204 slots.
+    quarters = Counter(slot // 51 for _, slot in set(mixed))
+    assert quarters == approx(dict.fromkeys(range(4), 15), abs=3)
+
+
 def test_no_word_is_scheduled_twice_in_an_epoch(mix):
     words = F.explode(F.sequence("first_word", F.col("first_word") + F.col("n_words") - 1))
     scheduled = mix.schedule.select("doc_id", "epoch", "size", words).collect()
