@@ -7,7 +7,7 @@ whose template recurs across documents are dropped. A passage, which is a line t
 chance, needs no template: it is dropped as soon as a second text has it word for word.
 
 The tree is a grouping key and not a structure in memory, so the result does not depend on the order
-of the lines. Prose never reaches the token counts: it is ruled out by a few hashes per line.
+of the lines. Little prose reaches the token counts: it is ruled out by hashes of a line's parts.
 """
 
 from __future__ import annotations
@@ -36,14 +36,15 @@ _WORD = rf"[{_UNSPACED}]{{1,3}}|\p{{L}}[^\s{_UNSPACED}]*"
 class TemplateTree:
     """How lines are parsed.
 
-    ``depth`` leading tokens choose the leaf. A template has at most ``max_fields`` fields that were
-    learnt from counts, and they leave at least ``min_fixed`` other tokens. Without that limit,
-    short sentences would share templates by chance. A passage has ``passage_words`` words or more.
+    ``depth`` leading tokens choose the leaf. Fields that are learnt from counts leave at least
+    the share ``similarity`` of a line's tokens fixed, and at least ``min_fixed`` tokens. Without
+    that limit, short sentences would share templates by chance. A passage has ``passage_words``
+    words or more.
     """
 
     depth: int = 2
     min_fixed: int = 4
-    max_fields: int = 3
+    similarity: float = 0.5
     passage_words: int = 8
 
     def leaf(self, tokens: Column) -> Column:
@@ -52,8 +53,8 @@ class TemplateTree:
 
     def n_fields(self, tokens: Column) -> Column:
         """How many of the line's tokens may be generalised."""
-        spare = F.greatest(F.size(tokens) - self.min_fixed, F.lit(0))
-        return F.least(spare, F.lit(self.max_fields))
+        similar = F.ceil(F.size(tokens) * self.similarity).cast("int")
+        return F.greatest(F.size(tokens) - F.greatest(similar, F.lit(self.min_fixed)), F.lit(0))
 
     def passage(self, line: Column) -> Column:
         """The line with single spaces between its tokens; null if it is too short for a passage."""
@@ -229,17 +230,22 @@ def _probes(texts: DataFrame, tree: TemplateTree) -> DataFrame:
 
 def _suspects(probes: DataFrame, min_texts: int) -> DataFrame:
     """Per ``text_key``, the ``line_nos`` that can have a recurring template."""
-    filled = (
-        probes.where(F.col("leaf").isNotNull())
+    # Ruling out the rare leaves first saves counting the many parts of their lines.
+    parts = (
+        _frequent(probes.where(F.col("leaf").isNotNull()), "leaf", min_texts)
         .select("text_key", "line_no", "leaf", F.posexplode("parts").alias("part_no", "part"))
         .select("text_key", "line_no", F.xxhash64("leaf", "part_no", "part").alias("probe"))
     )
-    counts = filled.groupBy("probe").agg(F.count("*").alias("n_rows"))
-    frequent = pin(counts.where(F.col("n_rows") >= min_texts))
-    found = lookup(filled, frequent.select("probe"), ["probe"], "left_semi", frequent.frame)
+    found = _frequent(parts, "probe", min_texts)
     return found.groupBy("text_key").agg(F.collect_set("line_no").alias("line_nos"))
 
 
+def _frequent(rows: DataFrame, key: str, min_rows: int) -> DataFrame:
+    counts = rows.groupBy(key).agg(F.count("*").alias("n_rows"))
+    frequent = pin(counts.where(F.col("n_rows") >= min_rows))
+    return lookup(rows, frequent.select(key), [key], "left_semi", frequent.frame)
+
+
 def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """The ``template`` and ``template_key`` of each ``line_key``.
 

@@ -96,5 +96,16 @@ def test_a_recurring_passage_is_listed_once(spark):
     assert listed == [(rare, 2, 100), (f"{common} <*>", 5, 102)]
 
 
+def test_the_fields_of_a_template_grow_with_its_length(spark):
+    # The bylines are made up for the test. The last line of each text is mostly its own.
+    rng = random.Random(3)
+    byline = "Posted by {} {} from {} in the {} forum"
+    notice = f"{prose(rng, 2)} " + " ".join(f"{prose(rng, 2)} {{}}" for _ in range(20))
+    own = [f"It is said that {prose(rng, 6)}" for _ in range(5)]
+    texts = [f"{byline}\n{notice}\n{line}".format(*prose(rng, 24).split()) for line in own]
+    edited = sorted(drop_recurring_lines(documents(spark, numbered(texts))).collect())
+    assert [row.text for row in edited] == own
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_recurring_lines(documents(spark, [])).isEmpty()
