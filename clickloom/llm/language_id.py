@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import html
 import re
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,9 +53,13 @@ _DECLARED = (
     r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?([a-z]+)""",
     r"""(?i)<meta\b(?=[^<>]*content-language)[^<>]*?\scontent\s*=\s*["']?([a-z]+)""",
 )
-_NOT_PROSE = re.compile(
-    r"<(script|style|nav|footer)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|<[^<>]*>", re.I | re.S
+# As in a browser, a script, style or comment that is never closed runs to the end of the page.
+_HIDDEN = re.compile(
+    r"<(script|style)(?=[\s/>])(?![^<>]*/>).*?(?:</\1(?=[\s/>])[^<>]*>|\Z)|<!--.*?(?:-->|\Z)",
+    re.I | re.S,
 )
+_MENU_TAG = re.compile(r"<(/?)(nav|footer)(?=[\s/>])[^<>]*>", re.I)
+_TAG = re.compile(r"<[^<>]*>")
 
 
 def identify_languages(pages: DataFrame, model: LanguageModel) -> DataFrame:
@@ -107,8 +112,7 @@ def _read_evidence(pages: DataFrame, model: LanguageModel) -> DataFrame:
     shared = pages.sparkSession.sparkContext.broadcast(model.log_probabilities)
 
     def read(markups: list[str]) -> list[list]:
-        prose = (html.unescape(_NOT_PROSE.sub(" ", markup)) for markup in markups)
-        return [[likelihoods(shared.value, text) for text in prose]]
+        return [[likelihoods(shared.value, _prose(markup)) for markup in markups]]
 
     markup = whole_text("html")
     tags = (primary_language(F.regexp_extract(markup, pattern, 1)) for pattern in _DECLARED)
@@ -122,6 +126,24 @@ def _read_evidence(pages: DataFrame, model: LanguageModel) -> DataFrame:
     return map_texts(described, read, "text array<double>", kept, markup)
 
 
+def _prose(markup: str) -> str:
+    """A page's visible text, without those ``nav`` and ``footer`` elements that are closed."""
+    first, *rest = _MENU_TAG.split(_HIDDEN.sub(" ", markup))
+    pieces, opened = [first], {"nav": [], "footer": []}
+    for is_closing, name, following in batched(rest, 3):
+        starts = opened[name.lower()]
+        if not is_closing:
+            starts.append(len(pieces))
+        elif starts:
+            del pieces[starts[-1] :]
+            # Whatever was opened inside the element ends with it.
+            for inner in opened.values():
+                while inner and inner[-1] >= len(pieces):
+                    inner.pop()
+        pieces.append(following)
+    return html.unescape(_TAG.sub(" ", " ".join(pieces)))
+
+
 def _crawl_statistics(evidence: DataFrame, n_languages: int) -> tuple[list[float], float]:
     """The pages per language, and how often a declaration agrees with the text; both smoothed."""
     agreement = F.get("text", F.col("declared_no"))

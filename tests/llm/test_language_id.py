@@ -60,6 +60,18 @@ def test_text_outweighs_markup_which_outweighs_a_weak_prior(spark, model):
     assert [row.lang for row in found[len(crawl) :]] == [lang for lang, _, _ in cases]
 
 
+def test_prose_after_custom_elements_and_unclosed_menus_is_read(spark, model):
+    starts = [f"<{name}-bar>the</{name}-bar>" for name in ("nav", "footer", "script", "style")]
+    starts += ["<nav>", "<FOOTER class=x>", "<nav>" * 20_000, '<script src="a.js"/>']
+    starts += [f"<script>{ENGLISH * 9}</script/>", f"<footer><nav>{ENGLISH * 9}</Footer >"]
+    starts += [f"<nav>{ENGLISH * 9}<nav>the</nav>{ENGLISH * 9}</nav>"]
+    ends = ["", f"<nav>{ENGLISH * 9}</nav>", f"<script>{ENGLISH * 9}"]
+    markups = [f"the woods {start}<p>{GERMAN * 3}</p>{end}" for start in starts for end in ends]
+    pages = local_frame(spark, [(no, None, page) for no, page in enumerate(markups)], PAGES)
+    found = identify_languages(pages, model).collect()
+    assert sum(row.text_lang == "de" for row in found) == len(markups)
+
+
 def test_a_tie_goes_to_the_first_code_and_empty_tables_are_fine(spark, model):
     pages = local_frame(spark, [(1, "http://a.example", "")], PAGES)
     assert identify_languages(pages, model).first()[:3] == (1, "de", approx(0.5))
