@@ -34,15 +34,15 @@ def primary_language(tag: Column) -> Column:
     return F.nullif(F.regexp_extract(F.lower(tag), r"^\s*([a-z]{2,3})(?![a-z])", 1), F.lit(""))
 
 
-def fit_language_model(docs: DataFrame, max_languages: int = 200) -> LanguageModel:
+def fit_language_model(docs: DataFrame) -> LanguageModel:
     """Count the trigrams of all documents by their ``lang``.
 
-    The model knows the ``max_languages`` commonest languages, which bounds its size. Documents
+    The model knows every language of the documents, and takes 256 KiB for each. Documents
     without a language teach nothing; if there are no others, it knows only ``und``.
     """
     tagged = docs.select(primary_language(F.col("lang").cast("string")).alias("lang"), "text")
-    by_size = tagged.dropna(subset="lang").groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    languages = sorted(row["lang"] for row in by_size.take(max_languages)) or [UNDETERMINED]
+    codes = tagged.select("lang").dropna().distinct()
+    languages = sorted(row["lang"] for row in codes.collect()) or [UNDETERMINED]
     n_languages = len(languages)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
@@ -72,6 +74,16 @@ def test_prose_after_custom_elements_and_unclosed_menus_is_read(spark, model):
     assert sum(row.text_lang == "de" for row in found) == len(markups)
 
 
+def test_the_rarest_of_many_languages_is_still_known(spark):
+    # The three-letter codes are made up for the test.
+    codes = ["".join(letters) for letters in product("abcdef", repeat=3)]
+    rows = [(1, ENGLISH, code, None, None) for code in codes] * 2 + [(2, GERMAN, "de", None, None)]
+    model = fit_language_model(documents(spark, rows))
+    assert model.languages == sorted([*codes, "de"])
+    pages = local_frame(spark, [(1, None, f'<html lang="de">{GERMAN}')], PAGES)
+    assert identify_languages(pages, model).first().lang == "de"
+
+
 def test_a_tie_goes_to_the_first_code_and_empty_tables_are_fine(spark, model):
     pages = local_frame(spark, [(1, "http://a.example", "")], PAGES)
     assert identify_languages(pages, model).first()[:3] == (1, "de", approx(0.5))
