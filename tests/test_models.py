@@ -17,6 +17,7 @@ from clickloom.models.boosting import (
     best_iteration,
     fit_trees,
     fit_with_early_stopping,
+    rounds_to_retry,
     stratified_sample,
 )
 from clickloom.models.linear import logistic_scores
@@ -178,3 +179,15 @@ def test_the_linear_model_reaches_the_penalised_optimum(spark, monkeypatch):
     monkeypatch.setattr("clickloom.models.linear._MAX_STEPS", 2)
     with pytest.raises(NotConvergedError):
         logistic_scores(examples, examples)
+
+
+@pytest.mark.parametrize(
+    ("losses", "expected"),
+    [
+        ([abs(round_no - 350) for round_no in range(1, 401)], 600),
+        ([1 / round_no**2 for round_no in range(1, 401)], 800),
+        ([-np.log(round_no) for round_no in range(1, 401)], 1600),
+    ],
+)
+def test_the_length_of_a_repeated_fit_follows_the_curve(losses, expected):
+    assert rounds_to_retry(losses, patience=100) == expected
