@@ -11,7 +11,7 @@ from clickloom.operators.selection import chi2_scores, select_percentile, select
 from clickloom.plans.lookup import join_stats
 from clickloom.plans.ranking import number_rows
 from clickloom.settings import FeatureSpec
-from clickloom.sources.tables import write_table
+from clickloom.sources.tables import write_splits, write_table
 
 
 def write_by_split(rows: DataFrame, path: str) -> DataFrame:
@@ -34,4 +34,4 @@ def write_selected_matrix(
     selection = select_percentile(chi2_scores(features.label_totals(), rows), percentile)
     write_table(join_stats(features.layout.catalog, selection, ["feature_idx"]), f"{path}/mapping")
     cells = selected_features(features, selection).matrix().cells
-    return write_by_split(cells.withColumnRenamed("feature_idx", "selected_idx"), f"{path}/cells")
+    return write_splits(cells.withColumnRenamed("feature_idx", "selected_idx"), f"{path}/cells")
