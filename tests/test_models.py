@@ -191,3 +191,18 @@ def test_the_linear_model_reaches_the_penalised_optimum(spark, monkeypatch):
 )
 def test_the_length_of_a_repeated_fit_follows_the_curve(losses, expected):
     assert rounds_to_retry(losses, patience=100) == expected
+
+
+def test_training_losses_are_measured_once_on_demand_and_up_to_the_stop(planted, monkeypatch):
+    passes, losses = [], ClickModel.losses
+
+    def noted(model: ClickModel, examples) -> list[float]:
+        passes.append((examples.count(), model.rounds))
+        return losses(model, examples)
+
+    monkeypatch.setattr(ClickModel, "losses", noted)
+    hasty = Boosting(rounds=8, patience=1, learning_rate=1.0)
+    fit = fit_with_early_stopping(*planted_split(planted), hasty)
+    assert passes == [(1000, 8)]
+    assert len(fit.curve()) == len(fit.train_losses) == fit.best_round + 1 < 8
+    assert passes == [(1000, 8), (2000, fit.best_round + 1)]
