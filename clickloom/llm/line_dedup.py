@@ -18,7 +18,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.llm.components import connected_components
 from clickloom.llm.documents import text_key, unpack, whole_text
+from clickloom.llm.near_dedup import NearDuplicates
+from clickloom.llm.shingle_similarity import pair_similarities
 from clickloom.plans.lookup import lookup, pin
 from clickloom.plans.scratch import materialize, spill
 
@@ -76,7 +79,7 @@ def drop_recurring_lines(
     min_texts: int = 5,
     keep_first: bool = False,
     tree: TemplateTree = TemplateTree(),
-    classes: DataFrame | None = None,
+    near_copies: NearDuplicates | None = None,
 ) -> DataFrame:
     """Every row, with the recurring lines removed from ``text`` and counted in ``n_dropped``.
 
@@ -87,13 +90,18 @@ def drop_recurring_lines(
 
     A passage recurs if two different texts have it word for word. That alone does not make it
     boilerplate, so the first text keeps it even without ``keep_first``, unless its template recurs.
-    If near duplicates are dropped afterwards, pass what ``find_near_duplicates`` says of ``docs``
-    as ``classes``. For passages a class then counts as its kept text, so its members stay alike.
+    If near duplicates are dropped afterwards, pass those settings as ``near_copies``. Texts that
+    are that similar, and share a passage that fewer than ``min_texts`` texts have, form classes.
+    For passages a class then counts as its first text, so its members stay alike.
 
     Lines end at line feeds. Blank ones always stay, and a null or empty text is left as it is. A
     document that loses all its lines stays, with an empty text.
     """
     lines, _, passages, usage = _parse(docs, min_texts, tree)
+    classes = None
+    if near_copies is not None:
+        links = _similar(docs, _sharing_pairs(passages, min_texts), usage, near_copies)
+        classes = _classes(links, passages)
     doomed = lookup(lines, _recurring(lines, min_texts), ["template_key"])
     if keep_first:
         doomed = doomed.where(~F.col("doc_id").eqNullSafe(F.col("first_id")))
@@ -149,15 +157,55 @@ def _recurring(lines: DataFrame, min_texts: int, key: str = "template_key") -> D
     )
 
 
+def _sharing_pairs(passages: DataFrame, min_texts: int) -> DataFrame:
+    """The pairs of texts that share a rare passage. A commoner one goes with its template."""
+    rare = _recurring(passages, 2, "passage_key").where(F.col("n_texts") < min_texts)
+    return materialize(
+        lookup(passages, rare.select("passage_key"), ["passage_key"], "left_semi")
+        .groupBy("passage_key")
+        .agg(F.collect_set("text_key").alias("holders"))
+        .select("holders", F.explode("holders").alias("first"))
+        .select("first", F.explode("holders").alias("second"))
+        .where(F.col("first") < F.col("second"))
+        .distinct()
+    )
+
+
+def _similar(
+    docs: DataFrame, pairs: DataFrame, usage: DataFrame, settings: NearDuplicates
+) -> DataFrame:
+    """Those of the pairs that are near duplicates."""
+    paired = pairs.select(F.explode(F.array("first", "second")).alias("text_key")).distinct()
+    keyed = docs.select(text_key().alias("text_key"), whole_text().alias("text"))
+    texts = lookup(keyed, paired, ["text_key"], "left_semi", usage).dropDuplicates(["text_key"])
+    measured = pair_similarities(texts, pairs, settings.shingle_words)
+    return materialize(measured.where(F.col("similarity") >= settings.threshold).drop("similarity"))
+
+
+def _classes(links: DataFrame, passages: DataFrame) -> DataFrame:
+    """For each linked ``text_key``: its ``class_id``, and whether it ``is_first`` in its class."""
+    roots = connected_components(links).frame
+    members = roots.select("root", F.explode(F.array("node", "root")).alias("text_key")).distinct()
+    placed = materialize(
+        lookup(passages, members, ["text_key"])
+        .groupBy("root", "text_key")
+        .agg(F.min("doc_id").alias("doc_id"))
+    )
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_key")).alias("first")
+    return lookup(placed, placed.groupBy("root").agg(first), ["root"]).select(
+        "text_key",
+        F.col("first.doc_id").alias("class_id"),
+        (F.col("first.text_key") == F.col("text_key")).alias("is_first"),
+    )
+
+
 def _later_occurrences(passages: DataFrame, classes: DataFrame | None) -> DataFrame:
     """The ``text_key`` and ``line_no`` of each passage that a text with a smaller id also has."""
     holders = passages
     if classes is not None:
-        of_text = classes.groupBy("text_key").agg(
-            F.min("class_id").alias("doc_id"), F.max("kept").alias("kept")
-        )
-        passages = lookup(passages.drop("doc_id"), of_text, ["text_key"])
-        holders = passages.where("kept")
+        placed = lookup(passages, classes, ["text_key"], "left")
+        passages = placed.withColumn("doc_id", F.coalesce("class_id", "doc_id"))
+        holders = passages.where(F.coalesce("is_first", F.lit(True)))
     firsts = _recurring(holders, 2, "passage_key").select("passage_key", "first_id")
     return (
         lookup(passages, firsts, ["passage_key"])

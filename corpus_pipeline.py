@@ -15,7 +15,7 @@ from clickloom.llm.bpe import encode_documents, load_vocabulary
 from clickloom.llm.documents import DOCUMENT_COLUMNS, whole_text
 from clickloom.llm.line_dedup import drop_recurring_lines
 from clickloom.llm.mixing import cycling_weights, plan_mix
-from clickloom.llm.near_dedup import drop_near_duplicates, find_near_duplicates
+from clickloom.llm.near_dedup import NearDuplicates, drop_near_duplicates
 from clickloom.llm.queries import SOURCE_WEIGHTS, read_documents, training_documents
 from clickloom.llm.toxicity import detect_toxicity
 from clickloom.plans.scratch import spill
@@ -35,7 +35,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     that only they share, or the next stage would take what is left of them for new documents.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
-    edited = drop_recurring_lines(docs, keep_first=True, classes=find_near_duplicates(docs))
+    edited = drop_recurring_lines(docs, keep_first=True, near_copies=NearDuplicates())
     n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return edited.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
 
