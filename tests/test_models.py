@@ -206,3 +206,14 @@ def test_training_losses_are_measured_once_on_demand_and_up_to_the_stop(planted,
     assert passes == [(1000, 8)]
     assert len(fit.curve()) == len(fit.train_losses) == fit.best_round + 1 < 8
     assert passes == [(1000, 8), (2000, fit.best_round + 1)]
+
+
+def test_losses_equal_those_of_mllib_without_its_pass_row_by_row(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    matrix = rng.normal(size=(600, 4)) * (rng.random((600, 4)) < 0.6) * [1, 1e-6, 1e9, 1]
+    labels = rng.random(600) < np.where(matrix[:, 0] < -0.5, 0.8, 0.2)
+    examples = as_examples(spark, matrix, labels, stride=3)
+    model = fit_trees(examples, Boosting(rounds=3))
+    doubled = model.trees.evaluateEachIteration(model.slicer.transform(examples))
+    monkeypatch.delattr(type(model.trees), "evaluateEachIteration")
+    assert model.losses(examples) == approx([loss / 2 for loss in doubled], rel=1e-12)
