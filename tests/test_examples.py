@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickloom.models.examples import store_examples, to_examples
 from clickloom.operators.features import fit_features
 from clickloom.plans.lookup import BROADCAST_SETTING, broadcast_groups, pin
-from clickloom.queries.inputs import labelled_rows
+from clickloom.queries.inputs import both_logs, labelled_rows
 from clickloom.settings import RATE_PAIRS, FeatureSpec
 from tests.test_plan_shapes import plan_of
 
@@ -67,3 +67,17 @@ def test_only_small_parts_share_a_broadcast(spark, configure):
     assert broadcast_groups(table, "part", range(6)) == [[0, 1, 2, 3, 4, 5]]
     configure(BROADCAST_SETTING, 100_000)
     assert broadcast_groups(table, "part", range(6)) == [[5, 0, 1, 2], [3], [4]]
+
+
+def test_large_blocks_are_regrouped_in_tasks_of_bounded_rows(
+    spark, small_dir, fitted, configure, monkeypatch
+):
+    configure(BROADCAST_SETTING, 20_000)
+    monkeypatch.setattr("clickloom.models.examples._REGROUPED_ROWS_PER_TASK", 50)
+    rows = both_logs(spark, small_dir)
+    examples, cells = to_examples(fitted, rows), fitted.transform(rows).cells
+    expected = sorted(cells.select("row_no", "feature_idx", "feature_value").collect())
+    assert cells_of(examples) == expected
+    tasks = max(rows.count() // 50 + 1, spark.sparkContext.defaultParallelism)
+    shuffles = re.findall(r"hashpartitioning\(row_no[^)]* (\d+)\)", plan_of(examples))
+    assert shuffles == [str(tasks)] * 2
