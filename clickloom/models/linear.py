@@ -1,17 +1,50 @@
-"""A linear click model: the cheap baseline that boosted trees should beat."""
+"""A linear click model: the cheap baseline that boosted trees should beat.
+
+MLlib's fit fetches eight bytes per feature in every step, and indicators that nearly repeat each
+other make it take hundreds. This fit is L-BFGS too, but knows from the start how the frequent
+features overlap, and fetches two bytes per feature. Spark sums all losses and gradients in full
+precision over every row, so the optimum is the same. MLlib applies the model.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+import math
+import pickle
+from collections import deque
+from collections.abc import Callable, Sequence
+from functools import partial
+from operator import add
+
+import numpy as np
+from pyspark import RDD, Broadcast, StorageLevel
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.common import _py2java
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import DenseVector
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.metrics import NotConvergedError
 from clickloom.functions.values import is_clicked
+from clickloom.functions.vectors import vector_cells
+from clickloom.models import row_blocks
 
 _MAX_STEPS = 1000
 
+# The fit ends when this many steps together gain less than this share of the first loss.
+_RECENT_STEPS = 20
+_TOLERANCE = 1e-7
+
+# A gain below this share of the loss is lost in the rounding of its sum.
+_ROUNDING = 1e-13
+
+# Overlaps are counted among this many columns, and among this many runs of all the others.
+# Both affect only the number of steps.
+_FREQUENT_COLUMNS = 2048
+_RARE_RUNS = 256
+
+Scaling = Callable[[np.ndarray], np.ndarray]
+
 
 def logistic_scores(training: DataFrame, examples: DataFrame, l2: float = 5.0) -> DataFrame:
     """Score ``examples`` by a logistic regression on the unscaled sparse features.
@@ -19,15 +52,129 @@ def logistic_scores(training: DataFrame, examples: DataFrame, l2: float = 5.0) -
     The model minimises the summed log loss plus ``l2 / 2`` times the squared weights; the
     intercept is free. Nothing is scored unless the training rows hold both outcomes.
     """
-    n_rows, n_clicks = training.agg(F.count("*"), F.count_if(is_clicked())).first()
+    vector, known = F.unwrap_udt("features"), F.col("label").isin(0, 1)
+    size = F.ifnull(vector["size"], F.size(vector["values"]))
+    totals = (F.count("*"), F.count_if(is_clicked()), F.count_if(known), F.max(size))
+    n_rows, n_clicks, n_known, n_features = training.agg(*totals).first()
     if not 0 < n_clicks < n_rows:
         return examples.limit(0).withColumn("predicted_score", F.lit(None).cast("double"))
-    regression = LogisticRegression(
-        regParam=l2 / n_rows, standardization=False, maxIter=_MAX_STEPS, tol=1e-7
-    )
-    model = regression.fit(training)
-    if model.summary.totalIterations >= _MAX_STEPS:
-        raise NotConvergedError(f"the linear model still improves after {_MAX_STEPS} steps")
-    scored = model.transform(examples)
+    if n_known < n_rows or l2 < 0:
+        raise ValueError("training labels must be 0 or 1, and l2 must not be negative")
+    weights = _fit(training, n_features + 1, n_clicks / n_rows, l2)
+    scored = _as_model(training.sparkSession, weights).transform(examples)
     click_probability = vector_to_array("probability")[1].alias("predicted_score")
     return scored.select(*examples.columns, click_probability)
+
+
+def _as_model(spark: SparkSession, weights: np.ndarray) -> LogisticRegressionModel:
+    """The model with these weights, by a constructor that only Scala has."""
+    coefficients = _py2java(spark.sparkContext, DenseVector(weights[1:]))
+    build = spark._jvm.org.apache.spark.ml.classification.LogisticRegressionModel
+    return LogisticRegressionModel(build("linear_click_model", coefficients, float(weights[0])))
+
+
+def _fit(training: DataFrame, width: int, click_rate: float, l2: float) -> np.ndarray:
+    """The intercept, followed by the weight of each feature."""
+    cells = training.select("label", *vector_cells("features"))
+    packed = cells.mapInArrow(row_blocks.pack_blocks, "block binary").rdd
+    blocks = packed.map(lambda row: pickle.loads(row.block)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        squares = _total(blocks, partial(row_blocks.sum_squares, width))
+        if not np.isfinite(squares).all():
+            raise ValueError("features must be finite")
+        groups = blocks.context.broadcast(_group_columns(squares))
+        scaling = _inverse_curvature(blocks, groups, squares, click_rate * (1 - click_rate), l2)
+        constant = np.zeros(width)
+        constant[0] = math.log(click_rate / (1 - click_rate))
+        return _minimise(partial(_loss_and_gradient, blocks, groups, l2), scaling, constant)
+    finally:
+        blocks.unpersist()
+
+
+def _summed_slices(blocks: RDD, sums: Callable) -> RDD:
+    return blocks.mapPartitions(sums).reduceByKey(add, math.isqrt(blocks.getNumPartitions()) | 1)
+
+
+def _total(blocks: RDD, sums: Callable) -> np.ndarray:
+    return np.concatenate([part for _, part in sorted(_summed_slices(blocks, sums).collect())])
+
+
+def _group_columns(squares: np.ndarray) -> np.ndarray:
+    """A group for the intercept and each frequent column, and one per run of rare neighbours."""
+    frequent = np.zeros(len(squares), bool)
+    frequent[[0, *np.argsort(-squares, kind="stable")[:_FREQUENT_COLUMNS]]] = True
+    before = np.cumsum(frequent)
+    names = np.where(frequent, before, -(before * _RARE_RUNS // _FREQUENT_COLUMNS))
+    return np.unique(names, return_inverse=True)[1]
+
+
+def _inverse_curvature(
+    blocks: RDD, groups: Broadcast[np.ndarray], squares: np.ndarray, variance: float, l2: float
+) -> Scaling:
+    """Roughly divide by the constant model's Hessian: between groups in full, within by column."""
+    group, sizes = groups.value, np.bincount(groups.value)
+    hessian, upper = np.zeros((len(sizes), len(sizes))), np.triu_indices(len(sizes))
+    products = _total(blocks, partial(row_blocks.sum_products, groups))
+    hessian[upper] = hessian.T[upper] = variance * products
+    # Unused and repeated columns must leave it invertible even without a penalty.
+    ridge = l2 or 1e-6
+    hessian[np.diag_indices(len(sizes))] += ridge * sizes + 1e-10 * hessian.diagonal()
+    between, within = np.linalg.inv(hessian), (sizes[group] > 1) / (variance * squares + ridge)
+    return lambda vector: (between @ np.bincount(group, vector))[group] + within * vector
+
+
+def _loss_and_gradient(
+    blocks: RDD, groups: Broadcast[np.ndarray], l2: float, weights: np.ndarray
+) -> tuple[float, np.ndarray]:
+    """The penalised loss of all rows and its gradient, whose sum in each group is exact."""
+    shared = blocks.context.broadcast(weights)
+    try:
+        summed = _summed_slices(blocks, partial(row_blocks.sum_gradients, shared))
+        slices = summed.map(partial(row_blocks.finish_gradient, shared, groups, l2)).collect()
+    finally:
+        shared.destroy()
+    group, sizes = groups.value, np.bincount(groups.value)
+    gradient, by_group = np.zeros(len(weights)), np.zeros(len(sizes))
+    for start, loss, (found, exact), unit, entries in slices:
+        gradient[start : start + len(entries)] = unit * entries.astype(float)
+        by_group[found] += exact
+    gradient += ((by_group - np.bincount(group, gradient)) / sizes)[group]
+    return loss + l2 / 2 * (weights[1:] @ weights[1:]), gradient
+
+
+def _minimise(measure: Callable, scaling: Scaling, weights: np.ndarray) -> np.ndarray:
+    """L-BFGS from ``weights``. A step that gains too little is tried again, shorter."""
+    loss, gradient = measure(weights)
+    losses, history, step = [loss], deque(maxlen=_RECENT_STEPS), -scaling(gradient)
+    for _ in range(_MAX_STEPS):
+        expected = -(step @ gradient)
+        if expected <= _ROUNDING * losses[0]:
+            return weights
+        new_loss, new_gradient = measure(weights + step)
+        if (gain := loss - new_loss) < 1e-4 * expected:
+            step *= max(expected / (2 * (expected - gain)), 0.1)
+            continue
+        change = new_gradient - gradient
+        if (curvature := step @ change) > 0:
+            history.append((step.astype(np.float32), change.astype(np.float32), curvature))
+        weights, loss, gradient = weights + step, new_loss, new_gradient
+        losses.append(loss)
+        if len(losses) > _RECENT_STEPS and losses[-_RECENT_STEPS] - loss <= _TOLERANCE * losses[0]:
+            return weights
+        step = _next_step(gradient, history, scaling)
+    raise NotConvergedError(f"the linear model still improves after {_MAX_STEPS} steps")
+
+
+def _next_step(gradient: np.ndarray, history: Sequence[tuple], scaling: Scaling) -> np.ndarray:
+    """The quasi-Newton step, from the recent steps and how each changed the gradient."""
+    direction, shares = -gradient, []
+    for step, change, curvature in reversed(history):
+        shares.append(step @ direction / curvature)
+        direction -= shares[-1] * change
+    direction = scaling(direction)
+    if history:
+        _, change, curvature = history[-1]
+        direction *= curvature / (change @ scaling(change))
+    for step, change, curvature in history:
+        direction += (shares.pop() - change @ direction / curvature) * step
+    return direction
