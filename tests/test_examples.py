@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from clickloom.models.examples import store_examples, to_examples
+from clickloom.models.examples import store_examples, to_examples, to_folded_examples
 from clickloom.operators.features import fit_features
+from clickloom.operators.folds import assign_folds
 from clickloom.plans.lookup import BROADCAST_SETTING, broadcast_groups, pin
 from clickloom.queries.inputs import both_logs, labelled_rows
 from clickloom.settings import RATE_PAIRS, FeatureSpec
+from tests.compare import assert_same_rows
 from tests.test_plan_shapes import plan_of
 
 SPEC = FeatureSpec(RATE_PAIRS[:4], numerics=("hour",), categories=("os", "make"), min_tag_rows=5)
@@ -81,3 +84,17 @@ def test_large_blocks_are_regrouped_in_tasks_of_bounded_rows(
     tasks = max(rows.count() // 50 + 1, spark.sparkContext.defaultParallelism)
     shuffles = re.findall(r"hashpartitioning\(row_no[^)]* (\d+)\)", plan_of(examples))
     assert shuffles == [str(tasks)] * 2
+
+
+def test_rows_meet_their_folds_in_tasks_of_bounded_rows(spark, small_dir, fitted, monkeypatch):
+    store = Mock(wraps=store_examples)
+    monkeypatch.setattr("clickloom.models.examples.store_examples", store)
+    monkeypatch.setattr("clickloom.models.examples._REGROUPED_ROWS_PER_TASK", 50)
+    rows = both_logs(spark, small_dir)
+    folded = to_folded_examples(fitted, rows)
+    expected = assign_folds(rows.where("label >= 0").select("log_name", "row_no", "label"))
+    assert folded.count() == rows.count()
+    assert_same_rows(folded.where("fold is not null").select(*expected.columns), expected)
+    tasks = max(rows.count() // 50 + 1, spark.sparkContext.defaultParallelism)
+    plan = plan_of(store.call_args.args[1])
+    assert re.findall(r"hashpartitioning\([^)]* (\d+)\)", plan) == [str(tasks)] * 2
